@@ -294,13 +294,13 @@ def ingest_host_metrics_end_to_end(spark: SparkSession, data_dir: str) -> DataFr
     work = new_work_dir(spark, "ingest")
     topics_dir, out = os.path.join(work, "topics"), os.path.join(work, "landed")
     publish(metric_messages(spark, data_dir).select("topic", "msg_value"), topics_dir)
-    # The published envelope carries no broker positions; number messages per
-    # topic file position for the ledger.
+    # The file transport carries no broker positions; the landing ledger
+    # records the batch time as arrival and leaves positions empty.
     envelope = spark.readStream.schema(ENVELOPE_SCHEMA).parquet(topics_dir)
     stream = envelope.select(
         "topic",
-        F.lit(0).alias("kafka_partition"),
-        F.monotonically_increasing_id().alias("kafka_offset"),
+        F.lit(None).cast("int").alias("kafka_partition"),
+        F.lit(None).cast("bigint").alias("kafka_offset"),
         F.current_timestamp().alias("arrived_at"),
         "msg_key",
         "msg_value",
