@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Type of every two-decimal report value.
 REPORT_DECIMAL = "decimal(18,2)"
 
+# Type holding exact sums of six-place measures.
+_EXACT = "decimal(38,6)"
+
 
 def half_up_mean(total: Column, count: Column) -> Column:
     """Mean ``total / count`` rounded half-up (away from zero) to two places.
@@ -20,10 +23,12 @@ def half_up_mean(total: Column, count: Column) -> Column:
     around it, both computed without rounding.
     """
     n = count.cast("decimal(20,0)")
-    a = F.abs(total)
+    a = F.abs(total).cast(_EXACT)
     candidate = F.round(a / n, 2)
-    lower = (candidate - F.lit(0.005).cast("decimal(4,3)")) * n
-    upper = (candidate + F.lit(0.005).cast("decimal(4,3)")) * n
+    # Bounds and sum are compared in one explicit type: Spark would otherwise
+    # cast the six-place sum down to the bounds' three places.
+    lower = ((candidate - F.lit(0.005).cast("decimal(4,3)")) * n).cast(_EXACT)
+    upper = ((candidate + F.lit(0.005).cast("decimal(4,3)")) * n).cast(_EXACT)
     exact = (
         F.when(a < lower, candidate - F.lit(0.01).cast("decimal(3,2)"))
         .when(a >= upper, candidate + F.lit(0.01).cast("decimal(3,2)"))
