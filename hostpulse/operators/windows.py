@@ -128,7 +128,10 @@ def trim_before_first(windows: DataFrame, keyed: DataFrame, time_col: str = "ts"
     """Keep windows starting at or after the earliest time of ``keyed``.
 
     The minimum is a scalar subquery inside the same plan, so building the
-    report runs no job; the subquery's aggregate is partial per task.
+    report runs no job. Column pruning narrows the subquery to a keys-only
+    pass (time and server of both sides); the filter on the start, a grouping
+    key, is pushed below the window aggregate so trimmed windows are never
+    shuffled.
     """
     first = keyed.select(F.min(time_col)).scalar()
     return windows.where(F.col("window_start") >= first)
