@@ -65,9 +65,8 @@ def _with_previous_window(frame: DataFrame) -> DataFrame:
     return frame.withColumn("prev_alert", F.when(adjacent, prev_alert))
 
 
-def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of consecutive CPU/memory windows with the same non-empty alert, per server."""
-    frame = _with_previous_window(cpu_mem_frame(spark, data_dir))
+def _episodes(frame: DataFrame, first: str, second: str) -> DataFrame:
+    frame = _with_previous_window(frame)
     starts = F.when(F.col("prev_alert").isNull() | (F.col("prev_alert") != F.col("alert")), 1).otherwise(0)
     w = Window.partitionBy("server_id").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
     runs = frame.withColumn("_run", F.sum(starts).over(w)).where(F.col("alert") != "")
@@ -75,19 +74,29 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("window_start").alias("_first"),
         F.max("window_end").alias("_last"),
         F.count(F.lit(1)).alias("windows"),
-        F.max("avg_cpu").alias("peak_cpu"),
-        F.max("avg_mem").alias("peak_mem"),
+        F.max(first).alias("_p1"),
+        F.max(second).alias("_p2"),
     ).select(
         "server_id",
         "alert",
         format_clock("_first").alias("first_start"),
         format_clock("_last").alias("last_end"),
         "windows",
-        "peak_cpu",
-        "peak_mem",
+        F.col("_p1").alias(f"peak_{first.split('_', 1)[1]}"),
+        F.col("_p2").alias(f"peak_{second.split('_', 1)[1]}"),
     )
 
 
+def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive CPU/memory windows with the same non-empty alert, per server."""
+    return _episodes(cpu_mem_frame(spark, data_dir), "avg_cpu", "avg_mem")
+
+
+def net_disk_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive network/disk windows with the same non-empty alert, per server."""
+    return _episodes(net_disk_frame(spark, data_dir), "max_net_in", "max_disk_io")
+
+
 def label_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each CPU/memory label is followed by a different one on the next window."""
     frame = _with_previous_window(cpu_mem_frame(spark, data_dir))

@@ -71,6 +71,11 @@ def cpu_mem_report_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_csv_lines(cpu_mem_frame(spark, data_dir), CPU_MEM_RULE)
 
 
+def net_disk_report_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The network/disk report as the numbered lines of its headed CSV file."""
+    return report_csv_lines(net_disk_frame(spark, data_dir), NET_DISK_RULE)
+
+
 def cpu_mem_report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 50 rows of the sorted CPU/memory report, numbered from 1."""
     return preview(cpu_mem_frame(spark, data_dir), CPU_MEM_RULE, 50)
