@@ -65,71 +65,120 @@ def stream_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_topic.unionByName(total)
 
 
-def _dedup_state_fn(window_us: int):
-    """State function: keep a copy unless the last kept copy arrived at most ``window_us`` before it."""
+def _greedy_keep(window_us: int):
+    """Grouped-map function: keep a copy unless the last kept copy arrived at most ``window_us`` before it."""
     import pandas as pd
 
-    columns = ["topic", "kafka_partition", "kafka_offset", "arrived_at"]
-
-    def fn(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        last = state.get[0] if state.exists else None
-        out = []
-        for pdf in batches:
-            pdf = pdf.sort_values(["arrived_us", "kafka_partition", "kafka_offset"], kind="stable")
-            keep = []
-            # Greedy pass in arrival order: a group's copies are few.
-            for t in pdf["arrived_us"].to_numpy():
-                if last is None or t - last > window_us:
-                    keep.append(True)
-                    last = int(t)
-                else:
-                    keep.append(False)
-            out.append(pdf.loc[keep, columns])
-        if last is not None:
-            state.update((last,))
-            expire_ms = (last + window_us) // 1000 + 1
-            state.setTimeoutTimestamp(max(expire_ms, state.getCurrentWatermarkMs() + 1))
-        if out:
-            yield pd.concat(out)
+    columns = ["topic", "kafka_partition", "kafka_offset", "arrived_at", "arrived_us", "msg_value"]
+
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["arrived_us", "kafka_partition", "kafka_offset"], kind="stable")
+        prior = pdf["last_us"].iloc[0]
+        last = None if pd.isna(prior) else int(prior)
+        keep = []
+        # Sequential by definition; only groups with copies spread over more
+        # than the window, or following a copy kept in an earlier batch, come here.
+        for t in pdf["arrived_us"].to_numpy():
+            ok = last is None or t - last > window_us
+            keep.append(ok)
+            if ok:
+                last = int(t)
+        return pdf.loc[keep, columns]
 
     return fn
 
 
-def stream_dedup_retries(spark: SparkSession, data_dir: str, window_minutes: int = 10) -> DataFrame:
-    """Skip a message when a kept message with the same topic and payload arrived at most ``window_minutes`` before.
+class RetryFilter:
+    """Per-batch retry deduplication with the last ``window`` of kept payloads as state.
 
-    State per (topic, payload) is the arrival time of the last kept copy; it
-    times out once the arrival-time watermark passes that time plus the
-    window, so only the last ``window_minutes`` of arrivals are held.
+    Most payload groups of a batch are settled by one aggregation: a group
+    whose copies all lie within the window and that follows no kept copy of
+    an earlier batch keeps exactly its first copy. The rest go through a
+    grouped pandas function applying the rule in arrival order. The state,
+    the arrival time of the last kept copy per payload, is written per batch
+    id and pruned to the window, so it holds only recent payloads.
     """
+
+    def __init__(self, work_dir: str, window_us: int):
+        self.work_dir = work_dir
+        self.window_us = window_us
+
+    def path(self, *parts: str) -> str:
+        return os.path.join(self.work_dir, *parts)
+
+    def _state(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        root = self.path("state")
+        done = [int(p.split("=")[1]) for p in _list_dirs(spark, root) if p.startswith("batch=")]
+        done = [b for b in done if b < batch_id]
+        if not done:
+            return None
+        return spark.read.parquet(self.path("state", f"batch={max(done):012d}"))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        w = self.window_us
+        rows = batch.select(
+            "topic", "msg_value", "kafka_partition", "kafka_offset", "arrived_at", F.unix_micros("arrived_at").alias("arrived_us")
+        ).persist()
+        try:
+            first = F.min(F.struct("arrived_us", "kafka_partition", "kafka_offset", "arrived_at"))
+            groups = rows.groupBy("topic", "msg_value").agg(first.alias("f"), F.max("arrived_us").alias("last_arrival"))
+            state = self._state(spark, batch_id)
+            if state is not None:
+                groups = groups.join(state, ["topic", "msg_value"], "left")
+            else:
+                groups = groups.withColumn("last_us", F.lit(None).cast("bigint"))
+            clear = F.col("last_us").isNull() | (F.col("f.arrived_us") - F.col("last_us") > w)
+            simple = clear & (F.col("last_arrival") - F.col("f.arrived_us") <= w)
+            easy = groups.where(simple).select(
+                "topic", "msg_value", "f.kafka_partition", "f.kafka_offset", "f.arrived_at", "f.arrived_us"
+            )
+            hard_keys = groups.where(~simple).select("topic", "msg_value", "last_us")
+            hard = rows.join(hard_keys, ["topic", "msg_value"]).groupBy("topic", "msg_value").applyInPandas(
+                _greedy_keep(w),
+                "topic string, kafka_partition int, kafka_offset bigint, arrived_at timestamp, arrived_us bigint, msg_value binary",
+            )
+            kept = easy.unionByName(hard)
+            kept.select("topic", "kafka_partition", "kafka_offset", "arrived_at").write.mode("overwrite").parquet(
+                self.path("kept", f"batch={batch_id:012d}")
+            )
+            horizon = rows.agg(F.max("arrived_us")).first()[0]
+            fresh = kept.groupBy("topic", "msg_value").agg(F.max("arrived_us").alias("last_us"))
+            if state is not None:
+                fresh = fresh.unionByName(state).groupBy("topic", "msg_value").agg(F.max("last_us").alias("last_us"))
+            if horizon is not None:
+                fresh = fresh.where(F.col("last_us") >= F.lit(horizon - w))
+            fresh.write.mode("overwrite").parquet(self.path("state", f"batch={batch_id:012d}"))
+        finally:
+            rows.unpersist()
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.path("kept")).drop("batch")
+
+
+def _list_dirs(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders directly below ``root`` (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+
+
+def stream_dedup_retries(spark: SparkSession, data_dir: str, window_minutes: int = 10) -> DataFrame:
+    """Skip a message when a kept message with the same topic and payload arrived at most ``window_minutes`` before."""
     work = new_work_dir(spark, "stream_dedup")
-    window_us = window_minutes * 60 * 1_000_000
+    job = RetryFilter(work, window_minutes * 60 * 1_000_000)
     stream = spark.readStream.schema(LOG_SCHEMA).parquet(watchable_path(tables.table_path(data_dir, "topic_log")))
-    staged = stream.withColumn("arrived_us", F.unix_micros("arrived_at")).withWatermark("arrived_at", f"{window_minutes} minutes")
-    out_schema = T.StructType(
-        [
-            T.StructField("topic", T.StringType()),
-            T.StructField("kafka_partition", T.IntegerType()),
-            T.StructField("kafka_offset", T.LongType()),
-            T.StructField("arrived_at", T.TimestampType()),
-        ]
-    )
-    kept = staged.groupBy("topic", "msg_value").applyInPandasWithState(
-        _dedup_state_fn(window_us), out_schema, "last_us long", "append", "EventTimeTimeout"
-    )
-    target = os.path.join(work, "kept")
     q = (
-        kept.writeStream.format("parquet")
-        .option("path", target)
+        stream.writeStream.foreachBatch(job.process)
         .option("checkpointLocation", os.path.join(work, "checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    return spark.read.schema(out_schema).parquet(target)
+    return job.result(spark)
 
 
 def _decoded_rows(topics, parsed_only: bool = True):

@@ -55,3 +55,60 @@ def test_topic_counts(spark, small_dir):
     got = {r.topic: r.messages for r in jobs.stream_topic_counts(spark, small_dir).collect()}
     assert got.pop(None) == sum(expect.values())
     assert got == dict(expect)
+
+
+def _staged_log(spark, folder, tmp_path, parts=4):
+    """The log split by arrival time into ``parts`` files, so a stream reads it in several batches."""
+    from pyspark.sql import functions as F
+
+    log = spark.read.parquet(f"{folder}/topic_log.parquet")
+    bounds = log.selectExpr("percentile_approx(unix_micros(arrived_at), array(0.25, 0.5, 0.75))").first()[0]
+    edges = [None] + list(bounds) + [None]
+    us = F.unix_micros("arrived_at")
+    for i in range(parts):
+        cond = F.lit(True)
+        if edges[i] is not None:
+            cond = cond & (us >= edges[i])
+        if edges[i + 1] is not None:
+            cond = cond & (us < edges[i + 1])
+        log.where(cond).coalesce(1).write.parquet(str(tmp_path / "inbox" / f"part{i}"))
+    return str(tmp_path / "inbox" / "*")
+
+
+def test_event_time_job_across_batches(spark, small_dir, tmp_path):
+    from hostpulse.model import CPU, MEM
+    from hostpulse.sources.topics import subscribe
+    from hostpulse.streaming.event_time import EventTimeJob, WindowedOutput
+    from hostpulse.operators.alerts import report_rows
+    from hostpulse.model import CPU_MEM_RULE
+
+    source = _staged_log(spark, small_dir, tmp_path)
+    job = EventTimeJob(str(tmp_path / "job"), jobs._decoded_rows((CPU, MEM)), 30, WindowedOutput(jobs._cpu_mem_windows, 30))
+    job.run(subscribe(spark, source, [CPU.topic, MEM.topic], max_files_per_trigger=1))
+    job.flush_open_windows(spark)
+    rows = brute.flag_late(brute.consumed(small_dir, {"topic-cpu", "topic-mem"}))
+    expect = {(s, brute.clock_text(w)): v for (s, w), v in brute.cpu_mem_windows(rows).items()}
+    got = {(r.server_id, r.window_start): (r.avg_cpu, r.avg_mem, r.alert) for r in report_rows(job.windows_result(spark), CPU_MEM_RULE).collect()}
+    assert got == expect
+    closed = spark.read.parquet(str(tmp_path / "job" / "closed")).select("batch").distinct().count()
+    assert closed >= 2
+
+
+def test_retry_filter_across_batches(spark, small_dir, tmp_path):
+    from hostpulse.sources.topics import LOG_SCHEMA
+
+    source = _staged_log(spark, small_dir, tmp_path)
+    job = jobs.RetryFilter(str(tmp_path / "dedup"), 600_000_000)
+    stream = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+    stream.writeStream.foreachBatch(job.process).option("checkpointLocation", str(tmp_path / "dedup" / "ck")).trigger(
+        availableNow=True
+    ).start().awaitTermination()
+    log = sorted(brute.read_log(small_dir), key=lambda r: (r[3], r[0], r[1], r[2]))
+    last, expect = {}, set()
+    for topic, part, off, arrived_us, value in log:
+        key = (topic, None if value is None else bytes(value))
+        if key not in last or arrived_us - last[key] > 600_000_000:
+            last[key] = arrived_us
+            expect.add((topic, part, off))
+    got = {(r.topic, r.kafka_partition, r.kafka_offset) for r in job.result(spark).collect()}
+    assert got == expect
