@@ -5,6 +5,32 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from hostpulse.model import FAMILIES, WIDE_COLUMNS
+
+
+def _text(columns) -> T.StructType:
+    return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
+
+
+# Declared schemas of the telemetry tables. Reading with a declared schema
+# skips footer inference, which would otherwise run a job per read and touch
+# every file's footer on large tables.
+SCHEMAS: dict[str, T.StructType] = {
+    "host_metrics": _text(WIDE_COLUMNS),
+    "topic_log": T.StructType(
+        [
+            T.StructField("topic", T.StringType(), True),
+            T.StructField("kafka_partition", T.IntegerType(), True),
+            T.StructField("kafka_offset", T.LongType(), True),
+            T.StructField("arrived_at", T.TimestampType(), True),
+            T.StructField("msg_key", T.BinaryType(), True),
+            T.StructField("msg_value", T.BinaryType(), True),
+        ]
+    ),
+    **{f"{f.name}_landed": _text(f.columns) for f in FAMILIES},
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,7 +44,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Parquet keeps column pruning and filter pushdown: later selects and filters
     reach the scan as ``ReadSchema`` and ``PushedFilters``.
     """
-    return spark.read.parquet(table_path(data_dir, name))
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(data_dir, name))
 
 
 def host_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,16 +19,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("topic", T.StringType(), True),
-        T.StructField("kafka_partition", T.IntegerType(), True),
-        T.StructField("kafka_offset", T.LongType(), True),
-        T.StructField("arrived_at", T.TimestampType(), True),
-        T.StructField("msg_key", T.BinaryType(), True),
-        T.StructField("msg_value", T.BinaryType(), True),
-    ]
-)
+from hostpulse.sources.tables import SCHEMAS
+
+LOG_SCHEMA = SCHEMAS["topic_log"]
 
 ENVELOPE_SCHEMA = T.StructType(
     [
