@@ -33,7 +33,7 @@ _PAYLOAD_SCHEMA = T.StructType(
 _NON_FINITE_TOKEN = r"(?<=[:\[,])(\s*)[+-]?(NaN|Infinity)(?=\s*[,}\]])"
 
 # Raw field text that may come from a JSON value other than a string.
-_MAYBE_NOT_STRING = r"^(-?[0-9].*|true|false|\{.*|\[.*)$"
+_MAYBE_NOT_STRING = r"(?s)^(-?[0-9][0-9.eE+-]*|true|false|\{.*|\[.*)$"
 
 
 def encode_payload(family: Family, row: dict[str, Column] | None = None) -> Column:
@@ -91,19 +91,20 @@ def decode_messages(log, topic: str = "topic", value: str = "msg_value"):
     does not carry are null, and every decoded field is null unless the status
     is 'ok'. The input's other columns are kept.
     """
-    text = payload_text(value)
-    keys = payload_keys(text)
+    # Keys and fields are parsed once each, in their own columns, so the
+    # status and every field read them instead of parsing again.
+    staged = (
+        log.withColumn("_text", payload_text(value))
+        .withColumn("_keys", payload_keys(F.col("_text")))
+        .withColumn("_fields", payload_fields(F.col("_text")))
+    )
+    missing = F.size(F.array_except(required_keys(F.col(topic)), F.col("_keys"))) > 0
     status = (
-        F.when(keys.isNull(), F.lit(STATUS_NOT_JSON))
-        .when(
-            ~F.forall(required_keys(F.col(topic)), lambda k: F.array_contains(keys, k)),
-            F.lit(STATUS_MISSING_KEY),
-        )
+        F.when(F.col("_keys").isNull(), F.lit(STATUS_NOT_JSON))
+        .when(missing, F.lit(STATUS_MISSING_KEY))
         .otherwise(F.lit(STATUS_OK))
     )
-    staged = log.withColumn("_text", text).withColumn("_fields", payload_fields(F.col("_text"))).withColumn(
-        "status", status
-    )
+    staged = staged.withColumn("status", status)
     ok = F.col("status") == STATUS_OK
     cols = [
         F.when(ok, _string_field(F.col("_fields.ts"), F.col("_text"), "ts")).alias("ts"),

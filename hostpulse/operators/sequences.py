@@ -27,12 +27,15 @@ def with_previous(
     keys: Sequence[str],
     order: str,
     carry: Sequence[str],
-    bucket_seconds: int = 600,
+    bucket_seconds: int = 60,
 ) -> DataFrame:
     """Add ``prev_<c>`` for each ``c`` in ``carry``: its value on the previous row of the same key.
 
     ``order`` is a ``timestamp_ntz`` column giving a strict order within a key
     (for instance distinct instants). The first row of a key gets nulls.
+    ``bucket_seconds`` bounds what one task orders: a host's rows of one
+    bucket. The stitching summary has one row per key and bucket, and is
+    ordered per key, so it stays small for any sample rate.
     """
     keys = list(keys)
     bucket = F.floor(epoch_micros_ntz(order) / (bucket_seconds * 1_000_000)).cast("bigint")
