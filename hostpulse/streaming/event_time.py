@@ -87,9 +87,11 @@ class WindowedOutput:
 class EventTimeJob:
     """A streaming job over a message log with per-message lateness and closing windows.
 
-    ``select_rows`` turns a micro-batch of the log into the rows that take part:
-    it must keep the ``ORDER`` columns and add ``event_us`` (epoch microseconds,
-    never null). ``windows`` is optional; without it only drop counts are kept.
+    ``select_rows`` turns a micro-batch of the log into rows with the ``ORDER``
+    columns and ``event_us`` (epoch microseconds). Rows with a null
+    ``event_us`` do not take part: they are never late, do not move the
+    high-water mark and are neither counted nor kept. ``windows`` is optional;
+    without it only drop counts are kept.
     """
 
     work_dir: str
@@ -125,21 +127,26 @@ class EventTimeJob:
         spark = batch.sparkSession
         carried_max, prev_bound = self._previous_state(spark, batch_id)
         delay_us = self.delay_seconds * 1_000_000
-        rows = self.select_rows(batch)
-        flagged = flag_late(rows, "event_us", carried_max, delay_us).persist()
+        # The selected rows feed the range sampler and the shuffle of the
+        # lateness step; keeping them avoids decoding the batch twice.
+        rows = self.select_rows(batch).persist()
         try:
-            flagged.groupBy("topic").agg(
-                F.count(F.lit(1)).alias("consumed"),
-                F.count_if("late").alias("dropped"),
-                F.max(F.when(F.col("late"), F.col("prior_max") - F.col("event_us"))).alias("max_lag_us"),
-            ).write.mode("overwrite").parquet(self.path("drops", f"batch={batch_id:012d}"))
-            kept = flagged.where(~F.col("late")).drop("late", "prior_max")
-            kept.withColumn("bucket", F.floor(F.col("event_us") / _BUCKET_US).cast("bigint")).write.mode("overwrite").partitionBy(
-                "bucket"
-            ).parquet(self.path("kept", f"batch={batch_id:012d}"))
-            batch_max = flagged.agg(F.max("event_us")).first()[0]
+            flagged = flag_late(rows, "event_us", carried_max, delay_us).where(F.col("event_us").isNotNull()).persist()
+            try:
+                flagged.groupBy("topic").agg(
+                    F.count(F.lit(1)).alias("consumed"),
+                    F.count_if("late").alias("dropped"),
+                    F.max(F.when(F.col("late"), F.col("prior_max") - F.col("event_us"))).alias("max_lag_us"),
+                ).write.mode("overwrite").parquet(self.path("drops", f"batch={batch_id:012d}"))
+                kept = flagged.where(~F.col("late")).drop("late", "prior_max")
+                kept.withColumn("bucket", F.floor(F.col("event_us") / _BUCKET_US).cast("bigint")).write.mode(
+                    "overwrite"
+                ).partitionBy("bucket").parquet(self.path("kept", f"batch={batch_id:012d}"))
+                batch_max = flagged.agg(F.max("event_us")).first()[0]
+            finally:
+                flagged.unpersist()
         finally:
-            flagged.unpersist()
+            rows.unpersist()
         seen = [v for v in (carried_max, batch_max) if v is not None]
         new_max = max(seen) if seen else None
         bound = new_max - delay_us if new_max is not None else prev_bound

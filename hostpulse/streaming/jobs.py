@@ -181,16 +181,20 @@ def stream_dedup_retries(spark: SparkSession, data_dir: str, window_minutes: int
     return job.result(spark)
 
 
-def _decoded_rows(topics, parsed_only: bool = True):
-    """Row selector for event-time jobs: decodable messages of ``topics`` with their event time."""
+def _decoded_rows(topics):
+    """Row selector for event-time jobs: messages of ``topics`` with their event time.
+
+    ``event_us`` is null unless the message decodes and its clock text
+    parses; such rows are carried along (they neither move nor are judged by
+    the lateness rule) and dropped after the lateness step. Filtering here
+    would let the optimizer copy the JSON parsing into the filter.
+    """
     names = [f.topic for f in topics]
 
     def select(batch: DataFrame) -> DataFrame:
-        d = decode_messages(batch.where(F.col("topic").isin(*names))).where(F.col("status") == STATUS_OK)
-        d = d.withColumn("event_us", event_micros("ts", "arrived_at"))
-        if parsed_only:
-            d = d.where(F.col("event_us").isNotNull())
-        return d.select(*ORDER, "event_us", "server_id", *MEASURES)
+        d = decode_messages(batch.where(F.col("topic").isin(*names)))
+        event = F.when(F.col("status") == STATUS_OK, event_micros("ts", "arrived_at"))
+        return d.select(*ORDER, event.alias("event_us"), "server_id", *MEASURES)
 
     return select
 
