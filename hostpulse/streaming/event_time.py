@@ -34,9 +34,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hostpulse.functions.clock import utc_day_start_micros
 from hostpulse.functions.parsing import clock_micros
+from hostpulse.sources.files import exists, read_or_empty
 
 ORDER = ["arrived_at", "topic", "kafka_partition", "kafka_offset"]
 _BUCKET_US = 600 * 1_000_000
@@ -105,7 +107,7 @@ class EventTimeJob:
     # state ---------------------------------------------------------------
     def _previous_state(self, spark: SparkSession, batch_id: int):
         root = self.path("state")
-        if not _exists(spark, root):
+        if not exists(spark, root):
             return None, None
         rows = (
             spark.read.schema("max_us bigint, bound_us bigint, batch int")
@@ -155,8 +157,14 @@ class EventTimeJob:
             closed.write.mode("overwrite").parquet(self.path("closed", f"batch={batch_id:012d}"))
         self._save_state(spark, batch_id, new_max, bound)
 
+    def _kept_schema(self, spark: SparkSession) -> T.StructType:
+        from hostpulse.sources.tables import SCHEMAS
+
+        rows = self.select_rows(spark.createDataFrame([], SCHEMAS["topic_log"]))
+        return T.StructType(rows.schema.fields + [T.StructField("bucket", T.LongType()), T.StructField("batch", T.StringType())])
+
     def _kept_rows(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path("kept")).drop("batch")
+        return read_or_empty(spark, self.path("kept"), self._kept_schema(spark)).drop("batch")
 
     def _windows_between(self, spark: SparkSession, low_us, high_us) -> DataFrame:
         """Windows whose end lies in ``(low_us, high_us]`` (``None`` for unbounded), from kept rows only."""
@@ -189,23 +197,22 @@ class EventTimeJob:
 
     def flush_open_windows(self, spark: SparkSession) -> None:
         """After the input ends, write the windows still open as their own snapshot."""
-        if self.windows is None or not _exists(spark, self.path("kept")):
+        if self.windows is None or not exists(spark, self.path("kept")):
             return
         _, bound = self._previous_state(spark, 1 << 62)
         self._windows_between(spark, bound, None).write.mode("overwrite").parquet(self.path("open"))
 
     def windows_result(self, spark: SparkSession) -> DataFrame:
         """Closed windows plus the open-window snapshot."""
-        parts = [p for p in ("closed", "open") if _exists(spark, self.path(p))]
-        dfs = [spark.read.parquet(self.path(p)).drop("batch") for p in parts]
-        out = dfs[0]
-        for d in dfs[1:]:
-            out = out.unionByName(d)
-        return out
+        kept = spark.createDataFrame([], self._kept_schema(spark)).drop("batch")
+        schema = self.windows.build(kept).schema
+        closed = read_or_empty(spark, self.path("closed"), T.StructType(schema.fields + [T.StructField("batch", T.StringType())]))
+        return closed.drop("batch").unionByName(read_or_empty(spark, self.path("open"), schema))
 
     def drop_counts(self, spark: SparkSession) -> DataFrame:
         """Per topic: consumed rows, dropped late rows and the largest lag of a dropped row (seconds)."""
-        d = spark.read.parquet(self.path("drops"))
+        schema = "topic string, consumed bigint, dropped bigint, max_lag_us bigint, batch string"
+        d = read_or_empty(spark, self.path("drops"), schema)
         return d.groupBy("topic").agg(
             F.sum("consumed").cast("bigint").alias("consumed"),
             F.sum("dropped").cast("bigint").alias("dropped"),
@@ -215,11 +222,3 @@ class EventTimeJob:
 
 def _ntz_micros(c: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, through the JVM file system API so any shared store works."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)

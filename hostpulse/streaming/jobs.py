@@ -24,6 +24,7 @@ from hostpulse.operators import windows as W
 from hostpulse.operators.alerts import report_rows
 from hostpulse.session import new_work_dir
 from hostpulse.sources import tables
+from hostpulse.sources.files import list_dirs, read_or_empty
 from hostpulse.sources.topics import LOG_SCHEMA, read_published, subscribe, watchable_path
 from hostpulse.streaming import landing
 from hostpulse.streaming.event_time import ORDER, EventTimeJob, WindowedOutput, event_micros, micros_to_ntz
@@ -108,7 +109,7 @@ class RetryFilter:
 
     def _state(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         root = self.path("state")
-        done = [int(p.split("=")[1]) for p in _list_dirs(spark, root) if p.startswith("batch=")]
+        done = [int(p.split("=")[1]) for p in list_dirs(spark, root) if p.startswith("batch=")]
         done = [b for b in done if b < batch_id]
         if not done:
             return None
@@ -153,17 +154,8 @@ class RetryFilter:
             rows.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path("kept")).drop("batch")
-
-
-def _list_dirs(spark: SparkSession, root: str) -> list[str]:
-    """Names of the folders directly below ``root`` (empty when it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+        schema = "topic string, kafka_partition int, kafka_offset bigint, arrived_at timestamp, batch string"
+        return read_or_empty(spark, self.path("kept"), schema).drop("batch")
 
 
 def stream_dedup_retries(spark: SparkSession, data_dir: str, window_minutes: int = 10) -> DataFrame:
