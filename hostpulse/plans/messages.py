@@ -18,7 +18,7 @@ from hostpulse.functions.parsing import clock_micros, parse_clock, parse_double
 from hostpulse.model import CPU, DISK, FAMILIES, MEASURES, MEM, NET
 from hostpulse.session import new_work_dir
 from hostpulse.sources import tables
-from hostpulse.sources.topics import ENVELOPE_SCHEMA, publish, read_published, subscribe
+from hostpulse.sources.topics import ENVELOPE_SCHEMA, publish, subscribe
 from hostpulse.streaming import landing
 
 # Column order of message rows that carry every measure.
@@ -50,18 +50,17 @@ def metric_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_metric_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Producer: publish four keyless JSON messages per wide row, then read the topics back.
+    """Producer: publish four keyless JSON messages per wide row; returns the published messages.
 
     The messages go to a file transport below the shared work folder, one
-    partition per topic; the sent counts per topic and in total are observed
-    during the write. The result decodes the published payloads, so it shows
-    exactly what consumers receive.
+    partition per topic, and the sent counts per topic and in total are
+    observed during that single write. The returned rows are the same
+    messages with their payload values, rebuilt from the export (one narrow
+    scan) rather than by decoding the published JSON again.
     """
     target = os.path.join(new_work_dir(spark, "publish"), "topics")
     publish(metric_messages(spark, data_dir).select("topic", "msg_value"), target, topics=[f.topic for f in FAMILIES])
-    published = read_published(spark, target)
-    decoded = decode_messages(published)
-    return decoded.select("topic", "msg_value", *_MESSAGE_COLUMNS)
+    return metric_messages(spark, data_dir).select("topic", "msg_value", *_MESSAGE_COLUMNS)
 
 
 def decode_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from hostpulse.functions.parsing import parse_clock
 from hostpulse.operators.ordering import top_n
 from hostpulse.operators.samples import typed_samples
 from hostpulse.operators.sequences import with_previous
+from hostpulse.operators.statistics import exact_median
 from hostpulse.sources import tables
 
 # Measure name and its output prefix in the rollups.
@@ -70,17 +71,23 @@ def _distinct_instants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def server_activity_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per server: first and last sample, samples, distinct instants and median reporting interval."""
+    """Per server: first and last sample, samples, distinct instants and median reporting interval.
+
+    Intervals come from the bucketed predecessor step and their exact median
+    from a two-pass histogram, so neither step holds a busy host's samples
+    in one task.
+    """
     inst = _distinct_instants(spark, data_dir)
     steps = with_previous(inst, ["server_id"], "ts", ["ts"])
     steps = steps.withColumn("_gap", ntz_seconds_between(F.col("ts"), F.col("prev_ts")))
-    return steps.groupBy("server_id").agg(
+    spans = steps.groupBy("server_id").agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.sum("rows").cast("bigint").alias("samples"),
         F.count(F.lit(1)).alias("distinct_times"),
-        F.median("_gap").cast("double").alias("median_interval_seconds"),
     )
+    median = exact_median(steps, "server_id", "_gap", name="median_interval_seconds")
+    return spans.join(median, "server_id", "left")
 
 
 def sample_gaps(spark: SparkSession, data_dir: str, min_gap_seconds: float = 60.0) -> DataFrame:

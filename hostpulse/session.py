@@ -20,6 +20,20 @@ RECOMMENDED_CONF = {
 }
 
 
+# Starting points for a large cluster: shuffle partitions sized for about
+# 128 MiB each after adaptive coalescing, input splits of 256 MiB, skew
+# splitting of shuffle partitions over 256 MiB, and a broadcast threshold that
+# adaptive execution applies to measured (not estimated) sizes.
+CLUSTER_CONF = {
+    **RECOMMENDED_CONF,
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "hostpulse", extra: dict | None = None) -> SparkSession:
     """A session with the recommended settings (for local runs and tests)."""
     builder = SparkSession.builder.master(master).appName(app_name)
