@@ -9,6 +9,8 @@ keeps windows starting from 20:54:00 on the clock.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from hostpulse.operators import windows as W
 from hostpulse.operators.alerts import preview, sorted_report
 from hostpulse.operators.samples import typed_samples
 from hostpulse.sources import tables
-from hostpulse.sources.csv_files import report_csv_lines
+from hostpulse.session import new_work_dir
+from hostpulse.sources.csv_files import read_report_csv, report_csv_lines, write_report_csv
 
 
 def cpu_mem_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,16 +34,45 @@ def net_disk_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.net_disk_frame(tables.landed(spark, data_dir, "net"), tables.landed(spark, data_dir, "disk"))
 
 
-def cpu_mem_alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job 1: per-server sliding-window CPU and memory averages with alert labels, sorted."""
+def _report_schema(rule) -> str:
+    return (
+        f"server_id string, window_start string, window_end string, {rule.first} decimal(18,2), "
+        f"{rule.second} decimal(18,2), alert string"
+    )
+
+
+def write_and_reload(spark: SparkSession, report: DataFrame, rule, job: str) -> DataFrame:
+    """Overwrite ``report`` as a headed CSV folder below the shared work folder and read it back typed.
+
+    The report is computed once, by the write; the returned rows are the
+    file's rows (two-decimal numbers, quoted empty labels read back as empty
+    strings, empty numbers as nulls).
+    """
+    path = os.path.join(new_work_dir(spark, job), "report")
+    write_report_csv(report, path)
+    return read_report_csv(spark, path, _report_schema(rule))
+
+
+def cpu_mem_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sorted CPU/memory report as a lazy plan (nothing runs until an action)."""
     return sorted_report(cpu_mem_frame(spark, data_dir), CPU_MEM_RULE)
 
 
-def net_disk_alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job 2: per-server sliding-window network-in and disk peaks with alert labels, sorted."""
+def net_disk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sorted network/disk report as a lazy plan (nothing runs until an action)."""
     return sorted_report(net_disk_frame(spark, data_dir), NET_DISK_RULE)
 
 
+def cpu_mem_alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job 1: per-server sliding-window CPU and memory averages with alert labels, written as CSV."""
+    return write_and_reload(spark, cpu_mem_report(spark, data_dir), CPU_MEM_RULE, "cpu_mem_alert_report")
+
+
+def net_disk_alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job 2: per-server sliding-window network-in and disk peaks with alert labels, written as CSV."""
+    return write_and_reload(spark, net_disk_report(spark, data_dir), NET_DISK_RULE, "net_disk_alert_report")
+
+
 def host_metrics_cpu_mem_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job 1 frame straight from the wide export: cpu and mem of one row are partners."""
     samples = typed_samples(tables.host_metrics(spark, data_dir), ["cpu_pct", "mem_pct"])
@@ -49,15 +81,22 @@ def host_metrics_cpu_mem_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def host_metrics_cpu_mem_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job 1 on the wide export, without the message hop, sorted."""
-    return sorted_report(host_metrics_cpu_mem_frame(spark, data_dir), CPU_MEM_RULE)
+    """Job 1 on the wide export, without the message hop, sorted and written as CSV."""
+    report = sorted_report(host_metrics_cpu_mem_frame(spark, data_dir), CPU_MEM_RULE)
+    return write_and_reload(spark, report, CPU_MEM_RULE, "host_metrics_cpu_mem_alerts")
 
 
-def host_metrics_net_disk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job 2 on the wide export: window peaks over the kept rows themselves, sorted."""
+def host_metrics_net_disk_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job 2 frame straight from the wide export: window peaks over the kept rows themselves."""
     samples = typed_samples(tables.host_metrics(spark, data_dir), ["net_in", "disk_io"])
     keyed = W.key_summary(samples, maxes=["net_in", "disk_io"])
-    return sorted_report(R.peak_frame(keyed, NET_DISK_RULE), NET_DISK_RULE)
+    return R.peak_frame(keyed, NET_DISK_RULE)
+
+
+def host_metrics_net_disk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job 2 on the wide export, sorted and written as CSV."""
+    report = sorted_report(host_metrics_net_disk_frame(spark, data_dir), NET_DISK_RULE)
+    return write_and_reload(spark, report, NET_DISK_RULE, "host_metrics_net_disk_alerts")
 
 
 def cpu_mem_alerts_float32(spark: SparkSession, data_dir: str) -> DataFrame:

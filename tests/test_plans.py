@@ -10,10 +10,10 @@ def _plan(df) -> str:
 
 
 BATCH_JOBS = [
-    reports.cpu_mem_alert_report,
-    reports.net_disk_alert_report,
-    reports.host_metrics_cpu_mem_alerts,
-    reports.host_metrics_net_disk_alerts,
+    reports.cpu_mem_report,
+    reports.net_disk_report,
+    reports.host_metrics_cpu_mem_frame,
+    reports.host_metrics_net_disk_frame,
     reports.cpu_mem_report_csv_lines,
     messages.decode_topic_messages,
     messages.delivery_reconciliation,
@@ -33,7 +33,7 @@ def test_no_python_and_no_cartesian(spark, small_dir, job):
 
 
 def test_network_report_scan_skips_net_out(spark, small_dir):
-    plan = _plan(reports.net_disk_alert_report(spark, small_dir))
+    plan = _plan(reports.net_disk_report(spark, small_dir))
     scans = [line for line in plan.splitlines() if "net_landed" in line]
     assert scans and all("net_out" not in line for line in scans)
 
@@ -41,8 +41,8 @@ def test_network_report_scan_skips_net_out(spark, small_dir):
 def test_building_a_report_runs_no_job(spark, small_dir):
     tracker = spark.sparkContext.statusTracker()
     before = set(tracker.getJobIdsForGroup(None))
-    reports.cpu_mem_alert_report(spark, small_dir)
-    reports.net_disk_alert_report(spark, small_dir)
+    reports.cpu_mem_report(spark, small_dir)
+    reports.net_disk_report(spark, small_dir)
     assert set(tracker.getJobIdsForGroup(None)) == before
 
 

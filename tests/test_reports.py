@@ -132,3 +132,21 @@ def test_sort_order_is_text(spark):
 def test_bad_measures_become_null(spark, bad):
     rows = cpu_mem(spark, [("20:54:00", "s", bad)], [("20:54:00", "s", "80")])
     assert rows[0][3] is None and rows[0][4] == D("80.00") and rows[0][5] == ""
+
+
+def test_written_report_file_equals_its_csv_lines(spark, tmp_path):
+    import glob
+
+    from hostpulse.sources.csv_files import report_csv_lines, write_report_csv
+
+    # Made-up host names with a comma, a quote and a surrounding space.
+    cpu = _table(spark, [("20:54:00", 'rack "a", s1', "50.1"), ("20:54:00", " s2 ", "95"), ("20:54:05", "s3", "")], ["ts", "server_id", "cpu_pct"])
+    mem = _table(spark, [("20:54:00", 'rack "a", s1', "10"), ("20:54:00", " s2 ", "80"), ("20:54:05", "s3", "1")], ["ts", "server_id", "mem_pct"])
+    frame = R.cpu_mem_frame(cpu, mem)
+    path = str(tmp_path / "report")
+    write_report_csv(sorted_report(frame, CPU_MEM_RULE), path, single_file=True)
+    (part,) = glob.glob(path + "/part-*.csv")
+    written = open(part, encoding="utf-8").read().splitlines()
+    lines = [r.line for r in report_csv_lines(frame, CPU_MEM_RULE).orderBy("line_no").collect()]
+    assert written == lines
+    assert '"rack ""a"", s1",20:54:00,20:54:30,50.10,10.00,""' in lines
