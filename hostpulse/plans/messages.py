@@ -18,6 +18,7 @@ from hostpulse.functions.parsing import clock_micros, parse_clock, parse_double
 from hostpulse.model import CPU, DISK, FAMILIES, MEASURES, MEM, NET
 from hostpulse.session import new_work_dir
 from hostpulse.sources import tables
+from hostpulse.sources.files import save_counts
 from hostpulse.sources.topics import ENVELOPE_SCHEMA, publish, subscribe
 from hostpulse.streaming import landing
 
@@ -58,8 +59,9 @@ def publish_metric_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     messages with their payload values, rebuilt from the export (one narrow
     scan) rather than by decoding the published JSON again.
     """
-    target = os.path.join(new_work_dir(spark, "publish"), "topics")
-    publish(metric_messages(spark, data_dir).select("topic", "msg_value"), target, topics=[f.topic for f in FAMILIES])
+    work = new_work_dir(spark, "publish")
+    sent = publish(metric_messages(spark, data_dir).select("topic", "msg_value"), os.path.join(work, "topics"), topics=[f.topic for f in FAMILIES])
+    save_counts(spark, os.path.join(work, "sent_counts"), sent)
     return metric_messages(spark, data_dir).select("topic", "msg_value", *_MESSAGE_COLUMNS)
 
 
@@ -247,6 +249,7 @@ def _land(spark: SparkSession, data_dir: str, job: str, families) -> str:
     out = os.path.join(work, "landed")
     stream = subscribe(spark, tables.table_path(data_dir, "topic_log"), [f.topic for f in families])
     landing.run_landing(stream, out, os.path.join(work, "checkpoint"), families)
+    landing.save_received_counts(spark, out)
     return out
 
 
@@ -282,6 +285,7 @@ def resume_landing_after_stop(spark: SparkSession, data_dir: str, stop_at: str =
     landing.run_landing(subscribe(spark, os.path.join(inbox, "*"), topics), out, ckpt)
     log.where(~(F.col("arrived_at") < cut)).write.mode("append").parquet(os.path.join(inbox, "after"))
     landing.run_landing(subscribe(spark, os.path.join(inbox, "*"), topics), out, ckpt)
+    landing.save_received_counts(spark, out)
     return landing.read_ledger(spark, out).select("topic", "kafka_partition", "kafka_offset", "ts", "server_id", *MEASURES)
 
 
@@ -292,7 +296,8 @@ def ingest_host_metrics_end_to_end(spark: SparkSession, data_dir: str) -> DataFr
     """
     work = new_work_dir(spark, "ingest")
     topics_dir, out = os.path.join(work, "topics"), os.path.join(work, "landed")
-    publish(metric_messages(spark, data_dir).select("topic", "msg_value"), topics_dir)
+    sent = publish(metric_messages(spark, data_dir).select("topic", "msg_value"), topics_dir, topics=[f.topic for f in FAMILIES])
+    save_counts(spark, os.path.join(work, "sent_counts"), sent)
     # The file transport carries no broker positions; the landing ledger
     # records the batch time as arrival and leaves positions empty.
     envelope = spark.readStream.schema(ENVELOPE_SCHEMA).parquet(topics_dir)
@@ -305,6 +310,7 @@ def ingest_host_metrics_end_to_end(spark: SparkSession, data_dir: str) -> DataFr
         "msg_value",
     )
     landing.run_landing(stream, out, os.path.join(work, "checkpoint"))
+    landing.save_received_counts(spark, out)
     parts = []
     for fam in FAMILIES:
         rows = landing.read_landed_family(spark, out, fam.name)

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hostpulse.functions.parsing import is_decimal_text, parse_clock, parse_double
 from hostpulse.model import FAMILIES, MEASURES, WIDE_COLUMNS
 from hostpulse.operators.samples import typed_samples
+from hostpulse.session import new_work_dir
 from hostpulse.sources import tables
+from hostpulse.sources.files import read_or_empty, save_counts
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:
@@ -51,8 +56,8 @@ def _good_measure(c: Column) -> Column:
     return F.coalesce(is_decimal_text(c), F.lit(False))
 
 
-def host_metrics_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wide rows failing validation with the first failing check: 'bad_ts', 'null_server', 'bad_measure'."""
+def _host_metrics_checked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide rows with their exact texts, typed values and the first failing check (null when all pass)."""
     wide = tables.host_metrics(spark, data_dir)
     ok_measures = _good_measure(F.col(MEASURES[0]))
     for m in MEASURES[1:]:
@@ -62,11 +67,58 @@ def host_metrics_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("server_id").isNull(), F.lit("null_server"))
         .when(~ok_measures, F.lit("bad_measure"))
     )
-    return wide.select(*WIDE_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
+    typed = [parse_clock("ts").alias("ts_time")] + [parse_double(m).alias(f"{m}_value") for m in MEASURES]
+    return wide.select(*WIDE_COLUMNS, *typed, reason.alias("reason"))
+
+
+def split_by_outcome(checked: DataFrame, target: str, partition_by=("outcome",)) -> dict:
+    """Write checked rows once, partitioned into ``outcome=clean`` and ``outcome=quarantine``.
+
+    Passing and failing counts are observed during that single write and
+    returned; they are also what a caller reports. Read the result back with
+    :func:`read_outcomes`.
+    """
+    obs = Observation("validation")
+    out = checked.withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")))
+    out = out.observe(obs, F.count_if(F.col("reason").isNull()).alias("passing"), F.count_if(F.col("reason").isNotNull()).alias("failing"))
+    out.write.mode("overwrite").partitionBy(*partition_by).parquet(target)
+    return dict(obs.get)
+
+
+def read_outcomes(spark: SparkSession, checked: DataFrame, target: str, partition_by=("outcome",)) -> DataFrame:
+    """The rows written by :func:`split_by_outcome`, with ``outcome`` (empty input gives no rows)."""
+    fields = [f for f in checked.schema.fields if f.name not in partition_by]
+    fields += [T.StructField(p, T.StringType()) for p in partition_by]
+    return read_or_empty(spark, target, T.StructType(fields))
+
+
+def host_metrics_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the wide export: typed passing rows to a clean table, failing rows with a reason to a quarantine table.
+
+    Checks, first failing wins: 'bad_ts', 'null_server', 'bad_measure'. One
+    write splits the rows by outcome; the result is the quarantine table.
+    """
+    target = os.path.join(new_work_dir(spark, "host_metrics_validation"), "checked")
+    checked = _host_metrics_checked(spark, data_dir)
+    counts = split_by_outcome(checked, target)
+    save_counts(spark, os.path.join(os.path.dirname(target), "counts"), counts)
+    quarantine = read_outcomes(spark, checked, target).where(F.col("outcome") == "quarantine")
+    return quarantine.select(*WIDE_COLUMNS, "reason")
+
+
+def clean_host_metrics(spark: SparkSession, checked_path: str) -> DataFrame:
+    """The typed passing rows of a validation written by :func:`host_metrics_quarantine`."""
+    clean = spark.read.parquet(checked_path).where(F.col("outcome") == "clean")  # partition pruning
+    return clean.select(F.col("ts_time").alias("ts"), "server_id", *[F.col(f"{m}_value").alias(m) for m in MEASURES])
 
 
 def landed_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed rows failing validation: 'header', 'bad_ts', 'null_server', 'bad_measure' (first failing)."""
+    """Validate the landed files: typed passing rows per family, failing rows with a reason to a quarantine table.
+
+    Checks, first failing wins: 'header', 'bad_ts', 'null_server',
+    'bad_measure'. One write splits the rows by family and outcome; the result
+    is the quarantine table.
+    """
     parts = []
     for fam in FAMILIES:
         t = _family_text(spark, data_dir, fam)
@@ -82,8 +134,14 @@ def landed_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
             .when(F.col("server_id").isNull(), F.lit("null_server"))
             .when(~ok_measures, F.lit("bad_measure"))
         )
-        parts.append(t.select("family", "ts", "server_id", *MEASURES, reason.alias("reason")).where(F.col("reason").isNotNull()))
-    return _union_all(parts)
+        typed = [parse_clock("ts").alias("ts_time")] + [parse_double(m).alias(f"{m}_value") for m in MEASURES]
+        parts.append(t.select("family", "ts", "server_id", *MEASURES, *typed, reason.alias("reason")))
+    target = os.path.join(new_work_dir(spark, "landed_validation"), "checked")
+    checked = _union_all(parts)
+    counts = split_by_outcome(checked, target, ("family", "outcome"))
+    save_counts(spark, os.path.join(os.path.dirname(target), "counts"), counts)
+    quarantine = read_outcomes(spark, checked, target, ("family", "outcome")).where(F.col("outcome") == "quarantine")
+    return quarantine.select("family", "ts", "server_id", *MEASURES, "reason")
 
 
 def duplicate_sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,3 +42,9 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     if not has_data(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
+
+
+def save_counts(spark: SparkSession, path: str, counts: dict) -> None:
+    """Write a small table of named counts (``name, count``) as JSON, replacing an earlier one."""
+    rows = [(str(k), None if v is None else int(v)) for k, v in counts.items()]
+    spark.createDataFrame(rows, "name string, count bigint").coalesce(1).write.mode("overwrite").json(path)

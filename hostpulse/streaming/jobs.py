@@ -39,6 +39,7 @@ def stream_land_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream_land")
     out = os.path.join(work, "landed")
     landing.run_landing(_log_stream(spark, data_dir, FAMILIES), out, os.path.join(work, "checkpoint"))
+    landing.save_received_counts(spark, out)
     return landing.read_ledger(spark, out).select("topic", "kafka_partition", "kafka_offset", "ts", "server_id", *MEASURES)
 
 
@@ -303,6 +304,9 @@ def stream_publish_metric_messages(spark: SparkSession, data_dir: str) -> DataFr
         .start()
     )
     q.awaitTermination()
-    decoded = decode_messages(read_published(spark, target))
+    published = read_published(spark, target)
+    sent = published.rollup("topic").agg(F.count(F.lit(1)).alias("count")).select(F.coalesce("topic", F.lit("total")).alias("name"), "count")
+    sent.coalesce(1).write.mode("overwrite").json(os.path.join(work, "sent_counts"))
+    decoded = decode_messages(published)
     return decoded.select("topic", "ts", "server_id", *MEASURES)
 
