@@ -54,3 +54,101 @@ def _num(text):
         return None
     f = float(t)
     return f if f == f and abs(f) != float("inf") else None
+
+
+def _decoded(folder):
+    out = []
+    for topic, part, off, arrived_us, value in brute.read_log(folder):
+        status, ts, sid, vals = brute.decode(topic, value)
+        if status == "ok":
+            out.append((topic, part, off, arrived_us, ts, sid, vals))
+    return out
+
+
+def test_family_completeness_matches_python(spark, medium_dir):
+    seen = {}
+    for topic, _, _, _, ts, sid, _ in _decoded(medium_dir):
+        seen.setdefault((ts, sid), set()).add(topic)
+    expect = {}
+    for (ts, sid), topics in seen.items():
+        e = expect.setdefault(sid, [0, 0, 0, 0, 0, 0])
+        e[0] += 1
+        e[1] += len(topics) == 4
+        for i, t in enumerate(("topic-cpu", "topic-mem", "topic-net", "topic-disk")):
+            e[2 + i] += t not in topics
+    got = {r.server_id: [r.samples, r.complete, r.missing_cpu, r.missing_mem, r.missing_net, r.missing_disk]
+           for r in messages.family_completeness(spark, medium_dir).collect()}
+    assert got == expect
+
+
+def test_late_arrival_report_matches_python(spark, medium_dir):
+    expect = {}
+    for topic, _, _, arrived_us, ts, _, _ in _decoded(medium_dir):
+        e = expect.setdefault(topic, [0, 0, 0, None])
+        us = brute.clock_us(ts)
+        if us is None:
+            continue
+        delay = (arrived_us - (arrived_us // 86_400_000_000 * 86_400_000_000 + us)) / 1e6
+        e[0] += 1
+        e[1] += delay > 30
+        e[2] += delay < 0
+        e[3] = delay if e[3] is None else max(e[3], delay)
+    got = {r.topic: [r.timed, r.late, r.early, r.max_delay_seconds] for r in messages.late_arrival_report(spark, medium_dir).collect()}
+    assert got.keys() == expect.keys()
+    for t in expect:
+        assert got[t][:3] == expect[t][:3] and abs(got[t][3] - expect[t][3]) < 1e-6
+
+
+def test_delivery_reconciliation_matches_python(spark, medium_dir):
+    import duckdb
+
+    measures = {"cpu": ["cpu_pct"], "mem": ["mem_pct"], "net": ["net_in", "net_out"], "disk": ["disk_io"]}
+    sent = {f: Counter() for f in measures}
+    for topic, _, _, _, ts, sid, vals in _decoded(medium_dir):
+        fam = topic.split("-")[1]
+        sent[fam][(ts, sid) + tuple(vals[m] for m in measures[fam])] += 1
+    expect = {}
+    for fam, cols in measures.items():
+        landed = Counter()
+        rows = duckdb.sql(f"SELECT ts, server_id, {', '.join(cols)} FROM read_parquet('{medium_dir}/{fam}_landed.parquet')").fetchall()
+        for row in rows:
+            if list(row) == ["ts", "server_id"] + cols:
+                continue
+            landed[(row[0], row[1]) + tuple(_num(v) if v is not None else None for v in row[2:])] += 1
+        matched = sum(min(n, landed[k]) for k, n in sent[fam].items())
+        m, l = sum(sent[fam].values()), sum(landed.values())
+        expect[fam] = (m, l, matched, m - matched, l - matched)
+    got = {r.family: (r.messages, r.landed, r.matched, r.not_landed, r.extra_landed) for r in messages.delivery_reconciliation(spark, medium_dir).collect()}
+    assert got == expect
+
+
+def test_approximate_queries_keep_their_bounds(spark, medium_dir):
+    import math
+
+    import duckdb
+
+    from hostpulse.plans import rollups
+
+    exact = dict(duckdb.sql(f"""
+        SELECT strftime(date_trunc('minute', CAST('1970-01-01 ' || trim(ts) AS TIMESTAMP)), '%H:%M:%S'), count(DISTINCT server_id)
+        FROM read_parquet('{medium_dir}/host_metrics.parquet')
+        WHERE regexp_full_match(trim(ts), '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\\.[0-9]{{1,6}})?') AND server_id IS NOT NULL
+        GROUP BY 1""").fetchall())
+    for r in rollups.approx_distinct_servers_per_minute(spark, medium_dir).collect():
+        n = exact[r.minute_start]
+        assert abs(r.servers_estimate - n) <= (1 if n < 20 else 0.05 * n)
+    values = {}
+    scan = {r.server_id: r for r in rollups.approx_cpu_percentiles_per_server(spark, medium_dir).collect()}
+    from hostpulse.plans.quality import scan_host_metrics_typed
+
+    for r in scan_host_metrics_typed(spark, medium_dir).where("ts is not null and server_id is not null and cpu_pct is not null").collect():
+        values.setdefault(r.server_id, []).append(r.cpu_pct)
+    for sid, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        row = scan[sid]
+        assert row.n == n
+        for q, p in ((0.5, row.p50), (0.95, row.p95), (0.99, row.p99)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(vals) if v == p]
+            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
