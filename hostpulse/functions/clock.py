@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,3 +42,10 @@ def instant_seconds_between(later: Column, earlier: Column) -> Column:
 def ntz_seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds for two ``timestamp_ntz`` values, time zone independent."""
     return F.timestamp_diff("MICROSECOND", earlier, later) / 1_000_000.0
+
+
+def utc_instant(text: str) -> Column:
+    """A ``timestamp`` literal for ``YYYY-MM-DD HH:MM:SS`` read as UTC, whatever the session zone."""
+    moment = dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+    micros = (moment - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))

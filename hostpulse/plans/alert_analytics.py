@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hostpulse.functions.clock import event_time_on_arrival_day, format_clock
+from hostpulse.functions.clock import event_time_on_arrival_day, format_clock, utc_instant
 from hostpulse.functions.messages import STATUS_OK, decode_messages
 from hostpulse.functions.parsing import clock_micros
 from hostpulse.model import CPU, CPU_MEM_RULE, MEM
@@ -332,7 +332,7 @@ def upsert_alert_report(spark: SparkSession, data_dir: str, first_run_before: st
     """
     work = new_work_dir(spark, "upsert_report")
     decoded = decode_messages(tables.topic_log(spark, data_dir).where(F.col("topic").isin(CPU.topic, MEM.topic)))
-    cut = F.lit(first_run_before).cast("timestamp")
+    cut = utc_instant(first_run_before)
     v1, v2 = os.path.join(work, "report_v1"), os.path.join(work, "report_v2")
     topic_cpu_mem_frame(decoded.where(F.col("arrived_at") < cut)).write.mode("overwrite").parquet(v1)
     stored = spark.read.parquet(v1)

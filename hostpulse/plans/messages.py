@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostpulse.functions.clock import event_time_on_arrival_day, instant_seconds_between
+from hostpulse.functions.clock import event_time_on_arrival_day, instant_seconds_between, utc_instant
 from hostpulse.functions.messages import STATUS_OK, decode_messages, encode_payload
 from hostpulse.functions.parsing import clock_micros, parse_clock, parse_double
 from hostpulse.model import CPU, DISK, FAMILIES, MEASURES, MEM, NET
@@ -279,7 +279,7 @@ def resume_landing_after_stop(spark: SparkSession, data_dir: str, stop_at: str =
     work = new_work_dir(spark, "resume_landing")
     inbox, out, ckpt = (os.path.join(work, p) for p in ("inbox", "landed", "checkpoint"))
     log = tables.topic_log(spark, data_dir)
-    cut = F.lit(stop_at).cast("timestamp")
+    cut = utc_instant(stop_at)
     log.where(F.col("arrived_at") < cut).write.mode("append").parquet(os.path.join(inbox, "before"))
     topics = [f.topic for f in FAMILIES]
     landing.run_landing(subscribe(spark, os.path.join(inbox, "*"), topics), out, ckpt)

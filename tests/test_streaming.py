@@ -112,3 +112,24 @@ def test_retry_filter_across_batches(spark, small_dir, tmp_path):
             expect.add((topic, part, off))
     got = {(r.topic, r.kafka_partition, r.kafka_offset) for r in job.result(spark).collect()}
     assert got == expect
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
+    from hostpulse.plans import alert_analytics, messages as M, reports
+
+    def snapshot():
+        return {
+            "report": sorted(tuple(r) for r in reports.cpu_mem_report(spark, small_dir).collect()),
+            "rate": sorted(tuple(r) for r in M.ingest_rate_per_minute(spark, small_dir).collect()),
+            "late": sorted(tuple(r) for r in M.late_arrival_report(spark, small_dir).collect()),
+            "upsert": sorted(tuple(r) for r in alert_analytics.upsert_alert_report(spark, small_dir).collect()),
+            "stream": sorted(tuple(r) for r in jobs.stream_cpu_mem_alerts(spark, small_dir).collect()),
+        }
+
+    base = snapshot()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        shifted = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == base
