@@ -136,3 +136,52 @@ def cpu_mem_windows(rows):
 
 def clock_text(us):
     return (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=us % 86_400_000_000)).strftime("%H:%M:%S")
+
+
+def net_disk_windows(rows):
+    """Streaming network/disk report rows over kept messages: {(server, start_us): (max_net_in, max_disk_io, alert)}."""
+    net, disk = defaultdict(list), defaultdict(list)
+    for r in rows:
+        if r["late"] or r["server_id"] is None:
+            continue
+        key = (r["server_id"], r["event_us"])
+        if r["topic"] == "topic-net":
+            net[key].append(exact(r["net_in"]))
+        elif r["topic"] == "topic-disk":
+            disk[key].append(exact(r["disk_io"]))
+    acc = defaultdict(lambda: [[], []])
+    for key in net.keys() & disk.keys():
+        base = key[1] // 10_000_000 * 10_000_000
+        for i in range(3):
+            a = acc[(key[0], base - i * 10_000_000)]
+            a[0] += [v for v in net[key] if v is not None]
+            a[1] += [v for v in disk[key] if v is not None]
+    out = {}
+    t1, t2 = Decimal("4672.74"), Decimal("4519.4")
+    for k, (ns, ds) in acc.items():
+        n = half_up(max(ns)) if ns else None
+        d = half_up(max(ds)) if ds else None
+        if n is not None and d is not None and n > t1 and d > t2:
+            label = "Network flood + Disk thrash suspected"
+        elif n is not None and d is not None and n > t1:
+            label = "Possible DDoS"
+        elif n is not None and d is not None and d > t2:
+            label = "Disk thrash suspected"
+        else:
+            label = ""
+        out[k] = (n, d, label)
+    return out
+
+
+def cpu_minutes(rows):
+    """{(server, minute_start_us): (readings, avg_cpu)} over kept cpu messages."""
+    acc = defaultdict(list)
+    for r in rows:
+        if r["late"] or r["server_id"] is None:
+            continue
+        acc[(r["server_id"], r["event_us"] // 60_000_000 * 60_000_000)].append(exact(r["cpu_pct"]))
+    out = {}
+    for k, vals in acc.items():
+        present = [v for v in vals if v is not None]
+        out[k] = (len(vals), half_up(sum(present) / len(present)) if present else None)
+    return out

@@ -133,3 +133,29 @@ def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert shifted == base
+
+
+def test_stream_net_disk_alerts_match_sequential_rule(spark, small_dir):
+    rows = brute.flag_late(brute.consumed(small_dir, {"topic-net", "topic-disk"}))
+    expect = {(s, brute.clock_text(w)): v for (s, w), v in brute.net_disk_windows(rows).items()}
+    got = {(r.server_id, r.window_start): (r.max_net_in, r.max_disk_io, r.alert) for r in jobs.stream_net_disk_alerts(spark, small_dir).collect()}
+    assert got == expect
+
+
+def test_stream_cpu_minute_averages_match_sequential_rule(spark, small_dir):
+    rows = brute.flag_late(brute.consumed(small_dir, {"topic-cpu"}))
+    expect = {(s, brute.clock_text(m)): v for (s, m), v in brute.cpu_minutes(rows).items()}
+    got = {(r.server_id, r.minute_start): (r.readings, r.avg_cpu) for r in jobs.stream_cpu_minute_averages(spark, small_dir).collect()}
+    assert got == expect
+
+
+def test_stream_alert_transitions_follow_the_windows(spark, small_dir):
+    rows = brute.flag_late(brute.consumed(small_dir, {"topic-cpu", "topic-mem"}))
+    windows = brute.cpu_mem_windows(rows)
+    expect = set()
+    for (s, w), (_, _, label) in windows.items():
+        prev = windows.get((s, w - 10_000_000))
+        if prev is not None and prev[2] != label:
+            expect.add((s, brute.clock_text(w), prev[2], label))
+    got = {tuple(r) for r in jobs.stream_alert_transitions(spark, small_dir).collect()}
+    assert got == expect
