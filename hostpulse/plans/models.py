@@ -77,7 +77,8 @@ def multivariate_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame
         for j in range(len(FEATURES)):
             term = centred[i] * centred[j] * F.lit(float(inv[i, j]))
             d2 = term if d2 is None else d2 + term
-    d2 = F.greatest(d2, F.lit(0.0))
+    # greatest() skips nulls, so a window missing a feature must stay null explicitly.
+    d2 = F.when(d2.isNotNull(), F.greatest(d2, F.lit(0.0)))
     return feats.select(
         "server_id",
         format_clock("window_start").alias("window_start"),
