@@ -185,3 +185,53 @@ def cpu_minutes(rows):
         present = [v for v in vals if v is not None]
         out[k] = (len(vals), half_up(sum(present) / len(present)) if present else None)
     return out
+
+
+def batch_cpu_mem(cpu_rows, mem_rows):
+    """The batch CPU/memory report over (ts text, server, value) rows: {(server, start_us): (avg_cpu, avg_mem, alert)}."""
+    def keyed(rows):
+        out = defaultdict(list)
+        for ts, sid, v in rows:
+            us = clock_us(ts)
+            if us is None or sid is None:
+                continue
+            out[(sid, us)].append(exact(v))
+        return out
+
+    cpu, mem = keyed(cpu_rows), keyed(mem_rows)
+    pairs = cpu.keys() & mem.keys()
+    if not pairs:
+        return {}
+    first = min(k[1] for k in pairs)
+    acc = defaultdict(lambda: [[], []])
+    for key in pairs:
+        base = key[1] // 10_000_000 * 10_000_000
+        for i in range(3):
+            start = base - i * 10_000_000
+            if start < first:
+                continue
+            a = acc[(key[0], start)]
+            for c in cpu[key]:
+                for m in mem[key]:
+                    a[0].append(c)
+                    a[1].append(m)
+    rows = []
+    for (sid, start), (cs, ms) in acc.items():
+        rows.append({"late": False, "server_id": sid, "event_us": None, "k": (sid, start), "cs": cs, "ms": ms})
+    out = {}
+    for r in rows:
+        cs = [c for c in r["cs"] if c is not None]
+        ms = [m for m in r["ms"] if m is not None]
+        ac = half_up(sum(cs) / len(cs)) if cs else None
+        am = half_up(sum(ms) / len(ms)) if ms else None
+        t1, t2 = Decimal("90.73"), Decimal("77.73")
+        if ac is not None and am is not None and ac > t1 and am > t2:
+            label = "High CPU + Memory stress"
+        elif ac is not None and am is not None and ac > t1:
+            label = "CPU spike suspected"
+        elif ac is not None and am is not None and am > t2:
+            label = "Memory saturation suspected"
+        else:
+            label = ""
+        out[r["k"]] = (ac, am, label)
+    return out

@@ -152,3 +152,27 @@ def test_approximate_queries_keep_their_bounds(spark, medium_dir):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == p]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_late_data_report_corrections_match_python(spark, medium_dir):
+    from hostpulse.plans import alert_analytics
+
+    on_cpu, on_mem, all_cpu, all_mem = [], [], [], []
+    for topic, _, _, arrived_us, ts, sid, vals in _decoded(medium_dir):
+        if topic not in ("topic-cpu", "topic-mem"):
+            continue
+        us = brute.clock_us(ts)
+        late = us is not None and arrived_us - (arrived_us // 86_400_000_000 * 86_400_000_000 + us) > 30_000_000
+        row = (ts, sid, vals["cpu_pct" if topic == "topic-cpu" else "mem_pct"])
+        (all_cpu if topic == "topic-cpu" else all_mem).append(row)
+        if not late:
+            (on_cpu if topic == "topic-cpu" else on_mem).append(row)
+    on, final = brute.batch_cpu_mem(on_cpu, on_mem), brute.batch_cpu_mem(all_cpu, all_mem)
+    expect = set()
+    for k in on.keys() | final.keys():
+        a, b = on.get(k), final.get(k)
+        if a != b:
+            a, b = a or (None, None, None), b or (None, None, None)
+            expect.add((k[0], brute.clock_text(k[1]), a[0], b[0], a[1], b[1], a[2], b[2]))
+    got = {tuple(r) for r in alert_analytics.late_data_report_corrections(spark, medium_dir).collect()}
+    assert got == expect
