@@ -26,6 +26,7 @@ from hostpulse.operators.samples import typed_samples
 from hostpulse.plans.reports import cpu_mem_frame, net_disk_frame
 from hostpulse.session import new_work_dir
 from hostpulse.sources import tables
+from hostpulse.sources.files import read_or_empty
 
 
 
@@ -302,6 +303,23 @@ def cpu_mem_correlation_per_server(spark: SparkSession, data_dir: str) -> DataFr
     return g.select("server_id", F.col("n").cast("bigint").alias("pairs"), corr.alias("correlation"))
 
 
+def decoded_cpu_mem_table(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
+    """Decodable topic-cpu and topic-mem messages, decoded once and written below ``work``.
+
+    Later steps read this table instead of parsing the JSON again; the write
+    also cuts the lineage of the multi-step jobs that use it.
+    """
+    path = os.path.join(work, "decoded")
+    decoded = decode_messages(tables.topic_log(spark, data_dir).where(F.col("topic").isin(CPU.topic, MEM.topic)))
+    cols = ["topic", "kafka_partition", "kafka_offset", "arrived_at", "status", "ts", "server_id", "cpu_pct", "mem_pct"]
+    decoded.select(*cols).write.mode("overwrite").parquet(path)
+    schema = (
+        "topic string, kafka_partition int, kafka_offset bigint, arrived_at timestamp, status string, "
+        "ts string, server_id string, cpu_pct double, mem_pct double"
+    )
+    return read_or_empty(spark, path, schema)
+
+
 def _as_double(name: str) -> Column:
     return F.col(name).cast("double")
 
@@ -331,7 +349,7 @@ def upsert_alert_report(spark: SparkSession, data_dir: str, first_run_before: st
     Counts of inserted, updated and deleted windows are kept beside the table.
     """
     work = new_work_dir(spark, "upsert_report")
-    decoded = decode_messages(tables.topic_log(spark, data_dir).where(F.col("topic").isin(CPU.topic, MEM.topic)))
+    decoded = decoded_cpu_mem_table(spark, data_dir, work)
     cut = utc_instant(first_run_before)
     v1, v2 = os.path.join(work, "report_v1"), os.path.join(work, "report_v2")
     topic_cpu_mem_frame(decoded.where(F.col("arrived_at") < cut)).write.mode("overwrite").parquet(v1)
@@ -387,7 +405,7 @@ def late_data_report_corrections(spark: SparkSession, data_dir: str, lateness_se
     event time (clock time on the UTC date of arrival). The on-time report uses
     the other messages, the final report all of them.
     """
-    decoded = decode_messages(tables.topic_log(spark, data_dir).where(F.col("topic").isin(CPU.topic, MEM.topic)))
+    decoded = decoded_cpu_mem_table(spark, data_dir, new_work_dir(spark, "late_data_corrections"))
     us = clock_micros("ts")
     late = (F.unix_micros("arrived_at") - F.unix_micros(event_time_on_arrival_day(us, "arrived_at"))) > lateness_seconds * 1_000_000
     on_time = topic_cpu_mem_frame(decoded.where(~F.coalesce(late, F.lit(False))))

@@ -22,8 +22,10 @@ def _jobs():
         for name, fn in vars(mod).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != m:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"] and not name.endswith("_frame"):
+            sig = inspect.signature(fn).parameters
+            params = list(sig)
+            extra_required = [p for p in params[2:] if sig[p].default is inspect.Parameter.empty]
+            if params[:2] == ["spark", "data_dir"] and not extra_required and not name.endswith("_frame"):
                 out.append((name, fn))
     return out
 
