@@ -1,9 +1,9 @@
 """The two alert reports and their direct variants.
 
-Job 1 (CPU/memory): join the landed cpu and mem samples on exact time and
+The CPU/memory report joins the landed cpu and mem samples on exact time and
 host, average each 30-second window sliding by 10 seconds per server, round
 half-up to cents, keep windows from the earliest joined sample on and label
-them. Job 2 (network/disk) takes window peaks of net_in and disk_io instead and
+them. The network/disk report takes window peaks of net_in and disk_io instead and
 keeps windows starting from 20:54:00 on the clock.
 """
 
@@ -64,43 +64,43 @@ def net_disk_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cpu_mem_alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job 1: per-server sliding-window CPU and memory averages with alert labels, written as CSV."""
+    """CPU/memory report: per-server sliding-window CPU and memory averages with alert labels, written as CSV."""
     return write_and_reload(spark, cpu_mem_report(spark, data_dir), CPU_MEM_RULE, "cpu_mem_alert_report")
 
 
 def net_disk_alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job 2: per-server sliding-window network-in and disk peaks with alert labels, written as CSV."""
+    """Network/disk report: per-server sliding-window network-in and disk peaks with alert labels, written as CSV."""
     return write_and_reload(spark, net_disk_report(spark, data_dir), NET_DISK_RULE, "net_disk_alert_report")
 
 
 def host_metrics_cpu_mem_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job 1 frame straight from the wide export: cpu and mem of one row are partners."""
+    """CPU/memory frame straight from the wide export: cpu and mem of one row are partners."""
     samples = typed_samples(tables.host_metrics(spark, data_dir), ["cpu_pct", "mem_pct"])
     pairs = W.self_pair_summary(samples, sums=["cpu_pct", "mem_pct"])
     return R.mean_frame(pairs, CPU_MEM_RULE)
 
 
 def host_metrics_cpu_mem_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job 1 on the wide export, without the message hop, sorted and written as CSV."""
+    """The CPU/memory report straight from the wide export, without the message hop, written as CSV."""
     report = sorted_report(host_metrics_cpu_mem_frame(spark, data_dir), CPU_MEM_RULE)
     return write_and_reload(spark, report, CPU_MEM_RULE, "host_metrics_cpu_mem_alerts")
 
 
 def host_metrics_net_disk_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job 2 frame straight from the wide export: window peaks over the kept rows themselves."""
+    """Network/disk frame straight from the wide export: window peaks over the kept rows themselves."""
     samples = typed_samples(tables.host_metrics(spark, data_dir), ["net_in", "disk_io"])
     keyed = W.key_summary(samples, maxes=["net_in", "disk_io"])
     return R.peak_frame(keyed, NET_DISK_RULE)
 
 
 def host_metrics_net_disk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job 2 on the wide export, sorted and written as CSV."""
+    """The network/disk report straight from the wide export, written as CSV."""
     report = sorted_report(host_metrics_net_disk_frame(spark, data_dir), NET_DISK_RULE)
     return write_and_reload(spark, report, NET_DISK_RULE, "host_metrics_net_disk_alerts")
 
 
 def cpu_mem_alerts_float32(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job 1 with its original arithmetic: 32-bit float measures, double means, double rounding."""
+    """The CPU/memory report with 32-bit float measures, double means and double rounding, as older reports computed."""
     pairs = R.cpu_mem_pairs(tables.landed(spark, data_dir, "cpu"), tables.landed(spark, data_dir, "mem"), "float32")
     return sorted_report(R.float_mean_frame(pairs, CPU_MEM_RULE), CPU_MEM_RULE)
 
