@@ -176,3 +176,69 @@ def test_late_data_report_corrections_match_python(spark, medium_dir):
             expect.add((k[0], brute.clock_text(k[1]), a[0], b[0], a[1], b[1], a[2], b[2]))
     got = {tuple(r) for r in alert_analytics.late_data_report_corrections(spark, medium_dir).collect()}
     assert got == expect
+
+
+def test_consumers_land_every_decodable_message_of_their_topics(spark, small_dir):
+    expect_cm, expect_nd = Counter(), Counter()
+    for topic, part, off, _, ts, sid, vals in _decoded(small_dir):
+        row = (topic, part, off, ts, sid)
+        if topic in ("topic-cpu", "topic-mem"):
+            expect_cm[row + (vals.get("cpu_pct"), vals.get("mem_pct"))] += 1
+        else:
+            expect_nd[row + (vals.get("net_in"), vals.get("net_out"), vals.get("disk_io"))] += 1
+    assert Counter(tuple(r) for r in messages.land_cpu_mem_messages(spark, small_dir).collect()) == expect_cm
+    assert Counter(tuple(r) for r in messages.land_net_disk_messages(spark, small_dir).collect()) == expect_nd
+
+
+def test_ingest_end_to_end_round_trips_every_row(spark, small_dir):
+    import duckdb
+
+    wide = duckdb.sql(f"SELECT ts, server_id, cpu_pct, mem_pct, net_in, net_out, disk_io FROM read_parquet('{small_dir}/host_metrics.parquet')").fetchall()
+    fams = {"cpu": ["cpu_pct"], "mem": ["mem_pct"], "net": ["net_in", "net_out"], "disk": ["disk_io"]}
+    names = ["cpu_pct", "mem_pct", "net_in", "net_out", "disk_io"]
+    expect = Counter()
+    for ts, sid, *vals in wide:
+        typed = dict(zip(names, [None if v is None else _num(v) for v in vals]))
+        for fam, ms in fams.items():
+            expect[(fam, ts, sid) + tuple(typed[m] if m in ms else None for m in names)] += 1
+    got = Counter(tuple(r) for r in messages.ingest_host_metrics_end_to_end(spark, small_dir).collect())
+    assert got == expect
+
+
+def test_heavy_hitters_keep_their_bounds(spark, medium_dir):
+    import duckdb
+
+    from hostpulse.plans import rollups
+
+    counts = dict(duckdb.sql(f"SELECT server_id, count(*) FROM read_parquet('{medium_dir}/host_metrics.parquet') WHERE server_id IS NOT NULL GROUP BY 1").fetchall())
+    n = sum(counts.values())
+    got = {r.server_id: r.rows_estimate for r in rollups.approx_heavy_hitter_servers(spark, medium_dir).collect()}
+    assert {s for s, c in counts.items() if c > 0.01 * n} <= set(got)
+    assert all(counts[s] > 0.009 * n and abs(got[s] - counts[s]) <= 0.001 * n for s in got)
+
+
+def test_delivery_latency_percentiles_keep_their_rank_bounds(spark, medium_dir):
+    import math
+
+    delays = {}
+    for topic, _, _, arrived_us, ts, _, _ in _decoded(medium_dir):
+        us = brute.clock_us(ts)
+        if us is not None:
+            delays.setdefault(topic, []).append((arrived_us - (arrived_us // 86_400_000_000 * 86_400_000_000 + us)) / 1e6)
+    got = {r.topic: r for r in messages.approx_delivery_latency_percentiles(spark, medium_dir).collect()}
+    assert got.keys() == delays.keys()
+    for topic, vals in delays.items():
+        vals.sort()
+        n = len(vals)
+        assert got[topic].n == n
+        for q, p in ((0.5, got[topic].p50), (0.95, got[topic].p95), (0.99, got[topic].p99)):
+            ranks = [i + 1 for i, v in enumerate(vals) if abs(v - p) < 1e-9]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_streaming_publish_equals_batch_publish(spark, small_dir):
+    from hostpulse.streaming import jobs
+
+    batch = Counter(tuple(r) for r in messages.publish_metric_messages(spark, small_dir).drop("msg_value").collect())
+    stream = Counter(tuple(r) for r in jobs.stream_publish_metric_messages(spark, small_dir).collect())
+    assert stream == batch
