@@ -159,3 +159,32 @@ def test_stream_alert_transitions_follow_the_windows(spark, small_dir):
             expect.add((s, brute.clock_text(w), prev[2], label))
     got = {tuple(r) for r in jobs.stream_alert_transitions(spark, small_dir).collect()}
     assert got == expect
+
+
+def test_event_time_job_resumes_after_a_stop(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from hostpulse.model import CPU, CPU_MEM_RULE, MEM
+    from hostpulse.operators.alerts import report_rows
+    from hostpulse.sources.topics import subscribe
+    from hostpulse.streaming.event_time import EventTimeJob, WindowedOutput
+
+    log = spark.read.parquet(f"{small_dir}/topic_log.parquet")
+    middle = log.selectExpr("percentile_approx(unix_micros(arrived_at), 0.5)").first()[0]
+    inbox = tmp_path / "inbox"
+    log.where(F.unix_micros("arrived_at") < middle).write.parquet(str(inbox / "first"))
+
+    def run():
+        job = EventTimeJob(str(tmp_path / "job"), jobs._decoded_rows((CPU, MEM)), 30, WindowedOutput(jobs._cpu_mem_windows, 30))
+        job.run(subscribe(spark, str(inbox / "*"), [CPU.topic, MEM.topic]))
+        job.flush_open_windows(spark)
+        return job
+
+    run()
+    log.where(F.unix_micros("arrived_at") >= middle).write.parquet(str(inbox / "second"))
+    job = run()
+    rows = brute.flag_late(brute.consumed(small_dir, {"topic-cpu", "topic-mem"}))
+    expect = {(s, brute.clock_text(w)): v for (s, w), v in brute.cpu_mem_windows(rows).items()}
+    got = [(r.server_id, r.window_start, r.avg_cpu, r.avg_mem, r.alert) for r in report_rows(job.windows_result(spark), CPU_MEM_RULE).collect()]
+    assert len(got) == len({(g[0], g[1]) for g in got})
+    assert {(g[0], g[1]): g[2:] for g in got} == expect
