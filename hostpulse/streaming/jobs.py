@@ -22,6 +22,7 @@ from hostpulse.model import CPU, CPU_MEM_RULE, DISK, FAMILIES, MEASURES, MEM, NE
 from hostpulse.operators import reports as R
 from hostpulse.operators import windows as W
 from hostpulse.operators.alerts import report_rows
+from hostpulse.operators.sequences import join_null_safe, spaced_first_rows
 from hostpulse.session import new_work_dir
 from hostpulse.sources import tables
 from hostpulse.sources.files import list_dirs, read_or_empty
@@ -67,38 +68,16 @@ def stream_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_topic.unionByName(total)
 
 
-def _greedy_keep(window_us: int):
-    """Grouped-map function: keep a copy unless the last kept copy arrived at most ``window_us`` before it."""
-    import pandas as pd
-
-    columns = ["topic", "kafka_partition", "kafka_offset", "arrived_at", "arrived_us", "msg_value"]
-
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["arrived_us", "kafka_partition", "kafka_offset"], kind="stable")
-        prior = pdf["last_us"].iloc[0]
-        last = None if pd.isna(prior) else int(prior)
-        keep = []
-        # Sequential by definition; only groups with copies spread over more
-        # than the window, or following a copy kept in an earlier batch, come here.
-        for t in pdf["arrived_us"].to_numpy():
-            ok = last is None or t - last > window_us
-            keep.append(ok)
-            if ok:
-                last = int(t)
-        return pdf.loc[keep, columns]
-
-    return fn
-
-
 class RetryFilter:
     """Per-batch retry deduplication with the last ``window`` of kept payloads as state.
 
     Most payload groups of a batch are settled by one aggregation: a group
     whose copies all lie within the window and that follows no kept copy of
-    an earlier batch keeps exactly its first copy. The rest go through a
-    grouped pandas function applying the rule in arrival order. The state,
-    the arrival time of the last kept copy per payload, is written per batch
-    id and pruned to the window, so it holds only recent payloads.
+    an earlier batch keeps exactly its first copy. The rest follow the rule in
+    arrival order through :func:`~hostpulse.operators.sequences.spaced_first_rows`,
+    which never gathers one payload's copies in a task. The state, the
+    arrival time of the last kept copy per payload, is written per batch id
+    and pruned to the window, so it holds only recent payloads.
     """
 
     def __init__(self, work_dir: str, window_us: int):
@@ -127,7 +106,7 @@ class RetryFilter:
             groups = rows.groupBy("topic", "msg_value").agg(first.alias("f"), F.max("arrived_us").alias("last_arrival"))
             state = self._state(spark, batch_id)
             if state is not None:
-                groups = groups.join(state, ["topic", "msg_value"], "left")
+                groups = join_null_safe(groups, state, ["topic", "msg_value"], "left")
             else:
                 groups = groups.withColumn("last_us", F.lit(None).cast("bigint"))
             clear = F.col("last_us").isNull() | (F.col("f.arrived_us") - F.col("last_us") > w)
@@ -136,10 +115,17 @@ class RetryFilter:
                 "topic", "msg_value", "f.kafka_partition", "f.kafka_offset", "f.arrived_at", "f.arrived_us"
             )
             hard_keys = groups.where(~simple).select("topic", "msg_value", "last_us")
-            hard = rows.join(hard_keys, ["topic", "msg_value"]).groupBy("topic", "msg_value").applyInPandas(
-                _greedy_keep(w),
-                "topic string, kafka_partition int, kafka_offset bigint, arrived_at timestamp, arrived_us bigint, msg_value binary",
-            )
+            hard_rows = join_null_safe(rows, hard_keys, ["topic", "msg_value"])
+            ids = ["topic", "kafka_partition", "kafka_offset"]
+            if hard_keys.isEmpty():
+                hard = easy.limit(0)
+            else:
+                chosen = spaced_first_rows(
+                    hard_rows, ["topic", "msg_value"], "arrived_us", ids, w, "last_us", self.path("levels", f"batch={batch_id:012d}")
+                )
+                hard = hard_rows.join(chosen, ids, "left_semi").select(
+                    "topic", "msg_value", "kafka_partition", "kafka_offset", "arrived_at", "arrived_us"
+                )
             kept = easy.unionByName(hard)
             kept.select("topic", "kafka_partition", "kafka_offset", "arrived_at").write.mode("overwrite").parquet(
                 self.path("kept", f"batch={batch_id:012d}")

@@ -54,3 +54,26 @@ def test_number_rows_is_consecutive_in_order(spark):
     df = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("x"))
     got = sorted((r.row_no, r.x) for r in number_rows(df.repartition(7), ["x"]).collect())
     assert got == [(i + 1, i) for i in range(5000)]
+
+
+def test_spaced_first_rows_matches_greedy_pass(spark, tmp_path):
+    from hostpulse.operators.sequences import spaced_first_rows
+
+    rng = random.Random(11)
+    rows = []
+    for g in range(6):
+        t = 0
+        after = None if g % 2 else 5
+        for i in range(rng.choice([1, 3, 40, 400])):
+            t += rng.choice([0, 1, 2, 3, 7, 15])
+            rows.append((f"g{g}", t, i, after))
+    df = spark.createDataFrame(rows, "grp string, t long, id int, after long")
+    got = {(r.grp, r.id) for r in spaced_first_rows(df, ["grp"], "t", ["grp", "id"], 10, "after", str(tmp_path / "w")).collect()}
+    expect = set()
+    for g in {r[0] for r in rows}:
+        last = next(r[3] for r in rows if r[0] == g)
+        for grp, t, i, _ in sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2])):
+            if last is None or t - last > 10:
+                expect.add((grp, i))
+                last = t
+    assert got == expect

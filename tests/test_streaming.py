@@ -2,10 +2,13 @@
 
 from collections import Counter, defaultdict
 
+import pytest
+
 from hostpulse.streaming import jobs
 from hostpulse.plans import messages
 
 import brute
+from conftest import data_dir
 
 
 def test_late_drop_counts_match_sequential_rule(spark, small_dir):
@@ -28,7 +31,9 @@ def test_stream_cpu_mem_alerts_match_sequential_rule(spark, small_dir):
     assert got == expect
 
 
-def test_stream_dedup_keeps_first_copy_per_ten_minutes(spark, small_dir):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_stream_dedup_keeps_first_copy_per_ten_minutes(spark, scale):
+    small_dir = data_dir(scale)
     log = sorted(brute.read_log(small_dir), key=lambda r: (r[3], r[0], r[1], r[2]))
     last = {}
     expect = set()
