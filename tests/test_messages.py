@@ -190,9 +190,11 @@ def test_consumers_land_every_decodable_message_of_their_topics(spark, small_dir
     assert Counter(tuple(r) for r in messages.land_net_disk_messages(spark, small_dir).collect()) == expect_nd
 
 
-def test_ingest_end_to_end_round_trips_every_row(spark, small_dir):
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_ingest_end_to_end_round_trips_every_row(spark, scale):
     import duckdb
 
+    small_dir = data_dir(scale)
     wide = duckdb.sql(f"SELECT ts, server_id, cpu_pct, mem_pct, net_in, net_out, disk_io FROM read_parquet('{small_dir}/host_metrics.parquet')").fetchall()
     fams = {"cpu": ["cpu_pct"], "mem": ["mem_pct"], "net": ["net_in", "net_out"], "disk": ["disk_io"]}
     names = ["cpu_pct", "mem_pct", "net_in", "net_out", "disk_io"]
