@@ -77,3 +77,35 @@ def test_spaced_first_rows_matches_greedy_pass(spark, tmp_path):
                 expect.add((grp, i))
                 last = t
     assert got == expect
+
+
+def test_report_does_not_depend_on_row_order_or_partitioning(spark, small_dir):
+    from hostpulse.model import CPU_MEM_RULE
+    from hostpulse.operators import reports as R
+    from hostpulse.operators.alerts import sorted_report
+    from hostpulse.sources import tables
+
+    cpu, mem = tables.landed(spark, small_dir, "cpu"), tables.landed(spark, small_dir, "mem")
+    base = sorted_report(R.cpu_mem_frame(cpu, mem), CPU_MEM_RULE).collect()
+    shuffled = sorted_report(
+        R.cpu_mem_frame(cpu.orderBy(F.rand(5)).repartition(5), mem.orderBy(F.rand(9)).repartition(3)), CPU_MEM_RULE
+    ).collect()
+    assert shuffled == base
+
+
+def test_split_encode_decode_rejoin_gives_the_wide_rows(spark, small_dir):
+    from hostpulse.functions.messages import decode_messages
+    from hostpulse.plans.messages import split_families, typed_wide
+    from hostpulse.sources import tables
+
+    wide = typed_wide(tables.host_metrics(spark, small_dir)).where(F.col("ts").isNotNull() & F.col("server_id").isNotNull())
+    unique = wide.groupBy("ts", "server_id").count().where("count = 1").drop("count")
+    wide = wide.join(unique, ["ts", "server_id"])
+    decoded = decode_messages(split_families(wide).select("topic", "msg_value"))
+    measures = ["cpu_pct", "mem_pct", "net_in", "net_out", "disk_io"]
+    rejoined = decoded.groupBy("ts", "server_id").agg(*[F.max(m).alias(m) for m in measures], F.count(F.lit(1)).alias("n"))
+    assert rejoined.where("n <> 4").count() == 0
+    key = ["ts", "server_id"]
+    left = sorted(tuple(r) for r in rejoined.select(*key, *measures).collect())
+    right = sorted(tuple(r) for r in wide.select(*key, *measures).collect())
+    assert left == right
