@@ -1,6 +1,7 @@
 """Parsing of clock text, measures and message payloads."""
 
 import datetime as dt
+import decimal
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -89,3 +90,33 @@ def test_encode_decode_round_trip(spark):
         ("ok", " 17:00:00 ", "sé", None, 4700.25, None),
         ("ok", None, None, None, 1e-5, 3.0),
     ]
+
+
+def test_parsers_match_python_rules_on_generated_text(spark):
+    import random
+
+    import brute
+
+    rng = random.Random(2024)
+    alphabet = "0123456789+-.eE :naifNI\t"
+    texts = []
+    for _ in range(3000):
+        kind = rng.random()
+        if kind < 0.4:
+            texts.append("".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9))))
+        elif kind < 0.7:
+            texts.append(f"{rng.choice(['', '+', '-'])}{rng.randint(0, 9999)}.{rng.randint(0, 999):0{rng.randint(1, 4)}d}{rng.choice(['', 'e3', 'E-2', 'e+1'])}")
+        else:
+            h, m, s = rng.randint(0, 26), rng.randint(0, 62), rng.randint(0, 62)
+            frac = rng.choice(["", "." + str(rng.randint(0, 10**7))])
+            texts.append(rng.choice(["", " "]) + f"{h:02d}:{m:02d}:{s:02d}{frac}" + rng.choice(["", " "]))
+    df = spark.createDataFrame([(t,) for t in texts], "x string")
+    got = df.select("x", parse_double("x").alias("d"), parse_decimal("x").alias("e"), clock_micros("x").alias("us")).collect()
+    for r in got:
+        assert r.d == brute.measure(r.x), r.x
+        assert r.us == brute.clock_us(r.x), r.x
+        t = r.x.strip(brute.WS)
+        exact = None
+        if brute.DECIMAL.fullmatch(t) and abs(Decimal(t)) < Decimal(10) ** 22:
+            exact = Decimal(t).quantize(Decimal("0.000001"), rounding="ROUND_HALF_UP", context=decimal.Context(prec=60))
+        assert r.e == exact, r.x
