@@ -119,11 +119,6 @@ def assign_windows(samples: DataFrame, window: SlidingWindow = DEFAULT_WINDOW, t
     )
 
 
-def time_bounds(keyed: DataFrame, time_col: str = "ts") -> DataFrame:
-    """One row: earliest and latest time of ``keyed``."""
-    return keyed.agg(F.min(time_col).alias("min_ts"), F.max(time_col).alias("max_ts"))
-
-
 def trim_before_first(windows: DataFrame, keyed: DataFrame, time_col: str = "ts") -> DataFrame:
     """Keep windows starting at or after the earliest time of ``keyed``.
 
