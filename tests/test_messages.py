@@ -244,3 +244,18 @@ def test_streaming_publish_equals_batch_publish(spark, small_dir):
     batch = Counter(tuple(r) for r in messages.publish_metric_messages(spark, small_dir).drop("msg_value").collect())
     stream = Counter(tuple(r) for r in jobs.stream_publish_metric_messages(spark, small_dir).collect())
     assert stream == batch
+
+
+def test_landed_family_files_are_headed_in_fixed_order(spark, small_dir):
+    import glob
+    import os
+
+    from hostpulse.session import checkpoint_root
+
+    messages.land_net_disk_messages(spark, small_dir)
+    root = checkpoint_root(spark).replace("file:", "")
+    runs = sorted(glob.glob(os.path.join(root, "hostpulse", "land_net_disk", "*", "landed")), key=os.path.getmtime)
+    for fam, header in (("net", "ts,server_id,net_in,net_out"), ("disk", "ts,server_id,disk_io")):
+        parts = [p for p in glob.glob(os.path.join(runs[-1], fam, "*", "part-*.csv")) if os.path.getsize(p) > 0]
+        assert parts
+        assert all(open(p, encoding="utf-8").readline().rstrip("\n") == header for p in parts)

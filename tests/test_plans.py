@@ -49,3 +49,19 @@ def test_building_a_report_runs_no_job(spark, small_dir):
 def test_split_families_is_one_scan_without_shuffle(spark, small_dir):
     plan = _plan(messages.metric_messages(spark, small_dir))
     assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
+def test_family_join_reuses_the_key_partitioning(spark, small_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        from hostpulse.plans.reports import cpu_mem_frame
+
+        plan = _plan(cpu_mem_frame(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024))
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    # Main plan: one exchange per family key summary and one for the window
+    # aggregate, none for the join. The trim's keys-only subquery adds one per family.
+    assert len(exchanges) == 5 and plan.count("SortMergeJoin") == 2
