@@ -54,24 +54,31 @@ def payload_text(value: Column | str = "msg_value") -> Column:
     return c.cast("string")
 
 
+def _finite_text(text: Column) -> Column:
+    """The payload with bare ``NaN`` and ``Infinity`` values replaced by null."""
+    return F.regexp_replace(text, _NON_FINITE_TOKEN, "$1null")
+
+
 def payload_keys(text: Column) -> Column:
     """Top-level keys of a JSON object payload; null when the text is not a JSON object."""
-    return F.coalesce(
-        F.json_object_keys(text),
-        F.json_object_keys(F.regexp_replace(text, _NON_FINITE_TOKEN, "$1null")),
-    )
+    return F.coalesce(F.json_object_keys(text), F.json_object_keys(_finite_text(text)))
 
 
 def payload_fields(text: Column) -> Column:
-    """All known payload fields as raw text, in a struct."""
-    return F.from_json(text, _PAYLOAD_SCHEMA)
+    """All known payload fields as raw text, in a struct; null unless the text is valid UTF-8 and exactly one JSON object.
+
+    Read as the only element of an array, since Spark ignores what follows a
+    complete object.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(_PAYLOAD_SCHEMA), {"allowSingleQuotes": "false"})
+    return F.when(F.is_valid_utf8(text) & (F.size(parsed) == 1), F.element_at(parsed, 1))
 
 
 def _string_field(raw: Column, text: Column, name: str) -> Column:
     # Spark renders numbers, booleans and nested values of a string field as
     # their JSON text. Only texts that could be such renderings are checked
     # against the payload's own value type.
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant"))
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(_finite_text(text)), f"$.{name}", "variant"))
     return F.when(~raw.rlike(_MAYBE_NOT_STRING) | kind.isNull() | (kind == "STRING"), raw)
 
 
@@ -100,7 +107,7 @@ def decode_messages(log, topic: str = "topic", value: str = "msg_value"):
     )
     missing = F.size(F.array_except(required_keys(F.col(topic)), F.col("_keys"))) > 0
     status = (
-        F.when(F.col("_keys").isNull(), F.lit(STATUS_NOT_JSON))
+        F.when(F.col("_keys").isNull() | F.col("_fields").isNull(), F.lit(STATUS_NOT_JSON))
         .when(missing, F.lit(STATUS_MISSING_KEY))
         .otherwise(F.lit(STATUS_OK))
     )

@@ -12,6 +12,13 @@ REPORT_DECIMAL = "decimal(18,2)"
 _EXACT = "decimal(38,6)"
 
 
+def _report_value(c: Column) -> Column:
+    """``c`` as a report value; beyond the type's range, its largest or smallest value."""
+    largest = F.lit("9999999999999999.99").cast(REPORT_DECIMAL)
+    bound = F.when(c < 0, -largest).otherwise(largest).cast(REPORT_DECIMAL)
+    return F.when(c.isNotNull(), F.coalesce(c.try_cast(REPORT_DECIMAL), bound))
+
+
 def half_up_mean(total: Column, count: Column) -> Column:
     """Mean ``total / count`` rounded half-up (away from zero) to two places.
 
@@ -35,9 +42,9 @@ def half_up_mean(total: Column, count: Column) -> Column:
         .otherwise(candidate)
     )
     signed = F.when(total < 0, -exact).otherwise(exact)
-    return F.when(count > 0, signed.try_cast(REPORT_DECIMAL))
+    return F.when(count > 0, _report_value(signed))
 
 
 def to_cents(c: Column) -> Column:
-    """An exact value rounded half-up to two places, as ``decimal(18,2)`` (null on overflow)."""
-    return F.round(c, 2).try_cast(REPORT_DECIMAL)
+    """An exact value rounded half-up to two places, as ``decimal(18,2)``; its largest value on overflow."""
+    return _report_value(F.round(c, 2))

@@ -28,6 +28,7 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Exact decimal type for measures: six places, up to 22 integer digits.
 MEASURE_DECIMAL = "decimal(28,6)"
+_LARGEST_MEASURE = "9999999999999999999999.999999"
 
 
 def _col(c: Column | str) -> Column:
@@ -88,9 +89,15 @@ def parse_float32(c: Column | str) -> Column:
 
 
 def parse_decimal(c: Column | str) -> Column:
-    """Decimal text at its exact value rounded half-up to six places, as ``decimal(28,6)``."""
+    """Decimal text at its exact value rounded half-up to six places, as ``decimal(28,6)``.
+
+    A value beyond the type's range becomes its largest or smallest value, so
+    that an extreme reading still shows in means and peaks.
+    """
     t = trimmed(c)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(MEASURE_DECIMAL))
+    largest = F.lit(_LARGEST_MEASURE).cast(MEASURE_DECIMAL)
+    bound = F.when(t.startswith("-"), -largest).otherwise(largest).cast(MEASURE_DECIMAL)
+    return F.when(t.rlike(DECIMAL_PATTERN), F.coalesce(t.try_cast(MEASURE_DECIMAL), bound))
 
 
 def finite_or_null(c: Column | str) -> Column:

@@ -14,11 +14,13 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], name: str = "row_n
     A plain ``row_number()`` over an unpartitioned window pulls every row into
     one task. Instead the rows are range-partitioned on the order, numbered
     within each partition, and shifted by the row count of all earlier
-    partitions. The offset table has one row per partition, so broadcasting it
+    partitions. The partitioned rows are checkpointed, so that rows and counts
+    see the same partitions: range boundaries are sampled anew each time a plan
+    repeats the partitioning. The offset table has one row per partition, so broadcasting it
     is bounded by the partition count, not by the data.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(*cols).withColumn("_pid", F.spark_partition_id())
+    ranged = df.repartitionByRange(*cols).withColumn("_pid", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*cols)))
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -92,7 +92,7 @@ def spaced_first_rows(
     * every row's successor, the first row more than ``gap`` later, comes from
       an as-of step over the rows range-partitioned in time order, with the
       first row of later partitions carried in a table of one row per
-      partition and group;
+      partition and group (both read the same checkpointed partitions);
     * the kept rows are the successor chain from the first kept row. The
       chain is followed by pointer doubling: each level doubles the jump
       length and the kept set, and is written below ``work_dir`` so its
@@ -117,7 +117,7 @@ def spaced_first_rows(
         .unionByName(queries.withColumn("_node", F.col("_node").cast(schema_node)))
         .unionByName(starts.withColumn("_node", F.col("_node").cast(schema_node)).withColumn("_src", F.col("_src").cast(schema_src)))
     )
-    ranged = union.repartitionByRange(*[F.col(c) for c in g], F.col("_at"), F.col("_kind")).withColumn("_pid", F.spark_partition_id())
+    ranged = union.repartitionByRange(*[F.col(c) for c in g], F.col("_at"), F.col("_kind")).withColumn("_pid", F.spark_partition_id()).checkpoint()
     later_rows = Window.partitionBy("_pid", *g).orderBy(F.col("_at").desc(), F.col("_kind").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )

@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from hostpulse.functions.clock import event_time_on_arrival_day, format_clock, utc_instant
 from hostpulse.functions.messages import STATUS_OK, decode_messages
 from hostpulse.functions.parsing import clock_micros
-from hostpulse.model import CPU, CPU_MEM_RULE, MEM
+from hostpulse.model import CPU, CPU_MEM_RULE, MEM, NET_DISK_RULE
 from hostpulse.operators import reports as R
 from hostpulse.operators.alerts import sorted_report
 from hostpulse.operators.ordering import number_rows, top_n
 from hostpulse.operators.samples import typed_samples
-from hostpulse.plans.reports import cpu_mem_frame, net_disk_frame
+from hostpulse.operators.sequences import join_null_safe
+from hostpulse.plans.reports import cpu_mem_frame, host_metrics_cpu_mem_frame, host_metrics_net_disk_frame, net_disk_frame
 from hostpulse.session import new_work_dir
 from hostpulse.sources import tables
 from hostpulse.sources.files import read_or_empty
@@ -107,6 +108,40 @@ def label_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def host_flapping_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per server and hour: CPU/memory windows and how many of them change the label of the window before."""
+    frame = _with_previous_window(cpu_mem_frame(spark, data_dir))
+    changed = F.coalesce(F.col("prev_alert") != F.col("alert"), F.lit(False))
+    hours = frame.groupBy("server_id", F.date_trunc("hour", "window_start").cast("timestamp_ntz").alias("hour_start"))
+    counted = hours.agg(F.count(F.lit(1)).alias("windows"), F.count_if(changed).alias("changes"))
+    return counted.select("server_id", format_clock("hour_start").alias("hour_start"), "windows", "changes")
+
+
+def _report_differences(landed: DataFrame, direct: DataFrame, rule, name: str) -> DataFrame:
+    def side(frame: DataFrame, prefix: str) -> DataFrame:
+        values = F.struct(F.col(rule.first).alias("first"), F.col(rule.second).alias("second"), "alert")
+        return frame.select("server_id", "window_start", values.alias(prefix))
+
+    both = join_null_safe(side(landed, "landed"), side(direct, "direct"), ["server_id", "window_start"], "left").unionByName(
+        join_null_safe(side(direct, "direct"), side(landed, "landed"), ["server_id", "window_start"], "left_anti"), allowMissingColumns=True
+    )
+    found = F.when(F.col("direct").isNull(), "landed").when(F.col("landed").isNull(), "direct").otherwise("both")
+    values = [F.col(f"{s}.{v}").alias(f"{s}_{v}") for v in ("first", "second", "alert") for s in ("landed", "direct")]
+    return both.where(~F.col("landed").eqNullSafe(F.col("direct"))).select(
+        F.lit(name).alias("report"), "server_id", "window_start", found.alias("found_in"), *values
+    )
+
+
+def landed_vs_direct_report_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report windows that the message hop has changed: reports from the landed files against the samples as sent."""
+    cpu_mem = _report_differences(
+        cpu_mem_frame(spark, data_dir), host_metrics_cpu_mem_frame(spark, data_dir, "sent_metrics"), CPU_MEM_RULE, "cpu_mem"
+    )
+    return cpu_mem.unionByName(
+        _report_differences(net_disk_frame(spark, data_dir), host_metrics_net_disk_frame(spark, data_dir, "sent_metrics"), NET_DISK_RULE, "net_disk")
+    )
+
+
 def _label_count_columns(alert: Column, rule) -> list[Column]:
     return [
         F.count_if(alert == F.lit(rule.both_label)).alias("both"),
@@ -343,7 +378,7 @@ def upsert_alert_report(spark: SparkSession, data_dir: str, first_run_before: st
 
     Run 1 stores the report over messages that arrived before
     ``first_run_before`` (UTC). Run 2 finds the server windows touched by later
-    messages, recomputes only those from all messages, and writes the stored
+    messages, or trimmed by the first run only, recomputes those from all messages, and writes the stored
     rows outside them plus the recomputed ones as the next table version. The
     global first-pair trim is re-applied so rows it newly excludes go too.
     Counts of inserted, updated and deleted windows are kept beside the table.
@@ -358,14 +393,21 @@ def upsert_alert_report(spark: SparkSession, data_dir: str, first_run_before: st
     # Windows touched by the new messages: every window holding a new sample time.
     new = typed_samples(decoded.where(~(F.col("arrived_at") < cut)).where(F.col("status") == STATUS_OK).select("ts", "server_id"), [])
     touched = (
-        new.select("server_id", F.window("ts", "30 seconds", "10 seconds").start.alias("window_start")).distinct()
+        new.select("server_id", F.window("ts", "30 seconds", "10 seconds").start.alias("window_start"))
     )
+    cpu, mem = _topic_cpu_mem(decoded)
+    pairs = R.cpu_mem_pairs(cpu, mem)
+    # A late message can move the earliest pair back. Windows that the first run
+    # trimmed then belong to the report, whichever server they are of.
+    first_run = R.cpu_mem_pairs(*_topic_cpu_mem(decoded.where(F.col("arrived_at") < cut)))
+    first_before = first_run.select(F.min("ts")).scalar()
+    early = pairs.where(F.col("ts") < first_before + F.expr("INTERVAL 30 SECONDS"))
+    reopened = early.select("server_id", F.window("ts", "30 seconds", "10 seconds").start.alias("window_start"))
+    touched = touched.unionByName(reopened.where(F.col("window_start") < first_before)).distinct()
     # A touched window needs every pair in its three 10-second buckets.
     buckets = touched.select(
         "server_id", F.explode(F.array(*[F.col("window_start") + F.expr(f"INTERVAL {s} SECONDS") for s in (0, 10, 20)])).alias("_b")
     ).distinct()
-    cpu, mem = _topic_cpu_mem(decoded)
-    pairs = R.cpu_mem_pairs(cpu, mem)
     keyed = pairs.withColumn("_b", F.window("ts", "10 seconds").start).join(buckets, ["server_id", "_b"], "left_semi").drop("_b")
     first = pairs.select(F.min("ts")).scalar()
     fresh = (

@@ -46,11 +46,12 @@ def write_and_reload(spark: SparkSession, report: DataFrame, rule, job: str) ->
 
     The report is computed once, by the write; the returned rows are the
     file's rows (two-decimal numbers, quoted empty labels read back as empty
-    strings, empty numbers as nulls).
+    strings, empty numbers as nulls), sorted again since Spark reads part files
+    in any order.
     """
     path = os.path.join(new_work_dir(spark, job), "report")
     write_report_csv(report, path)
-    return read_report_csv(spark, path, _report_schema(rule))
+    return read_report_csv(spark, path, _report_schema(rule)).orderBy("server_id", "window_start")
 
 
 def cpu_mem_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +74,9 @@ def net_disk_alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_reload(spark, net_disk_report(spark, data_dir), NET_DISK_RULE, "net_disk_alert_report")
 
 
-def host_metrics_cpu_mem_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """CPU/memory frame straight from the wide export: cpu and mem of one row are partners."""
-    samples = typed_samples(tables.host_metrics(spark, data_dir), ["cpu_pct", "mem_pct"])
+def host_metrics_cpu_mem_frame(spark: SparkSession, data_dir: str, table: str = "host_metrics") -> DataFrame:
+    """CPU/memory frame straight from a wide export: cpu and mem of one row are partners."""
+    samples = typed_samples(tables.read_table(spark, data_dir, table), ["cpu_pct", "mem_pct"])
     pairs = W.self_pair_summary(samples, sums=["cpu_pct", "mem_pct"])
     return R.mean_frame(pairs, CPU_MEM_RULE)
 
@@ -86,9 +87,9 @@ def host_metrics_cpu_mem_alerts(spark: SparkSession, data_dir: str) -> DataFrame
     return write_and_reload(spark, report, CPU_MEM_RULE, "host_metrics_cpu_mem_alerts")
 
 
-def host_metrics_net_disk_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Network/disk frame straight from the wide export: window peaks over the kept rows themselves."""
-    samples = typed_samples(tables.host_metrics(spark, data_dir), ["net_in", "disk_io"])
+def host_metrics_net_disk_frame(spark: SparkSession, data_dir: str, table: str = "host_metrics") -> DataFrame:
+    """Network/disk frame straight from a wide export: window peaks over the kept rows themselves."""
+    samples = typed_samples(tables.read_table(spark, data_dir, table), ["net_in", "disk_io"])
     keyed = W.key_summary(samples, maxes=["net_in", "disk_io"])
     return R.peak_frame(keyed, NET_DISK_RULE)
 

@@ -19,6 +19,7 @@ def _text(columns) -> T.StructType:
 # every file's footer on large tables.
 SCHEMAS: dict[str, T.StructType] = {
     "host_metrics": _text(WIDE_COLUMNS),
+    "sent_metrics": _text(WIDE_COLUMNS),
     "topic_log": T.StructType(
         [
             T.StructField("topic", T.StringType(), True),

@@ -58,10 +58,12 @@ def micros_to_ntz(micros: Column) -> Column:
 def flag_late(rows: DataFrame, event_col: str, carried_max: int | None, delay_us: int, order: Sequence[str] = ORDER) -> DataFrame:
     """Add ``prior_max`` (latest earlier event time) and ``late`` to rows of one micro-batch.
 
-    ``carried_max`` is the latest event time of all earlier batches.
+    ``carried_max`` is the latest event time of all earlier batches. The
+    partitioned rows are checkpointed, so that rows and partition maxima see the
+    same partitions.
     """
     cols = [F.col(c) for c in order]
-    ranged = rows.repartitionByRange(*cols).withColumn("_pid", F.spark_partition_id())
+    ranged = rows.repartitionByRange(*cols).withColumn("_pid", F.spark_partition_id()).checkpoint()
     before = Window.partitionBy("_pid").orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_run", F.max(event_col).over(before))
     part_max = local.groupBy("_pid").agg(F.max(event_col).alias("_pmax"))
