@@ -117,6 +117,9 @@ def test_parsers_match_python_rules_on_generated_text(spark):
         assert r.us == brute.clock_us(r.x), r.x
         t = r.x.strip(brute.WS)
         exact = None
-        if brute.DECIMAL.fullmatch(t) and abs(Decimal(t)) < Decimal(10) ** 22:
-            exact = Decimal(t).quantize(Decimal("0.000001"), rounding="ROUND_HALF_UP", context=decimal.Context(prec=60))
+        if brute.DECIMAL.fullmatch(t):
+            # Values beyond the type's range become its largest or smallest value.
+            largest = Decimal("9999999999999999999999.999999")
+            exact = Decimal(t).quantize(Decimal("0.000001"), rounding="ROUND_HALF_UP", context=decimal.Context(prec=400))
+            exact = max(-largest, min(largest, exact))
         assert r.e == exact, r.x
