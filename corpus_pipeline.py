@@ -48,19 +48,23 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it: not at all, once or twice."""
-    copies = mix_sources(docs, word_count(F.col("text")), weighted_targets).select(F.col("id").alias("doc_id"), "copies").checkpoint()
-    taken = join_ids(docs, copies, "doc_id", "left").withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
-    return taken.select(*docs.columns)
+    mixed = mix_sources(docs, word_count(F.col("text")), weighted_targets)
+    copies = mixed.groupBy(F.col("id").alias("doc_id")).agg(F.max("copies").cast("int").alias("copies")).checkpoint()
+    taken = join_ids(docs.select("doc_id", F.struct("*").alias("doc")), copies, "doc_id", "left")
+    # A row without an id can't be looked up, and is taken once.
+    taken = taken.select(F.explode(F.array_repeat("doc", F.coalesce("copies", F.lit(1)))).alias("doc"))
+    return taken.select("doc.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All records with their shard and their place in it; shards have nearly equal bytes."""
     # Copies of a document are told apart by number.
     same = Window.partitionBy("record").orderBy("doc_id")
-    numbered = docs.withColumn("record", F.xxhash64("doc_id", "text")).withColumn("copy", F.row_number().over(same))
-    placed = assign_shards(numbered.select(F.struct("record", "copy").alias("id"), "text"), SHARDS, "id")
+    numbered = docs.select(F.xxhash64("doc_id", "text").alias("record"), "doc_id", F.struct("*").alias("doc"))
+    numbered = numbered.select("record", F.row_number().over(same).alias("copy"), "doc")
+    placed = assign_shards(numbered.select(F.struct("record", "copy").alias("id"), F.col("doc.text").alias("text")), SHARDS, "id")
     placed = placed.select("id.record", "id.copy", "shard", "slot")
-    return numbered.join(placed, ["record", "copy"]).select(*docs.columns, "shard", "slot")
+    return numbered.join(placed, ["record", "copy"]).select("doc.*", "shard", "slot")
 
 
 STAGES = [

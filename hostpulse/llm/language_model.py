@@ -205,7 +205,7 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Mo
         sizes[number] += of_class
     for r in top:
         sizes[r["class"]] -= (r.n, 1)
-    frequent = counts.where(F.col("n") >= tokens * FREQUENT_SHARE).select("key", "n").toPandas().sort_values("key")
+    frequent = counts.where((F.col("n") >= tokens * FREQUENT_SHARE) | F.col("key").isin(0, *single)).select("key", "n").toPandas().sort_values("key")
     return Model(
         counts, tokens, distinct, single, _train_weights(texts, single),
         np.log10(sizes[:, 0] + 0.5 * (sizes[:, 1] + 1)), (frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)),

@@ -16,8 +16,9 @@ BITS = 64
 SEED = 42
 # Shingle hashes whose bits are counted at once; bounds memory on very long texts.
 HASHES_AT_ONCE = 1 << 16
-# Buckets with more fingerprints than this are divided by longer keys.
+# Buckets with more fingerprints than this are divided by longer keys, of up to so many blocks.
 CROWDED = 200
+MOST_BLOCKS = 16
 
 
 def fingerprint(text: str, shingle_words: int) -> int:
@@ -65,23 +66,23 @@ def close_pairs(prints: DataFrame, max_distance: int = 2, blocks: int = 4) -> Da
     blocks and agree in the others, so joining on every choice of agreeing
     blocks finds each pair; its distance is then verified. The fingerprints in a
     bucket of more than CROWDED are not paired off but keyed again with twice as
-    many blocks, whose keys are longer. With blocks of one bit a bucket holds
-    ``2 ** max_distance`` fingerprints at most.
+    many blocks, whose keys are longer. With MOST_BLOCKS blocks of four bits, a
+    bucket holds ``16 ** max_distance`` fingerprints at most.
     """
     keyed = _keyed(prints, _shared_keys(blocks, max_distance))
     sizes = keyed.groupBy("part", "bits").agg(F.count("*").alias("n")).where("n > 1")
     shared = keyed.join(sizes, ["part", "bits"]).checkpoint()
 
-    small = shared.where(F.col("n") <= CROWDED)
+    small = shared if blocks >= MOST_BLOCKS else shared.where(F.col("n") <= CROWDED)
     left = small.select("part", "bits", F.col("fingerprint").alias("a"))
     right = small.select("part", "bits", F.col("fingerprint").alias("b"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
     pairs = left.join(right, ["part", "bits"]).where((F.col("a") < F.col("b")) & near).select("a", "b")
 
-    crowded = shared.where(F.col("n") > CROWDED).select("fingerprint").distinct()
-    if blocks == BITS or crowded.isEmpty():
+    if blocks >= MOST_BLOCKS:
         return pairs
-    return pairs.union(close_pairs(crowded, max_distance, min(BITS, 2 * blocks)))
+    crowded = shared.where(F.col("n") > CROWDED).select("fingerprint").distinct()
+    return pairs if crowded.isEmpty() else pairs.union(close_pairs(crowded, max_distance, 2 * blocks))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_distance: int = 2) -> DataFrame:

@@ -120,7 +120,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     sample = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(id_col, F.col(label_col).cast("int").alias("_label"))
     sample = sample.orderBy(F.xxhash64(id_col), id_col).limit(TRAINING_TEXTS).checkpoint()
     tasks = max(1, ceil(sample.count() / TEXTS_PER_TASK))
-    texts = docs.join(F.broadcast(sample), id_col).select(F.col(text_col).alias("text"), "_label").repartition(tasks).checkpoint()
+    texts = docs.select(F.col(id_col), F.col(text_col).alias("_text")).join(F.broadcast(sample), id_col)
+    texts = texts.select("_text", "_label").repartition(tasks).checkpoint()
     number, ratio = _selected(sum_arrays(texts, _counts, 2 * ((1 << HASH_BITS) + 1)))
     model = Model(number, np.zeros(len(ratio), np.float32), 0.0)
 
