@@ -11,6 +11,8 @@ measure is a JSON number or a string of decimal text, and anything else
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,11 +92,12 @@ def required_keys(topic: Column) -> Column:
     return expr
 
 
-def decode_messages(log, topic: str = "topic", value: str = "msg_value"):
+def decode_messages(log, topic: str = "topic", value: str = "msg_value", parse_measure: Callable[[Column], Column] = parse_double):
     """Decode every message of a message-log DataFrame.
 
     Adds ``status`` ('ok', 'not_json', 'missing_key'), the raw ``ts`` and
-    ``server_id`` strings and the five measures as doubles. Measures a topic
+    ``server_id`` strings and the five measures, as doubles unless
+    ``parse_measure`` reads their text otherwise. Measures a topic
     does not carry are null, and every decoded field is null unless the status
     is 'ok'. The input's other columns are kept.
     """
@@ -119,6 +122,6 @@ def decode_messages(log, topic: str = "topic", value: str = "msg_value"):
     ]
     for m in MEASURES:
         carriers = [f.topic for f in FAMILIES if m in f.measures]
-        cols.append(F.when(ok & F.col(topic).isin(*carriers), parse_double(F.col(f"_fields.{m}"))).alias(m))
+        cols.append(F.when(ok & F.col(topic).isin(*carriers), parse_measure(F.col(f"_fields.{m}"))).alias(m))
     keep = [c for c in log.columns if c not in ("ts", "server_id", "status") + MEASURES]
     return staged.select(*keep, "status", *cols)

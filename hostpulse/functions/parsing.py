@@ -8,6 +8,8 @@ Conventions shared by all readers:
 * Clock text is ``HH:MM:SS`` with an optional fraction of one to six digits,
   hours 00-23, minutes and seconds 00-59, surrounded by optional white space.
   It becomes that time on 1970-01-01 as ``timestamp_ntz``; anything else is null.
+* Full time text is a date ``YYYY-MM-DD``, one space or ``T``, and clock text. It
+  becomes that ``timestamp_ntz`` when date and time exist, else null.
 * A measure is decimal text (optional sign, digits with an optional fraction,
   optional exponent), surrounded by optional white space. ``nan``, ``inf``,
   empty and any other text are null, as is a value that is not finite.
@@ -24,6 +26,7 @@ from hostpulse.model import ANCHOR_DATE
 _WHITESPACE = " \t\n\r\x0b\x0c"
 
 CLOCK_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?$"
+TIMESTAMP_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]" + CLOCK_PATTERN[1:]
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Exact decimal type for measures: six places, up to 22 integer digits.
@@ -54,6 +57,12 @@ def parse_clock(c: Column | str) -> Column:
     )
 
 
+def parse_timestamp(c: Column | str) -> Column:
+    """Full time text as ``timestamp_ntz``, null when it does not parse or names no real date."""
+    t = trimmed(c)
+    return F.when(t.rlike(TIMESTAMP_PATTERN), t.try_cast("timestamp_ntz"))
+
+
 def clock_micros(c: Column | str) -> Column:
     """Microseconds since midnight of valid clock text, null otherwise (a ``bigint``)."""
     t = trimmed(c)

@@ -24,10 +24,10 @@ def cpu_mem_pairs(cpu_raw: DataFrame, mem_raw: DataFrame, precision: str = "deci
     return W.join_summaries(cpu, mem, left_sums=["cpu_pct"], right_sums=["mem_pct"])
 
 
-def net_disk_pairs(net_raw: DataFrame, disk_raw: DataFrame) -> DataFrame:
+def net_disk_pairs(net_raw: DataFrame, disk_raw: DataFrame, precision: str = "decimal") -> DataFrame:
     """Per-key pair aggregates of the net and disk families: peaks of net_in and disk_io."""
-    net = W.key_summary(typed_samples(net_raw, ["net_in"], "decimal"), maxes=["net_in"])
-    disk = W.key_summary(typed_samples(disk_raw, ["disk_io"], "decimal"), maxes=["disk_io"])
+    net = W.key_summary(typed_samples(net_raw, ["net_in"], precision), maxes=["net_in"])
+    disk = W.key_summary(typed_samples(disk_raw, ["disk_io"], precision), maxes=["disk_io"])
     return W.join_summaries(net, disk, left_maxes=["net_in"], right_maxes=["disk_io"])
 
 
@@ -91,6 +91,21 @@ def peak_frame(
     return out.withColumn("alert", classify(rule))
 
 
+def float_peak_frame(
+    keyed: DataFrame, rule: AlertRule = NET_DISK_RULE, window: SlidingWindow = DEFAULT_WINDOW, cutoff: str = NET_DISK_CUTOFF
+) -> DataFrame:
+    """Windowed peaks of double measures as ten-digit decimals; a peak that does not fit is null and breaches nothing."""
+    agg = W.trim_before_clock(W.sliding_aggregate(keyed, maxes=["net_in", "disk_io"], window=window), cutoff)
+    out = agg.select(
+        "server_id",
+        "window_start",
+        "window_end",
+        F.col("net_in_max").try_cast("decimal(10,2)").alias(rule.first),
+        F.col("disk_io_max").try_cast("decimal(10,2)").alias(rule.second),
+    )
+    return out.withColumn("alert", classify(rule))
+
+
 def cpu_mem_frame(cpu_raw: DataFrame, mem_raw: DataFrame, rule: AlertRule = CPU_MEM_RULE) -> DataFrame:
     """The CPU/memory report frame from raw cpu and mem family tables."""
     return mean_frame(cpu_mem_pairs(cpu_raw, mem_raw), rule)

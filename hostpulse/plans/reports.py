@@ -10,6 +10,7 @@ keeps windows starting from 20:54:00 on the clock.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,24 +35,17 @@ def net_disk_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.net_disk_frame(tables.landed(spark, data_dir, "net"), tables.landed(spark, data_dir, "disk"))
 
 
-def _report_schema(rule) -> str:
-    return (
-        f"server_id string, window_start string, window_end string, {rule.first} decimal(18,2), "
-        f"{rule.second} decimal(18,2), alert string"
-    )
-
-
-def write_and_reload(spark: SparkSession, report: DataFrame, rule, job: str) -> DataFrame:
+def write_and_reload(spark: SparkSession, report: DataFrame, job: str, order: Sequence[str] = ("server_id", "window_start")) -> DataFrame:
     """Overwrite ``report`` as a headed CSV folder below the shared work folder and read it back typed.
 
     The report is computed once, by the write; the returned rows are the
     file's rows (two-decimal numbers, quoted empty labels read back as empty
-    strings, empty numbers as nulls), sorted again since Spark reads part files
+    strings, empty numbers as nulls), sorted again by ``order`` since Spark reads part files
     in any order.
     """
     path = os.path.join(new_work_dir(spark, job), "report")
     write_report_csv(report, path)
-    return read_report_csv(spark, path, _report_schema(rule)).orderBy("server_id", "window_start")
+    return read_report_csv(spark, path, report.schema).orderBy(*order)
 
 
 def cpu_mem_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,12 +60,12 @@ def net_disk_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cpu_mem_alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """CPU/memory report: per-server sliding-window CPU and memory averages with alert labels, written as CSV."""
-    return write_and_reload(spark, cpu_mem_report(spark, data_dir), CPU_MEM_RULE, "cpu_mem_alert_report")
+    return write_and_reload(spark, cpu_mem_report(spark, data_dir), "cpu_mem_alert_report")
 
 
 def net_disk_alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Network/disk report: per-server sliding-window network-in and disk peaks with alert labels, written as CSV."""
-    return write_and_reload(spark, net_disk_report(spark, data_dir), NET_DISK_RULE, "net_disk_alert_report")
+    return write_and_reload(spark, net_disk_report(spark, data_dir), "net_disk_alert_report")
 
 
 def host_metrics_cpu_mem_frame(spark: SparkSession, data_dir: str, table: str = "host_metrics") -> DataFrame:
@@ -84,7 +78,7 @@ def host_metrics_cpu_mem_frame(spark: SparkSession, data_dir: str, table: str =
 def host_metrics_cpu_mem_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CPU/memory report straight from the wide export, without the message hop, written as CSV."""
     report = sorted_report(host_metrics_cpu_mem_frame(spark, data_dir), CPU_MEM_RULE)
-    return write_and_reload(spark, report, CPU_MEM_RULE, "host_metrics_cpu_mem_alerts")
+    return write_and_reload(spark, report, "host_metrics_cpu_mem_alerts")
 
 
 def host_metrics_net_disk_frame(spark: SparkSession, data_dir: str, table: str = "host_metrics") -> DataFrame:
@@ -97,7 +91,7 @@ def host_metrics_net_disk_frame(spark: SparkSession, data_dir: str, table: str =
 def host_metrics_net_disk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network/disk report straight from the wide export, written as CSV."""
     report = sorted_report(host_metrics_net_disk_frame(spark, data_dir), NET_DISK_RULE)
-    return write_and_reload(spark, report, NET_DISK_RULE, "host_metrics_net_disk_alerts")
+    return write_and_reload(spark, report, "host_metrics_net_disk_alerts")
 
 
 def cpu_mem_alerts_float32(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +100,14 @@ def cpu_mem_alerts_float32(spark: SparkSession, data_dir: str) -> DataFrame:
     return sorted_report(R.float_mean_frame(pairs, CPU_MEM_RULE), CPU_MEM_RULE)
 
 
+def net_disk_alerts_float64(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The network/disk report of an archived day with 64-bit float peaks in ten-digit decimals, as older reports computed."""
+    pairs = R.net_disk_pairs(
+        tables.read_table(spark, data_dir, "net_archive"), tables.read_table(spark, data_dir, "disk_archive"), "double"
+    )
+    return sorted_report(R.float_peak_frame(pairs), NET_DISK_RULE)
+
+
 def cpu_mem_report_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CPU/memory report as the numbered lines of its headed CSV file."""
     return report_csv_lines(cpu_mem_frame(spark, data_dir), CPU_MEM_RULE)

@@ -37,6 +37,13 @@ def list_dirs(spark: SparkSession, root: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
 
 
+def latest_batch_before(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """Path of the latest folder ``batch=<number>`` below ``root`` from before ``batch_id``, if any."""
+    done = {int(name.split("=")[1]): name for name in list_dirs(spark, root) if name.startswith("batch=")}
+    earlier = [batch for batch in done if batch < batch_id]
+    return f"{root}/{done[max(earlier)]}" if earlier else None
+
+
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """Parquet data below ``path`` read with ``schema``; an empty frame when no data file exists yet."""
     if not has_data(spark, path):

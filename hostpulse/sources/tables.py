@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from hostpulse.model import FAMILIES, WIDE_COLUMNS
+from hostpulse.model import DISK, FAMILIES, NET, WIDE_COLUMNS
+
+
+def _log(partition: T.DataType) -> T.StructType:
+    return T.StructType(
+        [
+            T.StructField("topic", T.StringType(), True),
+            T.StructField("kafka_partition", partition, True),
+            T.StructField("kafka_offset", T.LongType(), True),
+            T.StructField("arrived_at", T.TimestampType(), True),
+            T.StructField("msg_key", T.BinaryType(), True),
+            T.StructField("msg_value", T.BinaryType(), True),
+        ]
+    )
 
 
 def _text(columns) -> T.StructType:
@@ -20,17 +33,11 @@ def _text(columns) -> T.StructType:
 SCHEMAS: dict[str, T.StructType] = {
     "host_metrics": _text(WIDE_COLUMNS),
     "sent_metrics": _text(WIDE_COLUMNS),
-    "topic_log": T.StructType(
-        [
-            T.StructField("topic", T.StringType(), True),
-            T.StructField("kafka_partition", T.IntegerType(), True),
-            T.StructField("kafka_offset", T.LongType(), True),
-            T.StructField("arrived_at", T.TimestampType(), True),
-            T.StructField("msg_key", T.BinaryType(), True),
-            T.StructField("msg_value", T.BinaryType(), True),
-        ]
-    ),
+    "dated_metrics": _text(WIDE_COLUMNS),
+    "topic_log": _log(T.IntegerType()),
+    "retry_log": _log(T.LongType()),
     **{f"{f.name}_landed": _text(f.columns) for f in FAMILIES},
+    **{f"{f.name}_archive": _text(f.columns) for f in (NET, DISK)},
 }
 
 

@@ -21,9 +21,9 @@ computed from the kept rows of their time range only and appended to the
 output once. When the input is exhausted the windows still open are written
 as a separate snapshot, so the result covers every window.
 
-Every write of batch ``N`` goes to folders named after ``N`` in overwrite
-mode: a replayed batch replaces its own output, and a restart with the same
-checkpoint neither loses nor repeats rows or windows.
+Every write of batch ``N`` goes to folders named after ``N`` that it overwrites:
+a replayed batch replaces its own output, and a restart with the same checkpoint
+neither loses nor repeats rows or windows.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 
 from hostpulse.functions.clock import utc_day_start_micros
 from hostpulse.functions.parsing import clock_micros
-from hostpulse.sources.files import exists, read_or_empty
+from hostpulse.sources.files import exists, latest_batch_before, list_dirs, read_or_empty
 
 ORDER = ["arrived_at", "topic", "kafka_partition", "kafka_offset"]
 _BUCKET_US = 600 * 1_000_000
@@ -108,22 +108,15 @@ class EventTimeJob:
 
     # state ---------------------------------------------------------------
     def _previous_state(self, spark: SparkSession, batch_id: int):
-        root = self.path("state")
-        if not exists(spark, root):
+        done = latest_batch_before(spark, self.path("state"), batch_id)
+        if done is None:
             return None, None
-        rows = (
-            spark.read.schema("max_us bigint, bound_us bigint, batch int")
-            .json(root)
-            .where(F.col("batch") < batch_id)
-            .orderBy(F.col("batch").desc())
-            .limit(1)
-            .collect()
-        )
-        return (rows[0]["max_us"], rows[0]["bound_us"]) if rows else (None, None)
+        state = spark.read.schema("max_us bigint, bound_us bigint").json(done).first()
+        return state["max_us"], state["bound_us"]
 
     def _save_state(self, spark: SparkSession, batch_id: int, max_us, bound_us) -> None:
         spark.createDataFrame([(max_us, bound_us)], "max_us bigint, bound_us bigint").write.mode("overwrite").json(
-            self.path("state", f"batch={batch_id}")
+            self.path("state", f"batch={batch_id:012d}")
         )
 
     # one micro-batch -----------------------------------------------------
@@ -143,9 +136,10 @@ class EventTimeJob:
                     F.max(F.when(F.col("late"), F.col("prior_max") - F.col("event_us"))).alias("max_lag_us"),
                 ).write.mode("overwrite").parquet(self.path("drops", f"batch={batch_id:012d}"))
                 kept = flagged.where(~F.col("late")).drop("late", "prior_max")
-                kept.withColumn("bucket", F.floor(F.col("event_us") / _BUCKET_US).cast("bigint")).write.mode(
-                    "overwrite"
-                ).partitionBy("bucket").parquet(self.path("kept", f"batch={batch_id:012d}"))
+                kept = kept.withColumn("bucket", F.floor(F.col("event_us") / _BUCKET_US).cast("bigint")).withColumn("batch", F.lit(batch_id))
+                kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch").parquet(
+                    self.path("kept")
+                )
                 batch_max = flagged.agg(F.max("event_us")).first()[0]
             finally:
                 flagged.unpersist()
@@ -159,25 +153,31 @@ class EventTimeJob:
             closed.write.mode("overwrite").parquet(self.path("closed", f"batch={batch_id:012d}"))
         self._save_state(spark, batch_id, new_max, bound)
 
-    def _kept_schema(self, spark: SparkSession) -> T.StructType:
+    def _no_rows(self, spark: SparkSession) -> DataFrame:
         from hostpulse.sources.tables import SCHEMAS
 
-        rows = self.select_rows(spark.createDataFrame([], SCHEMAS["topic_log"]))
-        return T.StructType(rows.schema.fields + [T.StructField("bucket", T.LongType()), T.StructField("batch", T.StringType())])
+        return self.select_rows(spark.createDataFrame([], SCHEMAS["topic_log"]))
 
-    def _kept_rows(self, spark: SparkSession) -> DataFrame:
-        return read_or_empty(spark, self.path("kept"), self._kept_schema(spark)).drop("batch")
+    def _kept_rows(self, spark: SparkSession, low_us, high_us) -> DataFrame:
+        """Kept rows of the time buckets that hold ``[low_us, high_us)``; other buckets' folders are not opened."""
+        buckets = [int(name.split("=")[1]) for name in list_dirs(spark, self.path("kept")) if name.startswith("bucket=")]
+        buckets = [b for b in buckets if (low_us is None or b >= low_us // _BUCKET_US) and (high_us is None or b <= high_us // _BUCKET_US)]
+        none = self._no_rows(spark)
+        if not buckets:
+            return none
+        reader = spark.read.schema(none.schema).option("basePath", self.path("kept"))
+        return reader.parquet(*[self.path("kept", f"bucket={b}") for b in buckets]).select(*none.columns)
 
     def _windows_between(self, spark: SparkSession, low_us, high_us) -> DataFrame:
         """Windows whose end lies in ``(low_us, high_us]`` (``None`` for unbounded), from kept rows only."""
         size_us = self.windows.size_seconds * 1_000_000
-        kept = self._kept_rows(spark)
+        first_us = None if low_us is None else low_us - size_us
+        kept = self._kept_rows(spark, first_us, high_us)
         cond = F.lit(True)
-        if low_us is not None:
-            lo = low_us - size_us
-            cond = cond & (F.col("bucket") >= F.lit(lo // _BUCKET_US)) & (F.col("event_us") >= F.lit(lo))
+        if first_us is not None:
+            cond = cond & (F.col("event_us") >= F.lit(first_us))
         if high_us is not None:
-            cond = cond & (F.col("bucket") <= F.lit(high_us // _BUCKET_US)) & (F.col("event_us") < F.lit(high_us))
+            cond = cond & (F.col("event_us") < F.lit(high_us))
         frame = self.windows.build(kept.where(cond))
         end_us = _ntz_micros(F.col("window_end"))
         keep = F.lit(True)
@@ -206,8 +206,7 @@ class EventTimeJob:
 
     def windows_result(self, spark: SparkSession) -> DataFrame:
         """Closed windows plus the open-window snapshot."""
-        kept = spark.createDataFrame([], self._kept_schema(spark)).drop("batch")
-        schema = self.windows.build(kept).schema
+        schema = self.windows.build(self._no_rows(spark)).schema
         closed = read_or_empty(spark, self.path("closed"), T.StructType(schema.fields + [T.StructField("batch", T.StringType())]))
         return closed.drop("batch").unionByName(read_or_empty(spark, self.path("open"), schema))
 

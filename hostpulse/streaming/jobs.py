@@ -9,30 +9,48 @@ it stopped. The returned DataFrame is the job's final output read back.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hostpulse.functions.clock import format_clock
 from hostpulse.functions.messages import STATUS_OK, decode_messages
 from hostpulse.functions.numeric import half_up_mean
 from hostpulse.functions.parsing import parse_decimal
-from hostpulse.model import CPU, CPU_MEM_RULE, DISK, FAMILIES, MEASURES, MEM, NET, NET_DISK_RULE
+from hostpulse.model import CPU, CPU_MEM_RULE, DEFAULT_WINDOW, DISK, FAMILIES, MEASURES, MEM, NET, NET_DISK_RULE
 from hostpulse.operators import reports as R
 from hostpulse.operators import windows as W
 from hostpulse.operators.alerts import report_rows
 from hostpulse.operators.sequences import join_null_safe, spaced_first_rows
 from hostpulse.session import new_work_dir
 from hostpulse.sources import tables
-from hostpulse.sources.files import list_dirs, read_or_empty
-from hostpulse.sources.topics import LOG_SCHEMA, read_published, subscribe, watchable_path
+from hostpulse.sources.files import latest_batch_before, read_or_empty
+from hostpulse.sources.topics import read_published, subscribe, watchable_path
 from hostpulse.streaming import landing
 from hostpulse.streaming.event_time import ORDER, EventTimeJob, WindowedOutput, event_micros, micros_to_ntz
 
 
+# New files that a batch takes at most; bounds the first batch of a job that starts behind a backlog.
+FILES_PER_BATCH = 200
+# Copies of a row that spread one payload's messages over as many tasks.
+_SPREAD = 32
+
+
 def _log_stream(spark: SparkSession, data_dir: str, topics) -> DataFrame:
-    return subscribe(spark, tables.table_path(data_dir, "topic_log"), [f.topic for f in topics])
+    return subscribe(spark, tables.table_path(data_dir, "topic_log"), [f.topic for f in topics], max_files_per_trigger=FILES_PER_BATCH)
+
+
+def _file_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Table ``table`` as a stream of its files, in batches of bounded size."""
+    reader = spark.readStream.schema(tables.SCHEMAS[table]).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    return reader.parquet(watchable_path(tables.table_path(data_dir, table)))
+
+
+def _run_batches(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand every batch available now to ``process``."""
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def stream_land_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +65,7 @@ def stream_land_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running message counts per topic, refreshed after every micro-batch, plus a total row."""
     work = new_work_dir(spark, "stream_counts")
-    stream = spark.readStream.schema(LOG_SCHEMA).parquet(watchable_path(tables.table_path(data_dir, "topic_log")))
-    counts = stream.groupBy("topic").agg(F.count(F.lit(1)).alias("messages"))
+    counts = _file_stream(spark, data_dir, "topic_log").groupBy("topic").agg(F.count(F.lit(1)).alias("messages"))
     target = os.path.join(work, "counts")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
@@ -88,12 +105,14 @@ class RetryFilter:
         return os.path.join(self.work_dir, *parts)
 
     def _state(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        root = self.path("state")
-        done = [int(p.split("=")[1]) for p in list_dirs(spark, root) if p.startswith("batch=")]
-        done = [b for b in done if b < batch_id]
-        if not done:
-            return None
-        return spark.read.parquet(self.path("state", f"batch={max(done):012d}"))
+        done = latest_batch_before(spark, self.path("state"), batch_id)
+        return None if done is None else spark.read.parquet(done)
+
+    def emit(self, rows: DataFrame, kept: DataFrame, batch_id: int) -> None:
+        """Write the output of a batch of ``rows``, of which ``kept`` pass the filter."""
+        kept.select("topic", "kafka_partition", "kafka_offset", "arrived_at").write.mode("overwrite").parquet(
+            self.path("kept", f"batch={batch_id:012d}")
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -115,7 +134,10 @@ class RetryFilter:
                 "topic", "msg_value", "f.kafka_partition", "f.kafka_offset", "f.arrived_at", "f.arrived_us"
             )
             hard_keys = groups.where(~simple).select("topic", "msg_value", "last_us")
-            hard_rows = join_null_safe(rows, hard_keys, ["topic", "msg_value"])
+            # Joined by payload and offset, so that no task gathers all copies of a payload.
+            spread = hard_keys.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(_SPREAD - 1))))
+            parted = rows.withColumn("_part", F.pmod("kafka_offset", F.lit(_SPREAD)).cast("int"))
+            hard_rows = join_null_safe(parted, spread, ["topic", "msg_value", "_part"]).drop("_part")
             ids = ["topic", "kafka_partition", "kafka_offset"]
             if hard_keys.isEmpty():
                 hard = easy.limit(0)
@@ -127,9 +149,7 @@ class RetryFilter:
                     "topic", "msg_value", "kafka_partition", "kafka_offset", "arrived_at", "arrived_us"
                 )
             kept = easy.unionByName(hard)
-            kept.select("topic", "kafka_partition", "kafka_offset", "arrived_at").write.mode("overwrite").parquet(
-                self.path("kept", f"batch={batch_id:012d}")
-            )
+            self.emit(rows, kept, batch_id)
             horizon = rows.agg(F.max("arrived_us")).first()[0]
             fresh = kept.groupBy("topic", "msg_value").agg(F.max("arrived_us").alias("last_us"))
             if state is not None:
@@ -149,14 +169,76 @@ def stream_dedup_retries(spark: SparkSession, data_dir: str, window_minutes: int
     """Skip a message when a kept message with the same topic and payload arrived at most ``window_minutes`` before."""
     work = new_work_dir(spark, "stream_dedup")
     job = RetryFilter(work, window_minutes * 60 * 1_000_000)
-    stream = spark.readStream.schema(LOG_SCHEMA).parquet(watchable_path(tables.table_path(data_dir, "topic_log")))
-    q = (
-        stream.writeStream.foreachBatch(job.process)
-        .option("checkpointLocation", os.path.join(work, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    _run_batches(_file_stream(spark, data_dir, "topic_log"), job.process, os.path.join(work, "checkpoint"))
+    return job.result(spark)
+
+
+class RetryBursts(RetryFilter):
+    """Bursts of copies of one payload, each at most ``window`` after the copy before it.
+
+    Two arrivals in one stretch of ``window`` microseconds always belong to one
+    burst, so copies are first counted per payload and stretch, and only these
+    counts are strung together. Bursts that later arrivals may still extend are
+    the state that one batch hands to the next.
+    """
+
+    _SCHEMA = "topic string, msg_value binary, first_us bigint, last_us bigint, deliveries bigint, forwarded bigint"
+
+    def emit(self, rows: DataFrame, kept: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        copies = rows.select("topic", "msg_value", "arrived_us", F.lit(1).alias("copy"), F.lit(0).alias("passed"))
+        passed = kept.select("topic", "msg_value", "arrived_us", F.lit(0).alias("copy"), F.lit(1).alias("passed"))
+        stretch = F.floor(F.col("arrived_us") / self.window_us)
+        counts = copies.unionByName(passed).groupBy("topic", "msg_value", stretch).agg(
+            F.min("arrived_us").alias("first_us"),
+            F.max("arrived_us").alias("last_us"),
+            F.sum("copy").alias("deliveries"),
+            F.sum("passed").alias("forwarded"),
+        )
+        pieces = counts.select("topic", "msg_value", "first_us", "last_us", "deliveries", "forwarded")
+        before = latest_batch_before(spark, self.path("open"), batch_id)
+        if before is not None:
+            pieces = pieces.unionByName(spark.read.schema(self._SCHEMA).parquet(before))
+
+        payload = Window.partitionBy("topic", "msg_value").orderBy("first_us", "last_us")
+        gap = F.col("first_us") - F.lag("last_us").over(payload)
+        numbered = pieces.withColumn("starts", F.coalesce((gap > self.window_us).cast("int"), F.lit(0)))
+        bursts = numbered.withColumn("burst", F.sum("starts").over(payload)).groupBy("topic", "msg_value", "burst").agg(
+            F.min("first_us").alias("first_us"),
+            F.max("last_us").alias("last_us"),
+            F.sum("deliveries").alias("deliveries"),
+            F.sum("forwarded").alias("forwarded"),
+        ).drop("burst").persist()
+        try:
+            latest = rows.agg(F.max("arrived_us")).first()[0]
+            extendable = F.col("last_us") >= F.lit(0 if latest is None else latest - self.window_us)
+            bursts.where(~extendable & (F.col("deliveries") > 1)).write.mode("overwrite").parquet(self.path("ended", f"batch={batch_id:012d}"))
+            bursts.where(extendable).write.mode("overwrite").parquet(self.path("open", f"batch={batch_id:012d}"))
+        finally:
+            bursts.unpersist()
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        """All bursts of two or more messages; those still open count as ended with the input."""
+        bursts = read_or_empty(spark, self.path("ended"), self._SCHEMA + ", batch string").drop("batch")
+        still_open = latest_batch_before(spark, self.path("open"), 1 << 62)
+        if still_open is not None:
+            bursts = bursts.unionByName(spark.read.schema(self._SCHEMA).parquet(still_open).where("deliveries > 1"))
+        return bursts.select(
+            "topic",
+            "msg_value",
+            F.timestamp_micros("first_us").alias("first_arrival"),
+            F.timestamp_micros("last_us").alias("last_arrival"),
+            "deliveries",
+            "forwarded",
+        )
+
+
+def stream_retry_bursts(spark: SparkSession, data_dir: str, window_minutes: int = 10) -> DataFrame:
+    """Stuck producers: each burst of deliveries of one payload, and how many of them the retry filter lets through."""
+    work = new_work_dir(spark, "stream_retry_bursts")
+    job = RetryBursts(work, window_minutes * 60 * 1_000_000)
+    log = _file_stream(spark, data_dir, "retry_log").where(F.col("msg_value").isNotNull())
+    _run_batches(log, job.process, os.path.join(work, "checkpoint"))
     return job.result(spark)
 
 
@@ -214,6 +296,25 @@ def _cpu_minutes(kept: DataFrame) -> DataFrame:
     )
 
 
+def _label_changes(windows: Callable[[DataFrame], DataFrame]) -> WindowedOutput:
+    """The changes of a server's label from one window to the next, as output of an event-time job.
+
+    A change spans both its windows and is complete once the later one is.
+    """
+
+    def build(kept: DataFrame) -> DataFrame:
+        slide = F.expr(f"INTERVAL {DEFAULT_WINDOW.slide_seconds} SECONDS")
+        # A server has few windows for a time span, however many samples it sends.
+        by_time = Window.partitionBy("server_id").orderBy("window_start")
+        adjacent = F.lag("window_start").over(by_time) == F.col("window_start") - slide
+        labelled = windows(kept).select(
+            "server_id", "window_start", "window_end", F.when(adjacent, F.lag("alert").over(by_time)).alias("from_alert"), F.col("alert").alias("to_alert")
+        )
+        return labelled.where("from_alert <> to_alert")
+
+    return WindowedOutput(build, DEFAULT_WINDOW.size_seconds + DEFAULT_WINDOW.slide_seconds)
+
+
 def _run_event_job(spark: SparkSession, data_dir: str, name: str, topics, windows: WindowedOutput | None) -> EventTimeJob:
     job = EventTimeJob(new_work_dir(spark, name), _decoded_rows(topics), 30, windows)
     job.run(_log_stream(spark, data_dir, topics))
@@ -252,21 +353,16 @@ def stream_cpu_minute_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_alert_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label changes between consecutive CPU/memory windows of the streaming report.
+    """Changes of a server's CPU/memory label from one window to the next, emitted as windows close."""
+    job = _run_event_job(spark, data_dir, "stream_cpu_mem_changes", (CPU, MEM), _label_changes(_cpu_mem_windows))
+    changes = job.windows_result(spark)
+    return changes.select("server_id", format_clock("window_start").alias("window_start"), "from_alert", "to_alert")
 
-    Windows of one server are bounded by time span over slide, so the
-    per-server ordering stays small whatever the sample rate.
-    """
-    from pyspark.sql import Window
-
-    frame = cpu_mem_stream_frame(spark, data_dir)
-    w = Window.partitionBy("server_id").orderBy("window_start")
-    prev_start, prev_alert = F.lag("window_start").over(w), F.lag("alert").over(w)
-    adjacent = prev_start == F.col("window_start") - F.expr("INTERVAL 10 SECONDS")
-    t = frame.select("server_id", "window_start", "alert", F.when(adjacent, prev_alert).alias("from_alert"))
-    return t.where(F.col("from_alert").isNotNull() & (F.col("from_alert") != F.col("alert"))).select(
-        "server_id", format_clock("window_start").alias("window_start"), "from_alert", F.col("alert").alias("to_alert")
-    )
+
+def stream_net_disk_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of a server's network/disk label from one window to the next, with date, emitted as windows close."""
+    job = _run_event_job(spark, data_dir, "stream_net_disk_changes", (NET, DISK), _label_changes(_net_disk_windows))
+    return job.windows_result(spark).select("server_id", "window_start", "from_alert", "to_alert")
 
 
 def stream_publish_metric_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,9 +373,7 @@ def stream_publish_metric_messages(spark: SparkSession, data_dir: str) -> DataFr
     from hostpulse.plans.messages import split_families, typed_wide
 
     work = new_work_dir(spark, "stream_publish")
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("ts", "server_id", *MEASURES)])
-    wide = spark.readStream.schema(schema).parquet(watchable_path(tables.table_path(data_dir, "host_metrics")))
-    msgs = split_families(typed_wide(wide)).select(F.lit(None).cast("binary").alias("msg_key"), "msg_value", "topic")
+    msgs = split_families(typed_wide(_file_stream(spark, data_dir, "host_metrics"))).select(F.lit(None).cast("binary").alias("msg_key"), "msg_value", "topic")
     target = os.path.join(work, "topics")
     q = (
         msgs.writeStream.format("parquet")

@@ -15,10 +15,10 @@ WS = " \t\n\r\x0b\x0c"
 REQUIRED = {"topic-cpu": ["cpu_pct"], "topic-mem": ["mem_pct"], "topic-net": ["net_in", "net_out"], "topic-disk": ["disk_io"]}
 
 
-def read_log(folder):
+def read_log(folder, table="topic_log"):
     return duckdb.sql(
         f"SELECT topic, kafka_partition, kafka_offset, epoch_us(arrived_at) AS arrived_us, msg_value "
-        f"FROM read_parquet('{folder}/topic_log.parquet')"
+        f"FROM read_parquet('{folder}/{table}.parquet')"
     ).fetchall()
 
 

@@ -8,7 +8,7 @@ import pytest
 from hostpulse.sources.tables import SCHEMAS
 
 _MODULES = ["hostpulse.plans.reports", "hostpulse.plans.messages", "hostpulse.plans.quality", "hostpulse.plans.rollups",
-            "hostpulse.plans.alert_analytics", "hostpulse.plans.models", "hostpulse.streaming.jobs"]
+            "hostpulse.plans.alert_analytics", "hostpulse.plans.dated", "hostpulse.plans.models", "hostpulse.streaming.jobs"]
 
 # Jobs whose result always holds summary rows, with the count of those rows.
 _SUMMARY_ROWS = {"topic_message_counts": 1, "stream_topic_counts": 1, "joined_time_bounds": 2, "alert_label_counts": 2,

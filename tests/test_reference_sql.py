@@ -15,7 +15,7 @@ from hostpulse.plans.sql import reference_sql
 from conftest import data_dir
 
 _MODULES = ["hostpulse.plans.reports", "hostpulse.plans.messages", "hostpulse.plans.quality", "hostpulse.plans.rollups",
-            "hostpulse.plans.alert_analytics", "hostpulse.plans.models", "hostpulse.streaming.jobs"]
+            "hostpulse.plans.alert_analytics", "hostpulse.plans.dated", "hostpulse.plans.models", "hostpulse.streaming.jobs"]
 
 
 def job(name):
