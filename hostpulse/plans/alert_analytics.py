@@ -21,10 +21,10 @@ from hostpulse.functions.parsing import clock_micros
 from hostpulse.model import CPU, CPU_MEM_RULE, MEM, NET_DISK_RULE
 from hostpulse.operators import reports as R
 from hostpulse.operators.alerts import sorted_report
-from hostpulse.operators.ordering import number_rows, top_n
+from hostpulse.operators.ordering import running_total, top_n
 from hostpulse.operators.samples import typed_samples
 from hostpulse.operators.sequences import join_null_safe
-from hostpulse.plans.reports import cpu_mem_frame, host_metrics_cpu_mem_frame, host_metrics_net_disk_frame, net_disk_frame
+from hostpulse.plans.reports import cpu_mem_frame, host_metrics_cpu_mem_frame, host_metrics_net_disk_frame, net_disk_frame, stored_cpu_mem_frame
 from hostpulse.session import new_work_dir
 from hostpulse.sources import tables
 from hostpulse.sources.files import read_or_empty
@@ -220,35 +220,31 @@ def threshold_sweep(spark: SparkSession, data_dir: str, cpu_grid=SWEEP_CPU, mem_
     return pairs.join(g, ["cpu_threshold", "mem_threshold"], "left").fillna(0, ["both", "cpu_only", "mem_only", "quiet"])
 
 
+def _value_counts(frame: DataFrame, rule) -> DataFrame:
+    """``(measure, v, n)``: in how many windows of a report each value of its two measures occurs."""
+    values = [F.struct(F.lit(c).alias("measure"), F.col(c).alias("v")) for c in (rule.first, rule.second)]
+    return frame.select(F.inline(F.array(*values))).where("v IS NOT NULL").groupBy("measure", "v").agg(F.count(F.lit(1)).alias("n"))
+
+
 def alert_rate_threshold_search(spark: SparkSession, data_dir: str, rate: float = 0.05) -> DataFrame:
     """Per alerting measure, the lowest cent threshold that at most ``rate`` of report windows exceed.
 
     With ``k = floor(rate * windows)`` the answer is the ``(k+1)``-th largest
-    value: any lower cent leaves ``k+1`` values above it. Values are ranked
-    with a distributed global numbering (no single-task sort).
+    value: any lower cent leaves ``k+1`` values above it. Values are counted per
+    cent, and a running total from the largest down tells how many windows
+    exceed each.
     """
-    cm = cpu_mem_frame(spark, data_dir)
-    nd = net_disk_frame(spark, data_dir)
-    vals = (
-        cm.select(F.lit("avg_cpu").alias("measure"), F.col("avg_cpu").alias("v"))
-        .unionByName(cm.select(F.lit("avg_mem").alias("measure"), F.col("avg_mem").alias("v")))
-        .unionByName(nd.select(F.lit("max_net_in").alias("measure"), F.col("max_net_in").alias("v")))
-        .unionByName(nd.select(F.lit("max_disk_io").alias("measure"), F.col("max_disk_io").alias("v")))
-        .where(F.col("v").isNotNull())
+    counts = _value_counts(stored_cpu_mem_frame(spark, data_dir), CPU_MEM_RULE).unionByName(
+        _value_counts(net_disk_frame(spark, data_dir), NET_DISK_RULE)
     )
-    ranked = number_rows(vals, [F.col("measure").asc(), F.col("v").desc()], "g")
-    per = ranked.groupBy("measure").agg(F.count(F.lit(1)).alias("windows"), F.min("g").alias("_g0"))
-    k = F.floor(F.col("windows") * F.lit(rate)).cast("bigint")
-    per = per.withColumn("_pick", F.col("_g0") + k)
+    ranked = running_total(counts, ["measure", F.col("v").desc()], "n", "_upto")
     # One row per measure: bounded by the four measures, so broadcasting is safe.
-    chosen = ranked.join(F.broadcast(per), "measure").where(F.col("g") == F.col("_pick")).select(
-        "measure", F.col("v").alias("threshold"), "windows"
-    )
-    breaching = vals.join(F.broadcast(chosen), "measure").groupBy("measure").agg(
-        F.count_if(F.col("v") > F.col("threshold")).alias("breaching")
-    )
-    return chosen.join(breaching, "measure").select(
-        "measure", F.col("threshold").cast("decimal(18,2)"), "windows", "breaching"
+    per = ranked.groupBy("measure").agg(F.sum("n").alias("windows"), F.min(F.col("_upto") - F.col("n")).alias("_before"))
+    above = F.col("_upto") - F.col("n") - F.col("_before")
+    allowed = F.floor(F.col("windows") * F.lit(rate))
+    ranked = ranked.join(F.broadcast(per), "measure").withColumn("breaching", above)
+    return ranked.where((F.col("breaching") <= allowed) & (F.col("breaching") + F.col("n") > allowed)).select(
+        "measure", F.col("v").cast("decimal(18,2)").alias("threshold"), "windows", "breaching"
     )
 
 

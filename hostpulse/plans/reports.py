@@ -35,6 +35,19 @@ def net_disk_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.net_disk_frame(tables.landed(spark, data_dir, "net"), tables.landed(spark, data_dir, "disk"))
 
 
+def _stored(spark: SparkSession, pairs: DataFrame) -> DataFrame:
+    """``pairs`` written once to the shared work folder, since the trim to the first sample and the windows both read them."""
+    path = os.path.join(new_work_dir(spark, "sample_pairs"), "rows")
+    pairs.write.parquet(path)
+    return spark.read.schema(pairs.schema).parquet(path)
+
+
+def stored_cpu_mem_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``cpu_mem_frame``, with the landed tables read and joined only once, right away."""
+    pairs = R.cpu_mem_pairs(tables.landed(spark, data_dir, "cpu"), tables.landed(spark, data_dir, "mem"))
+    return R.mean_frame(_stored(spark, pairs), CPU_MEM_RULE)
+
+
 def write_and_reload(spark: SparkSession, report: DataFrame, job: str, order: Sequence[str] = ("server_id", "window_start")) -> DataFrame:
     """Overwrite ``report`` as a headed CSV folder below the shared work folder and read it back typed.
 
@@ -60,7 +73,8 @@ def net_disk_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cpu_mem_alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """CPU/memory report: per-server sliding-window CPU and memory averages with alert labels, written as CSV."""
-    return write_and_reload(spark, cpu_mem_report(spark, data_dir), "cpu_mem_alert_report")
+    report = sorted_report(stored_cpu_mem_frame(spark, data_dir), CPU_MEM_RULE)
+    return write_and_reload(spark, report, "cpu_mem_alert_report")
 
 
 def net_disk_alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,16 +82,20 @@ def net_disk_alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_reload(spark, net_disk_report(spark, data_dir), "net_disk_alert_report")
 
 
+def _wide_cpu_mem_pairs(spark: SparkSession, data_dir: str, table: str = "host_metrics") -> DataFrame:
+    samples = typed_samples(tables.read_table(spark, data_dir, table), ["cpu_pct", "mem_pct"])
+    return W.self_pair_summary(samples, sums=["cpu_pct", "mem_pct"])
+
+
 def host_metrics_cpu_mem_frame(spark: SparkSession, data_dir: str, table: str = "host_metrics") -> DataFrame:
     """CPU/memory frame straight from a wide export: cpu and mem of one row are partners."""
-    samples = typed_samples(tables.read_table(spark, data_dir, table), ["cpu_pct", "mem_pct"])
-    pairs = W.self_pair_summary(samples, sums=["cpu_pct", "mem_pct"])
-    return R.mean_frame(pairs, CPU_MEM_RULE)
+    return R.mean_frame(_wide_cpu_mem_pairs(spark, data_dir, table), CPU_MEM_RULE)
 
 
 def host_metrics_cpu_mem_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CPU/memory report straight from the wide export, without the message hop, written as CSV."""
-    report = sorted_report(host_metrics_cpu_mem_frame(spark, data_dir), CPU_MEM_RULE)
+    frame = R.mean_frame(_stored(spark, _wide_cpu_mem_pairs(spark, data_dir)), CPU_MEM_RULE)
+    report = sorted_report(frame, CPU_MEM_RULE)
     return write_and_reload(spark, report, "host_metrics_cpu_mem_alerts")
 
 

@@ -5,7 +5,7 @@ import statistics
 
 from pyspark.sql import functions as F
 
-from hostpulse.operators.ordering import number_rows
+from hostpulse.operators.ordering import number_rows, running_total
 from hostpulse.operators.sequences import with_previous
 from hostpulse.operators.statistics import exact_median
 
@@ -109,3 +109,14 @@ def test_split_encode_decode_rejoin_gives_the_wide_rows(spark, small_dir):
     left = sorted(tuple(r) for r in rejoined.select(*key, *measures).collect())
     right = sorted(tuple(r) for r in wide.select(*key, *measures).collect())
     assert left == right
+
+
+def test_running_total_adds_up_amounts_in_order(spark):
+    rng = random.Random(3)
+    rows = [(rng.choice("abc"), i, rng.randint(0, 9)) for i in range(5000)]
+    got = running_total(spark.createDataFrame(rows, "k string, v int, n int").repartition(7), ["k", F.col("v").desc()], "n", "upto").collect()
+    total, expect = 0, {}
+    for k, v, n in sorted(rows, key=lambda r: (r[0], -r[1])):
+        total += n
+        expect[k, v] = total
+    assert len(got) == len(rows) and {(r.k, r.v): r.upto for r in got} == expect

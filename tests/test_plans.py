@@ -65,3 +65,11 @@ def test_family_join_reuses_the_key_partitioning(spark, small_dir):
     # Main plan: one exchange per family key summary and one for the window
     # aggregate, none for the join. The trim's keys-only subquery adds one per family.
     assert len(exchanges) == 5 and plan.count("SortMergeJoin") == 2
+
+
+def test_stored_pairs_are_read_instead_of_the_landed_tables(spark, small_dir):
+    stored = reports.stored_cpu_mem_frame(spark, small_dir)
+    plan = _plan(stored)
+    assert "cpu_landed" not in plan and "mem_landed" not in plan
+    lazy = reports.cpu_mem_frame(spark, small_dir)
+    assert stored.exceptAll(lazy).isEmpty() and lazy.exceptAll(stored).isEmpty() and not stored.isEmpty()
