@@ -1,4 +1,4 @@
-"""Benchmark passages in training documents: rare n-gram seeds, verified by local alignment."""
+"""Benchmark passages in training documents: enough shared word pairs close together, verified by local alignment."""
 
 from __future__ import annotations
 
@@ -11,14 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostpulse.llm.arrays import sum_arrays
 from hostpulse.llm.common import documents
 from hostpulse.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
-NGRAM = 3
-# The part of an item's n-grams that seed a search, the rarest ones.
-SEEDED = 0.5
+# Words of the shortest item that is looked for.
+SHORTEST = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
 # Characters of benchmark text that one run sends to every task.
 MAX_BENCHMARK = 50_000_000
@@ -27,17 +25,22 @@ TEXTS_AT_ONCE = 500
 
 @dataclass
 class Seeds:
-    """Benchmark items as word numbers, and their distinct n-grams as sorted keys.
+    """Benchmark items as word numbers, and the grams that lead to them as sorted keys.
 
-    The places of n-gram ``g`` are ``places[starts[g]:starts[g + 1]]``, each an
-    item and the position in it.
+    A gram is a pair of neighbouring words, or a single one. Gram ``g`` leads to
+    the items ``holders[starts[g]:starts[g + 1]]``. A passage similar enough to
+    item ``i`` holds its grams in at least ``needed[i]`` places, none more than
+    ``reach[i]`` words from another.
     """
 
     vocabulary: dict[str, int]
     items: list[np.ndarray]
     keys: np.ndarray
     starts: np.ndarray
-    places: np.ndarray
+    holders: np.ndarray
+    needed: np.ndarray
+    reach: np.ndarray
+    singles: bool
 
     def numbers(self, text: str | None) -> np.ndarray:
         """The words of a text, lower-cased and without punctuation, as numbers; 0 for words of no item."""
@@ -45,56 +48,64 @@ class Seeds:
         return np.array([number(w, 0) for w in WORD.findall((text or "").lower())], np.int64)
 
     def found(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions in ``words`` where an n-gram of an item begins, and the number of that n-gram."""
-        if not len(self.keys):
+        """Items whose grams are in ``words`` and the positions of these, sorted, each once."""
+        keys, at = _pairs(words, len(self.vocabulary) + 1)
+        if self.singles:
+            known = np.flatnonzero(words)
+            keys, at = np.concatenate([keys, words[known]]), np.concatenate([at, known])
+        if not len(self.keys) or not len(keys):
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        keys, at = _keys(words, len(self.vocabulary) + 1)
-        number = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        hit = self.keys[number] == keys
-        return at[hit], number[hit]
-
-
-def _keys(words: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
-    """One number for every n-gram of known words, and its position."""
-    count = max(len(words) - NGRAM + 1, 0)
-    known = np.ones(count, bool)
-    for i in range(NGRAM):
-        known &= words[i : i + count] > 0
-    at = np.flatnonzero(known)
-    keys = np.zeros(len(at), np.int64)
-    for i in range(NGRAM):
-        keys = keys * base + words[at + i]
-    return keys, at
-
-
-def index_items(texts: list[str]) -> Seeds:
-    """All n-grams of the benchmark items."""
+        gram = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        hit = self.keys[gram] == keys
+        gram, at = gram[hit], at[hit]
+        sizes = self.starts[gram + 1] - self.starts[gram]
+        within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        places = self.holders[np.repeat(self.starts[gram], sizes) + within] * (len(words) + 1) + np.repeat(at, sizes)
+        return np.divmod(np.sort(places), len(words) + 1)
+
+
+def _pairs(words: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """One number for every pair of neighbouring known words, above those of single words, and its position."""
+    at = np.flatnonzero((words[:-1] > 0) & (words[1:] > 0))
+    return words[at] * base + words[at + 1], at
+
+
+def index_items(texts: list[str], similarity: float) -> Seeds:
+    """The grams to look for, so that no passage of at least ``similarity`` is missed.
+
+    Each error in a copy costs score and parts at most one more pair of
+    neighbours. A passage that reaches the score ``s`` for an item of ``n`` words
+    therefore keeps at least ``s - n - 1`` pairs. Where that is no pair at all,
+    as in very short items, the single words count, of which it has
+    ``s / MATCH``. Pairs that many items share lead to much useless work, so up
+    to half as many as are needed are left out, and the need falls by as many.
+    """
     vocabulary: dict[str, int] = {}
     items = [np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in WORD.findall((t or "").lower())], np.int64) for t in texts]
-    if len(vocabulary) >= 2_000_000:
-        raise ValueError("the benchmark has too many different words; check it in parts")
-    found = [(_keys(words, len(vocabulary) + 1), i) for i, words in enumerate(items)]
-    keys = np.concatenate([k for (k, _), _ in found] or [np.zeros(0, np.int64)])
-    places = np.concatenate([np.stack([np.full(len(at), i), at], 1) for (_, at), i in found] or [np.zeros((0, 2), np.int64)])
+    lengths = np.array([len(words) for words in items], np.int64)
+    least = MATCH * similarity * lengths
+    pairs = np.ceil(least - lengths - 1 - 1e-9).astype(np.int64)
+    needed = np.where(pairs > 0, pairs, np.maximum(np.ceil(least / MATCH - 1e-9), 1).astype(np.int64))
+    grams = [np.zeros(0, np.int64) if n < SHORTEST else _pairs(words, len(vocabulary) + 1)[0] if p > 0 else words for words, n, p in zip(items, lengths, pairs)]
+    keys = np.concatenate([*grams, np.zeros(0, np.int64)])
+    holders = np.repeat(np.arange(len(items)), [len(g) for g in grams])
+
+    _, number, shared = np.unique(keys, return_inverse=True, return_counts=True)
+    order = np.lexsort((keys, -shared[number], holders))
+    keys, holders = keys[order], holders[order]
+    # A gram's last place in its item tells how many places go if it is left out.
+    rank = np.arange(len(keys)) - np.searchsorted(holders, holders) + 1
+    last = np.flatnonzero(np.append((keys[1:] != keys[:-1]) | (holders[1:] != holders[:-1]), True)[: len(keys)])
+    keys, holders, rank = keys[last], holders[last], rank[last]
+    out = rank <= needed[holders] // 2
+    left_out = np.zeros(len(items), np.int64)
+    np.maximum.at(left_out, holders[out], rank[out])
+    keys, holders = keys[~out], holders[~out]
     order = np.argsort(keys, kind="stable")
     distinct, starts = np.unique(keys[order], return_index=True)
-    return Seeds(vocabulary, items, distinct, np.append(starts, len(keys)), places[order])
-
-
-def rarest(seeds: Seeds, frequency: np.ndarray) -> Seeds:
-    """``seeds`` with only the SEEDED part of each item's n-grams that the fewest documents hold.
-
-    Rarity is judged within the item, so that one whose every n-gram is common,
-    because it has leaked often, is still searched for.
-    """
-    number = np.repeat(np.arange(len(seeds.keys)), np.diff(seeds.starts))
-    order = np.lexsort((seeds.places[:, 1], frequency[number], seeds.places[:, 0]))
-    item = seeds.places[order, 0]
-    sizes = np.bincount(item, minlength=len(seeds.items))
-    rank = np.arange(len(item)) - np.concatenate([[0], np.cumsum(sizes)])[item]
-    kept = np.sort(order[rank < np.ceil(SEEDED * sizes[item])])
-    distinct, starts = np.unique(number[kept], return_index=True)
-    return Seeds(seeds.vocabulary, seeds.items, seeds.keys[distinct], np.append(starts, len(kept)), seeds.places[kept])
+    # A passage is longer than the item by the words put in, each of which costs score.
+    reach = np.floor(lengths + (MATCH * lengths - least) / -GAP + 1e-9).astype(np.int64)
+    return Seeds(vocabulary, items, distinct, np.append(starts, len(keys)), holders[order], needed - left_out, reach, bool(((pairs <= 0) & (lengths >= SHORTEST)).any()))
 
 
 def alignment(item: np.ndarray, passage: np.ndarray) -> float:
@@ -111,19 +122,23 @@ def alignment(item: np.ndarray, passage: np.ndarray) -> float:
 
 
 def matches(words: np.ndarray, seeds: Seeds) -> list[tuple[int, float]]:
-    """Items that share a seed with a text, with the best similarity of any passage of it."""
-    at, number = seeds.found(words)
+    """Items of which a text holds as many grams close together as a copy needs, with the best similarity of any passage of it."""
+    item, at = seeds.found(words)
+    if not len(item):
+        return []
+    end = np.arange(len(item)) + seeds.needed[item] - 1
+    last = np.minimum(end, len(item) - 1)
+    close = np.flatnonzero((end < len(item)) & (item[last] == item) & (at[last] - at < seeds.reach[item]))
     windows: dict[int, list[list[int]]] = {}
-    for position, gram in zip(at.tolist(), number.tolist()):
-        for item, offset in seeds.places[seeds.starts[gram] : seeds.starts[gram + 1]].tolist():
-            size = len(seeds.items[item])
-            first, last = max(0, position - offset - size // 2), position - offset + size + size // 2
-            spans = windows.setdefault(item, [])
-            if spans and first <= spans[-1][1]:
-                spans[-1][1] = max(spans[-1][1], last)
-            else:
-                spans.append([first, last])
-    return [(item, max(alignment(seeds.items[item], words[a:b]) for a, b in spans)) for item, spans in windows.items()]
+    for number, first, final in zip(item[close].tolist(), at[close].tolist(), at[last[close]].tolist()):
+        reach = int(seeds.reach[number])
+        start, stop = max(0, final - reach + 1), first + reach
+        spans = windows.setdefault(number, [])
+        if spans and start <= spans[-1][1]:
+            spans[-1][1] = max(spans[-1][1], stop)
+        else:
+            spans.append([start, stop])
+    return [(i, max(alignment(seeds.items[i], words[a:b]) for a, b in spans)) for i, spans in windows.items()]
 
 
 def find_benchmark(
@@ -131,31 +146,21 @@ def find_benchmark(
 ) -> DataFrame:
     """``(id, item_id, similarity)`` for every benchmark item that a document holds, whole or edited.
 
-    Of an item's n-grams of NGRAM words, those that the fewest documents hold
-    are looked up in all documents. Around each hit the item is aligned with the
-    document's words; ``similarity`` is the alignment's score as a part of that
-    of an exact copy. Case and punctuation don't count. Null texts count as
-    empty, and items of fewer than NGRAM words match nothing. The documents are
-    read twice and never shuffled. A benchmark of more than MAX_BENCHMARK
-    characters is refused; check it in parts.
+    Wherever a document holds as many of an item's word pairs as any passage of
+    at least ``similarity`` must, the item is aligned with the document's words;
+    ``similarity`` is the alignment's score as a part of that of an exact copy.
+    Case and punctuation don't count. Null texts count as empty, and items of
+    fewer than SHORTEST words match nothing. The documents are read once and
+    never shuffled. A benchmark of more than MAX_BENCHMARK characters is
+    refused; check it in parts.
     """
     context = docs.sparkSession.sparkContext
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))
     if (items.agg(F.sum(F.char_length("text"))).first()[0] or 0) > MAX_BENCHMARK:
         raise ValueError(f"the benchmark has more than {MAX_BENCHMARK} characters; check it in parts")
     items = items.toArrow()
-    every = index_items(items["text"].to_pylist())
+    seeds = context.broadcast(index_items(items["text"].to_pylist(), similarity))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    shared = context.broadcast(every)
-
-    def held(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(len(shared.value.keys))
-        for batch in batches:
-            for text in batch.column(0):
-                counts[np.unique(shared.value.found(shared.value.numbers(text.as_py()))[1])] += 1
-        return counts
-
-    seeds = context.broadcast(rarest(every, sum_arrays(texts.select("text"), held, len(every.keys))))
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

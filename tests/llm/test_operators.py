@@ -257,6 +257,31 @@ def test_edited_benchmark_passages_are_found(spark):
     assert {(r.id, r.item_id) for r in found} == expect and len(found) == len(expect)
 
 
+@pytest.mark.parametrize("every", [5, 4])
+def test_benchmark_copies_with_many_replaced_words_are_found(spark, every):
+    # Made-up words; the item's only copy has every fifth or fourth one replaced.
+    item = [f"w{i}" for i in range(40)]
+    copy = [f"other{i}" if i % every == every - 1 else w for i, w in enumerate(item)]
+    frame = spark.createDataFrame([(0, " ".join(["before"] * 50 + copy + ["after"] * 50)), (1, "before after")], "doc_id long, text string")
+    found = decontamination.find_benchmark(frame, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert [(r.id, r.item_id) for r in found] == [(0, 7)]
+
+
+def test_no_similar_passage_is_missed():
+    rng = random.Random(11)
+    for _ in range(1500):
+        limit = rng.choice([0.4, 0.6, 0.8])
+        items = [[rng.choice(WORDS) for _ in range(rng.randint(3, 25))] for _ in range(3)]
+        text = [rng.choice(WORDS) for _ in range(20)]
+        for word in items[0]:
+            text += rng.choice([[word]] * 4 + [[word, "new"], ["new"], []])
+        seeds = decontamination.index_items([" ".join(i) for i in items], limit)
+        words = seeds.numbers(" ".join(text + text[:20]))
+        scores = {i: decontamination.alignment(item, words) for i, item in enumerate(seeds.items)}
+        found = {i: s for i, s in decontamination.matches(words, seeds) if s >= limit}
+        assert found == {i: s for i, s in scores.items() if s >= limit}
+
+
 def test_alignment_equals_the_full_table():
     rng = np.random.default_rng(0)
     for _ in range(200):
