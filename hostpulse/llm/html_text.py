@@ -35,20 +35,29 @@ ASIDE_WORDS = frozenset(
     "footer form header login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo promoted promotion related replies "
     "reply respond search share sharing sidebar signup social sponsor sponsored subscribe subscription tags toolbar widget".split()
 )
-# Weights of the block classifier, in natural log-odds, and of the smoothness edges.
-BIAS, PER_DOUBLING, LINKS, IN_ARTICLE, IN_ASIDE = -1.0, 0.5, -4.0, 4.0, -12.0
+# Class names such as content-sidebar-wrap or has-sidebar describe a layout, not what the element is.
+LAYOUT_ENDS = frozenset("wrap wrapper container layout grid row inner".split())
+LAYOUT_STARTS = frozenset("has with no without".split())
+# Weights of the block classifier, in natural log-odds, and of the smoothness edges. A name alone is weak enough
+# for a block's length and neighbours to outweigh it.
+BIAS, PER_DOUBLING, LINKS, IN_ARTICLE, IN_ASIDE, NAMED_ASIDE = -1.0, 0.5, -4.0, 4.0, -12.0, -4.0
 NEIGHBOURS, SIBLINGS = 1.0, 0.5
 
 
 @dataclass(slots=True)
 class Element:
-    """An open element, with what its ancestors and itself say: in an article, in an aside, in a link."""
+    """An open element, with what its ancestors and itself say: in an article, in an aside, in a link.
+
+    ``named`` tells whether a class, id or role calls it an aside: 0 for no, 1
+    if that was said before the page's first article, 2 if after.
+    """
 
     name: str
     parent: Element | None
     depth: int
     article: bool
     aside: bool
+    named: int
     link: bool
 
 
@@ -61,23 +70,40 @@ class Block:
     parent: Element
 
 
-def _opened(name: str, attributes: str, parent: Element) -> Element:
-    words = set()
-    if attributes:
-        for found in ATTRIBUTE.findall(attributes):
-            words.update(re.split(r"[^a-z]+", "".join(found).lower()))
+def _names_aside(label: str, in_article: bool) -> bool:
+    """Whether a class, id or role says that its element is no part of the main text."""
+    words = [w for w in re.split(r"[^a-z]+", label) if w]
+    against = ASIDE_WORDS.intersection(words)
+    if in_article:
+        # A header inside an article holds its headline.
+        against = against - {"header"}
+    if not against or words[0] in LAYOUT_STARTS:
+        return False
+    return words[-1] not in LAYOUT_ENDS or ARTICLE_WORDS.isdisjoint(words)
+
+
+def _opened(name: str, attributes: str, parent: Element, begun: bool) -> Element:
+    """A new element in ``parent``; ``begun`` tells whether the page has had an article or main element."""
+    labels = [label for found in ATTRIBUTE.findall(attributes) for label in "".join(found).lower().split()] if attributes else []
+    article = name in ARTICLE or any(not ARTICLE_WORDS.isdisjoint(re.split(r"[^a-z]+", label)) for label in labels)
     # A header inside an article holds its headline; elsewhere it is the site's.
-    aside = name in ASIDE or (name == "header" and not parent.article) or (name not in ("html", "body") and not words.isdisjoint(ASIDE_WORDS) and not (name in ARTICLE))
-    article = name in ARTICLE or not words.isdisjoint(ARTICLE_WORDS)
-    return Element(name, parent, parent.depth + 1, parent.article or article, parent.aside or aside, parent.link or name == "a")
+    aside = parent.aside or name in ASIDE or (name == "header" and not parent.article)
+    named = parent.named
+    if name == "main" or (name == "article" and named == 1):
+        # What holds the page's first article is a frame around it, whatever its name.
+        named = 0
+    elif name not in ("html", "body", "article") and any(_names_aside(label, parent.article) for label in labels):
+        named = max(named, 1 + begun)
+    return Element(name, parent, parent.depth + 1, parent.article or article, aside, named, parent.link or name == "a")
 
 
 def blocks_of(html: str) -> list[Block]:
     """The blocks of text in a page, in order, with references decoded and white space joined."""
-    at = root = Element("", None, 0, False, False, False)
+    at = root = Element("", None, 0, False, False, 0, False)
     blocks: list[Block] = []
     run: list[tuple[str, bool]] = []
     place = root
+    begun = False
 
     def flush() -> None:
         text = " ".join("".join(t for t, _ in run).split())
@@ -114,7 +140,8 @@ def blocks_of(html: str) -> list[Block]:
                     open_element = open_element.parent
                 if open_element.name in ended.split():
                     at = open_element.parent
-            at = _opened(name, attributes, at)
+            at = _opened(name, attributes, at, begun)
+            begun = begun or (name in ARTICLE and not at.aside)
     if end < len(html):
         if not run:
             place = at
@@ -127,7 +154,10 @@ def log_odds(block: Block) -> float:
     """The classifier's log-odds that a block belongs to the main text."""
     place = block.parent
     odds = BIAS + PER_DOUBLING * log2(1 + block.text.count(" ")) + LINKS * min(1.0, block.linked / len(block.text))
-    return odds + IN_ARTICLE * place.article + IN_ASIDE * place.aside
+    if place.aside:
+        return odds + IN_ARTICLE * place.article + IN_ASIDE
+    # An aside inside an article is no longer a part of it.
+    return odds + (NAMED_ASIDE if place.named else IN_ARTICLE * place.article)
 
 
 def _container(element: Element) -> Element:

@@ -312,6 +312,20 @@ def test_page_text(spark):
     assert [found[i] for i in (1, 2, 5, 6, 7)] == [""] * 5
 
 
+def test_class_names_do_not_hide_an_article():
+    # A made-up page in common blog layouts.
+    body = "<p>The old bridge still carries the road over the river.</p><p>It was built by many people over a long time.</p>"
+    text = "The old bridge still carries the road over the river.\nIt was built by many people over a long time."
+    comments = '<div class="comments"><article class="comment"><p>I walked over this bridge last year and it was good.</p></article></div>'
+    for frame in ("content-sidebar-wrap", "has-sidebar", "sidebar"):
+        assert html_text.main_text(f'<div class="{frame}"><main>{body}</main></div>') == text
+        assert html_text.main_text(f'<div class="{frame}"><article>{body}</article>{comments}</div>{comments}') == text
+    headed = f'<article><header class="entry-header"><h1>Stone bridge</h1></header>{body}<div class="tags">Rivers, stones</div></article>'
+    assert html_text.main_text(headed) == f"Stone bridge\n{text}"
+    long = " ".join(["The road goes on and on."] * 40)
+    assert html_text.main_text(f'<article>{body}<p class="notice">{long}</p>{body}</article>') == f"{text}\n{long}\n{text}"
+
+
 def test_minimum_cut_is_minimal():
     rng = random.Random(9)
     for _ in range(150):
