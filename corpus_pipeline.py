@@ -23,37 +23,59 @@ from hostpulse.sources.tables import read_table
 
 TOXIC = 0.3
 SHARDS = 40
+# The column that tells rows apart within a stage.
+KEY = "_row_key"
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in column ``id`` of ``rejected``."""
-    ids = rejected.select(F.col("id").alias("doc_id")).distinct().checkpoint()
-    return join_ids(docs, ids, "doc_id", "left_anti")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key in column KEY that only rows equal in all columns share.
+
+    Ids may be missing, or given to several texts. Keys sort by id, missing ones last.
+    """
+    values = [v for c in docs.columns for v in (F.col(f"`{c}`").isNull(), F.col(f"`{c}`"))]
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.xxhash64(*values).alias("row_hash"), F.xxhash64("text").alias("text_hash"))
+    return docs.withColumn(KEY, key)
+
+
+def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``keyed`` without the rows whose key is in column ``id`` of ``rejected``."""
+    return join_ids(keyed, rejected.select(F.col("id").alias(KEY)).distinct().checkpoint(), KEY, "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a classifier trained on the labels table does not find toxic."""
-    return _without(docs, score_texts(docs, train_on_labels(spark, docs, data_dir)).where(F.col("score") >= TOXIC))
+    keyed = _keyed(docs)
+    return _without(keyed, score_texts(keyed, train_on_labels(spark, docs, data_dir), KEY).where(F.col("score") >= TOXIC)).drop(KEY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where("id <> component_id"))
+    """One row of each group of near duplicates, with the smallest id."""
+    keyed = _keyed(docs)
+    found = near_duplicates(keyed, KEY).select("id", (F.col("id") != F.col("component_id")).alias("spare")).checkpoint()
+    kept = _without(keyed, found.where("spare"))
+    # Rows equal in all columns share a key; one of them stays.
+    repeated = found.where("NOT spare").groupBy("id").count().where("count > 1").select(F.col("id").alias(KEY)).checkpoint()
+    if not repeated.isEmpty():
+        kept = join_ids(kept, repeated, KEY, "left_anti").union(join_ids(kept, repeated, KEY, "left_semi").dropDuplicates([KEY]))
+    return kept.drop(KEY)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark table."""
-    return _without(docs, find_benchmark(docs, read_table(spark, data_dir, "benchmark")))
+    keyed = _keyed(docs)
+    return _without(keyed, find_benchmark(keyed, read_table(spark, data_dir, "benchmark"), KEY)).drop(KEY)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it: not at all, once or twice."""
-    mixed = mix_sources(docs, word_count(F.col("text")), weighted_targets)
-    copies = mixed.groupBy(F.col("id").alias("doc_id")).agg(F.max("copies").cast("int").alias("copies")).checkpoint()
-    taken = join_ids(docs.select("doc_id", F.struct("*").alias("doc")), copies, "doc_id", "left")
-    # A row without an id can't be looked up, and is taken once.
-    taken = taken.select(F.explode(F.array_repeat("doc", F.coalesce("copies", F.lit(1)))).alias("doc"))
-    return taken.select("doc.*")
+    """Each document as often as the mix of sources takes it: not at all, once or twice.
+
+    Rows equal in all columns, of which the stages before leave only one, are taken equally often.
+    """
+    keyed = _keyed(docs)
+    mixed = mix_sources(keyed, word_count(F.col("text")), weighted_targets, KEY)
+    copies = mixed.groupBy(F.col("id").alias(KEY)).agg(F.max("copies").cast("int").alias("copies")).checkpoint()
+    taken = join_ids(keyed.select(KEY, F.struct(*[f"`{c}`" for c in docs.columns]).alias("doc")), copies, KEY, "inner")
+    return taken.select(F.explode(F.array_repeat("doc", F.col("copies"))).alias("doc")).select("doc.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

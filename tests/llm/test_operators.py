@@ -401,3 +401,16 @@ def test_pipeline_stages_keep_columns_and_odd_rows(spark, docs, texts, tmp_path)
             assert kept.columns == [*odd.columns, "shard", "slot"] and kept.count() == before.count()
         else:
             assert kept.columns == odd.columns and kept.count() > 0
+
+
+def test_pipeline_tells_rows_apart_without_unique_ids(spark, tmp_path):
+    rng = random.Random(12)
+    clean, leaked, other = (" ".join(f"{c}{rng.randrange(10**6)}" for _ in range(60)) for c in "abc")
+    spark.createDataFrame([(0, leaked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    # Loaded twice, without an id, and two texts under one id.
+    rows = [(1, clean, "a"), (1, clean, "a"), (1, clean, "b"), (None, clean, "a"), (None, leaked, "a"), (2, leaked, "a"), (2, other, "a"), (None, other, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string").checkpoint()
+    once = corpus_pipeline.drop_near_duplicates(spark, frame, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.text) for r in once) == sorted([(1, clean), (2, leaked), (2, other)])
+    unleaked = corpus_pipeline.drop_benchmark(spark, frame, str(tmp_path)).collect()
+    assert Counter(map(tuple, unleaked)) == Counter(r for r in rows if r[1] != leaked)
