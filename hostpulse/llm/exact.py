@@ -18,15 +18,15 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Texts are equal if ``normalise`` (a function of a column) makes them so;
     null counts as empty. Of equal texts the row with the largest id is kept.
-    Rows are grouped by byte length and a hash of the text's beginning, and only
+    Rows are grouped by the normalised text's byte length and a hash of its beginning, and only
     in groups that then still have several rows is the whole text hashed;
     elsewhere ``text_sha256`` is null, unless ``digest_all`` asks for it. No text
     is shuffled. Rows with a null id take part, but are kept only if no equal
     text has an id, and then all of them are.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.octet_length(text).alias("bytes"))
-    rows = rows.withColumn("prefix", F.xxhash64(normalise(F.substring("text", 1, PREFIX_CHARS))))
+    text = F.coalesce(normalise(F.coalesce(F.col(text_col), F.lit(""))), F.lit(""))
+    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
+    rows = rows.select("id", "text", F.octet_length("text").alias("bytes"), F.xxhash64(F.substring("text", 1, PREFIX_CHARS)).alias("prefix"))
     alike = rows.groupBy("bytes", "prefix").agg(F.count("*").alias("alike")).where("alike > 1").checkpoint()
     # Beyond the bound, hashing every text is cheaper than shuffling the texts to their groups.
     if alike.count() <= BROADCAST_GROUPS:
@@ -34,7 +34,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     else:
         rows = rows.withColumn("alike", F.lit(2))
     wanted: Column = F.lit(True) if digest_all else F.col("alike").isNotNull()
-    digests = rows.select("id", F.when(wanted, F.sha2(normalise(F.col("text")), 256)).alias("text_sha256"), F.col("alike").isNotNull().alias("candidate")).checkpoint()
+    digests = rows.select("id", F.when(wanted, F.sha2("text", 256)).alias("text_sha256"), F.col("alike").isNotNull().alias("candidate")).checkpoint()
 
     groups = digests.where("candidate").groupBy("text_sha256").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1").checkpoint()
     found = join_groups(digests, groups, "text_sha256", "group_size", "id")

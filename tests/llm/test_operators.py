@@ -114,6 +114,12 @@ def test_exact_duplicates_beyond_the_broadcast_bound(docs, monkeypatch):
     assert sorted(exact.exact_duplicates(docs, digest_all=True).collect()) == whole
 
 
+def test_exact_duplicates_under_a_normalisation_that_changes_lengths(spark):
+    frame = spark.createDataFrame([(1, "a  b"), (2, " a b\n"), (3, "a c"), (4, " " * 300 + "a b")], "doc_id long, text string")
+    found = exact.exact_duplicates(frame, normalise=lambda text: F.trim(F.regexp_replace(text, r"\s+", " "))).collect()
+    assert {r.id: (r.keep_id, r.group_size) for r in found} == {1: (4, 3), 2: (4, 3), 3: (3, 1), 4: (4, 3)}
+
+
 def test_shards_have_equal_bytes_and_whole_groups(spark):
     rng = random.Random(2)
     hot = "hot " * 20
