@@ -38,7 +38,8 @@ def _balance(strata: DataFrame, sizes: dict, targets: dict, most: int) -> dict:
     Newton's method on the dual of the entropy problem: each step sums the
     gradient and curvature of every source over ``strata`` in Spark. Two
     quantities are held per source: its tokens, and its documents in the same
-    proportion, without which the tilt would favour long or short ones.
+    proportion, without which the tilt would favour long or short ones. Both
+    are met by one rate for all documents of a source, so ``b`` stays 0.
     """
     spark = strata.sparkSession
     dual = {k: np.zeros(2) for k, (n, total) in sizes.items() if 0 < targets[k] < most * total}
@@ -96,8 +97,8 @@ def mix_sources(docs: DataFrame, size, target_of, id_col: str = "doc_id", source
     ``size`` is a column expression, a document's tokens; ``target_of`` gets a
     dict of every source's total size and returns the tokens wanted of each. No
     document is taken more than ``most`` times, so a target above ``most`` times
-    its source's size is met as far as that allows. Rates are as even as the
-    targets permit, and the copies of a source add up to its target to within
+    its source's size is met as far as that allows. All documents of a source
+    are taken at the same rate, long or short, and the copies of a source add up to its target to within
     about one short document. Reruns agree: a hash of the id decides between
     documents of one source and size.
 
