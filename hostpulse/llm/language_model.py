@@ -191,7 +191,9 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Mo
     The chance of a word is that of its class after the preceding words, by a
     softmax over hashed n-gram and skip features, times its chance within the
     class. The latter softmax has one weight per word, for which its smoothed
-    share of the class is the best value, so that it needs no training.
+    share of the class is the best value, so that it needs no training; it does
+    not depend on the preceding words. All contexts share BUCKETS rows of
+    weights, however large the corpus is.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     counts = count_words(texts).checkpoint()
