@@ -27,8 +27,19 @@ def half_up_mean(total: Column, count: Column) -> Column:
     rounds its quotient to a fixed scale before the final rounding, which can
     move a value sitting within that scale of a half cent. The candidate is
     therefore corrected by comparing the exact sum with the half-cent bounds
-    around it, both computed without rounding.
+    around it, both computed without rounding. Sums that fit in a long, nearly
+    all of them, need only whole-number arithmetic, which is much faster.
     """
+    millionths = (F.abs(total).cast("decimal(18,6)") * 1_000_000).cast("bigint")
+    cent = count.cast("bigint") * 10_000
+    cents = F.call_function("div", 2 * millionths + cent, 2 * cent).cast("decimal(16,0)")
+    short = (cents * F.lit(0.01).cast("decimal(2,2)") * F.when(total < 0, -1).otherwise(1)).cast(REPORT_DECIMAL)
+    fits = (F.abs(total) < 100_000_000_000) & (count > 0) & (count < 100_000_000_000)
+    return F.when(fits, short).otherwise(_half_up_mean_of_any(total, count))
+
+
+def _half_up_mean_of_any(total: Column, count: Column) -> Column:
+    """``half_up_mean`` in decimals of full length."""
     n = count.cast("decimal(20,0)")
     a = F.abs(total).cast(_EXACT)
     candidate = F.round(a / n, 2)

@@ -19,16 +19,19 @@ from hostpulse.operators.samples import typed_samples
 
 def cpu_mem_pairs(cpu_raw: DataFrame, mem_raw: DataFrame, precision: str = "decimal") -> DataFrame:
     """Per-key pair aggregates of the cpu and mem families (inner join on server and time)."""
-    cpu = W.key_summary(typed_samples(cpu_raw, ["cpu_pct"], precision), sums=["cpu_pct"])
-    mem = W.key_summary(typed_samples(mem_raw, ["mem_pct"], precision), sums=["mem_pct"])
-    return W.join_summaries(cpu, mem, left_sums=["cpu_pct"], right_sums=["mem_pct"])
+    cpu, mem = typed_samples(cpu_raw, ["cpu_pct"], precision), typed_samples(mem_raw, ["mem_pct"], precision)
+    return W.pair_summary(cpu, mem, left_sums=["cpu_pct"], right_sums=["mem_pct"])
 
 
 def net_disk_pairs(net_raw: DataFrame, disk_raw: DataFrame, precision: str = "decimal") -> DataFrame:
     """Per-key pair aggregates of the net and disk families: peaks of net_in and disk_io."""
-    net = W.key_summary(typed_samples(net_raw, ["net_in"], precision), maxes=["net_in"])
-    disk = W.key_summary(typed_samples(disk_raw, ["disk_io"], precision), maxes=["disk_io"])
-    return W.join_summaries(net, disk, left_maxes=["net_in"], right_maxes=["disk_io"])
+    net, disk = typed_samples(net_raw, ["net_in"], precision), typed_samples(disk_raw, ["disk_io"], precision)
+    return W.pair_summary(net, disk, left_maxes=["net_in"], right_maxes=["disk_io"])
+
+
+def _by_server_and_time(windows: DataFrame, ordered: bool) -> DataFrame:
+    # A sort runs all below it twice, once to find its ranges; so it comes before the values are worked out.
+    return windows.orderBy("server_id", "window_start") if ordered else windows
 
 
 def mean_frame(
@@ -37,14 +40,18 @@ def mean_frame(
     window: SlidingWindow = DEFAULT_WINDOW,
     trim_to_first: bool = True,
     cutoff: str | None = None,
+    ordered: bool = False,
 ) -> DataFrame:
-    """Windowed exact means of cpu_pct and mem_pct over pairs, rounded half-up and labelled."""
+    """Windowed exact means of cpu_pct and mem_pct over pairs, rounded half-up and labelled.
+
+    ``ordered`` sorts by server and time.
+    """
     agg = W.sliding_aggregate(pairs, sums=["cpu_pct", "mem_pct"], window=window)
     if trim_to_first:
         agg = W.trim_before_first(agg, pairs)
     if cutoff is not None:
         agg = W.trim_before_clock(agg, cutoff)
-    out = agg.select(
+    out = _by_server_and_time(agg, ordered).select(
         "server_id",
         "window_start",
         "window_end",
@@ -74,14 +81,16 @@ def peak_frame(
     window: SlidingWindow = DEFAULT_WINDOW,
     cutoff: str | None = NET_DISK_CUTOFF,
     trim_to_first: bool = False,
+    ordered: bool = False,
 ) -> DataFrame:
-    """Windowed peaks of net_in and disk_io, rounded half-up to cents and labelled."""
-    agg = W.sliding_aggregate(keyed, maxes=["net_in", "disk_io"], window=window)
+    """Windowed peaks of net_in and disk_io, rounded half-up to cents and labelled; ``ordered`` sorts by server and time."""
+    reaching = keyed if cutoff is None else W.reaching_clock(keyed, cutoff, window)
+    agg = W.sliding_aggregate(reaching, maxes=["net_in", "disk_io"], window=window)
     if cutoff is not None:
         agg = W.trim_before_clock(agg, cutoff)
     if trim_to_first:
         agg = W.trim_before_first(agg, keyed)
-    out = agg.select(
+    out = _by_server_and_time(agg, ordered).select(
         "server_id",
         "window_start",
         "window_end",
@@ -111,6 +120,8 @@ def cpu_mem_frame(cpu_raw: DataFrame, mem_raw: DataFrame, rule: AlertRule = CPU_
     return mean_frame(cpu_mem_pairs(cpu_raw, mem_raw), rule)
 
 
-def net_disk_frame(net_raw: DataFrame, disk_raw: DataFrame, rule: AlertRule = NET_DISK_RULE, cutoff: str | None = NET_DISK_CUTOFF) -> DataFrame:
+def net_disk_frame(
+    net_raw: DataFrame, disk_raw: DataFrame, rule: AlertRule = NET_DISK_RULE, cutoff: str | None = NET_DISK_CUTOFF, ordered: bool = False
+) -> DataFrame:
     """The network/disk report frame from raw net and disk family tables."""
-    return peak_frame(net_disk_pairs(net_raw, disk_raw), rule, cutoff=cutoff)
+    return peak_frame(net_disk_pairs(net_raw, disk_raw), rule, cutoff=cutoff, ordered=ordered)

@@ -1,20 +1,19 @@
-"""Sample-key summaries, family joins and sliding-window aggregation.
+"""Pairing of metric families by sample key, and sliding-window aggregation.
 
 The reports join two families on the exact sample key ``(server_id, ts)``
 and every matching pair counts, so a key with ``m`` rows on one side and ``n``
 on the other contributes ``m * n`` pairs. Materialising those pairs would let
-one repeated key blow up quadratically. Instead each side is first reduced to
-one row per key (row count, exact sum and non-null count, or maximum) with a
-map-side partial aggregate, the two summaries are joined one-to-one, and each
-side's sums are weighted by the other side's row count. The result equals the
-aggregate over all pairs, and the join input no longer depends on how often a
-key repeats. Both summaries are hash-partitioned on the key, so the join adds
-no exchange of its own.
+one repeated key blow up quadratically. Instead the rows of both families go
+through one aggregation by key, combined within each task before the shuffle,
+and each side's sums are weighted by the other side's row count. The result
+equals the aggregate over all pairs; no join is needed, and what is shuffled
+does not depend on how often a key repeats.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil, gcd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,18 +22,26 @@ from hostpulse.model import DEFAULT_WINDOW, SlidingWindow
 
 KEY = ["server_id", "ts"]
 
+# Windows of one server that start within a span of time and are computed by the same task.
+WINDOWS_PER_SPAN = 60
+
+
+def _summaries(sums: Sequence[str], maxes: Sequence[str]) -> list[Column]:
+    """``<m>_sum``/``<m>_cnt`` for ``sums`` and ``<m>_max`` for ``maxes``."""
+    aggs = [c for m in sums for c in (F.sum(m).alias(f"{m}_sum"), F.count(m).alias(f"{m}_cnt"))]
+    return aggs + [F.max(m).alias(f"{m}_max") for m in maxes]
+
 
 def key_summary(samples: DataFrame, sums: Sequence[str] = (), maxes: Sequence[str] = ()) -> DataFrame:
     """One row per sample key: ``rows``, ``<m>_sum``/``<m>_cnt`` for ``sums`` and ``<m>_max`` for ``maxes``."""
-    aggs: list[Column] = [F.count(F.lit(1)).alias("rows")]
-    for m in sums:
-        aggs += [F.sum(m).alias(f"{m}_sum"), F.count(m).alias(f"{m}_cnt")]
-    for m in maxes:
-        aggs.append(F.max(m).alias(f"{m}_max"))
-    return samples.groupBy(*KEY).agg(*aggs)
+    return samples.groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows"), *_summaries(sums, maxes))
+
 
+def _weighted(sums: Sequence[str], times: str) -> list[Column]:
+    return [(F.col(f"{m}_{part}") * F.col(times)).alias(f"{m}_{part}") for m in sums for part in ("sum", "cnt")]
 
-def join_summaries(
+
+def pair_summary(
     left: DataFrame,
     right: DataFrame,
     left_sums: Sequence[str] = (),
@@ -42,26 +49,24 @@ def join_summaries(
     left_maxes: Sequence[str] = (),
     right_maxes: Sequence[str] = (),
 ) -> DataFrame:
-    """Inner join of two key summaries, expressed per key as aggregates over all pairs.
+    """Inner join of two families' samples on the key, expressed per key as aggregates over all pairs.
 
-    Output: ``server_id, ts, pairs`` and, for every measure, its pair-weighted
-    ``_sum``/``_cnt`` or its ``_max``.
+    ``left`` and ``right`` share no measure. Output: ``server_id, ts, pairs``
+    and, for every measure, its pair-weighted ``_sum``/``_cnt`` or its ``_max``.
     """
-    l = left.alias("l")
-    r = right.alias("r")
-    cols: list[Column] = [
-        F.col("l.server_id").alias("server_id"),
-        F.col("l.ts").alias("ts"),
-        (F.col("l.rows") * F.col("r.rows")).alias("pairs"),
-    ]
-    for m in left_sums:
-        cols += [(F.col(f"l.{m}_sum") * F.col("r.rows")).alias(f"{m}_sum"), (F.col(f"l.{m}_cnt") * F.col("r.rows")).alias(f"{m}_cnt")]
-    for m in right_sums:
-        cols += [(F.col(f"r.{m}_sum") * F.col("l.rows")).alias(f"{m}_sum"), (F.col(f"r.{m}_cnt") * F.col("l.rows")).alias(f"{m}_cnt")]
-    cols += [F.col(f"l.{m}_max").alias(f"{m}_max") for m in left_maxes]
-    cols += [F.col(f"r.{m}_max").alias(f"{m}_max") for m in right_maxes]
-    cond = (F.col("l.server_id") == F.col("r.server_id")) & (F.col("l.ts") == F.col("r.ts"))
-    return l.join(r, cond, "inner").select(*cols)
+    of_left, of_right = [*left_sums, *left_maxes], [*right_sums, *right_maxes]
+    both = left.select(*KEY, F.lit(True).alias("is_left"), *of_left).unionByName(
+        right.select(*KEY, F.lit(False).alias("is_left"), *of_right), allowMissingColumns=True
+    )
+    rows = [F.count_if("is_left").alias("left_rows"), F.count_if(~F.col("is_left")).alias("right_rows")]
+    keyed = both.groupBy(*KEY).agg(*rows, *_summaries([*left_sums, *right_sums], [*left_maxes, *right_maxes]))
+    return keyed.where("left_rows > 0 AND right_rows > 0").select(
+        *KEY,
+        (F.col("left_rows") * F.col("right_rows")).alias("pairs"),
+        *_weighted(left_sums, "right_rows"),
+        *_weighted(right_sums, "left_rows"),
+        *[f"{m}_max" for m in (*left_maxes, *right_maxes)],
+    )
 
 
 def self_pair_summary(samples: DataFrame, sums: Sequence[str] = (), maxes: Sequence[str] = ()) -> DataFrame:
@@ -71,11 +76,16 @@ def self_pair_summary(samples: DataFrame, sums: Sequence[str] = (), maxes: Seque
     counts are weighted by ``k``; maxima are unchanged.
     """
     s = key_summary(samples, sums, maxes)
-    cols: list[Column] = [F.col("server_id"), F.col("ts"), (F.col("rows") * F.col("rows")).alias("pairs")]
-    for m in sums:
-        cols += [(F.col(f"{m}_sum") * F.col("rows")).alias(f"{m}_sum"), (F.col(f"{m}_cnt") * F.col("rows")).alias(f"{m}_cnt")]
-    cols += [F.col(f"{m}_max") for m in maxes]
-    return s.select(*cols)
+    return s.select(*KEY, (F.col("rows") * F.col("rows")).alias("pairs"), *_weighted(sums, "rows"), *[f"{m}_max" for m in maxes])
+
+
+def _multiple_below(seconds: Column, step: int) -> Column:
+    return seconds - F.pmod(seconds, F.lit(step))
+
+
+def _seconds_to_ntz(seconds: Column) -> Column:
+    """Seconds since 1970 as a ``timestamp_ntz``, whatever the session's time zone."""
+    return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def sliding_aggregate(
@@ -88,26 +98,37 @@ def sliding_aggregate(
     """Aggregate per server and sliding window.
 
     ``keyed`` holds ``server_id``, the time column and ``<m>_sum``/``<m>_cnt``
-    or ``<m>_max`` columns (from a summary or a pair join). Each row falls in
-    ``size / slide`` windows; Spark expands them before a partial aggregate, so
-    only one row per server and window leaves each task. Output: ``server_id,
+    or ``<m>_max`` columns (from a key or pair summary). Output: ``server_id,
     window_start, window_end`` and the combined measure columns.
+
+    Rows are first combined into panes, the stretches of time between two
+    window bounds, and only panes are copied to the windows that hold them.
+    Both steps run where one shuffle by server and span of WINDOWS_PER_SPAN
+    windows puts the rows: each once, and again for the span before if its last
+    windows reach them. So a busy server is spread over as many tasks as it has
+    spans.
     """
-    aggs: list[Column] = []
-    for m in sums:
-        aggs += [F.sum(f"{m}_sum").alias(f"{m}_sum"), F.sum(f"{m}_cnt").alias(f"{m}_cnt")]
-    aggs += [F.max(f"{m}_max").alias(f"{m}_max") for m in maxes]
-    w = F.window(time_col, window.size, window.slide)
-    return (
-        keyed.groupBy(w.alias("window"), F.col("server_id"))
-        .agg(*aggs)
-        .select(
-            "server_id",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            *[c for m in sums for c in (f"{m}_sum", f"{m}_cnt")],
-            *[f"{m}_max" for m in maxes],
-        )
+    size, slide = window.size_seconds, window.slide_seconds
+    overlapping = ceil(size / slide)
+    span = slide * max(WINDOWS_PER_SPAN, overlapping)
+    measures = [*[(f"{m}_{part}", F.sum) for m in sums for part in ("sum", "cnt")], *[(f"{m}_max", F.max) for m in maxes]]
+    combined = [combine(name).alias(name) for name, combine in measures]
+
+    pane = _multiple_below(F.unix_timestamp(time_col), gcd(size, slide))
+    rows = keyed.select("server_id", pane.alias("pane"), *[name for name, _ in measures])
+    own = _multiple_below(F.col("pane"), span)
+    spans = F.when(F.col("pane") - own < size, F.array(own, own - span)).otherwise(F.array(own))
+    rows = rows.withColumn("span", F.explode(spans)).repartition("server_id", "span")
+
+    panes = rows.groupBy("server_id", "span", "pane").agg(*combined)
+    latest = _multiple_below(F.col("pane"), slide)
+    starts = panes.withColumn("start", F.explode(F.array(*[latest - i * slide for i in range(overlapping)])))
+    held = starts.where((F.col("start") >= F.col("span")) & (F.col("start") < F.col("span") + span) & (F.col("pane") < F.col("start") + size))
+    return held.groupBy("server_id", "span", "start").agg(*combined).select(
+        "server_id",
+        _seconds_to_ntz(F.col("start")).alias("window_start"),
+        _seconds_to_ntz(F.col("start") + size).alias("window_end"),
+        *[name for name, _ in measures],
     )
 
 
@@ -124,14 +145,19 @@ def trim_before_first(windows: DataFrame, keyed: DataFrame, time_col: str = "ts"
 
     The minimum is a scalar subquery inside the same plan, so building the
     report runs no job. Column pruning narrows the subquery to a keys-only
-    pass (time and server of both sides); the filter on the start, a grouping
-    key, is pushed below the window aggregate so trimmed windows are never
-    shuffled.
+    pass (time and server of both sides).
     """
     first = keyed.select(F.min(time_col)).scalar()
     return windows.where(F.col("window_start") >= first)
 
 
+def reaching_clock(keyed: DataFrame, cutoff: str, window: SlidingWindow = DEFAULT_WINDOW, time_col: str = "ts") -> DataFrame:
+    """The rows of ``keyed`` that windows kept by :func:`trim_before_clock` can hold, those after midnight included."""
+    clock = F.pmod(F.unix_timestamp(time_col), F.lit(86_400))
+    hours, minutes, seconds = map(int, cutoff.split(":"))
+    return keyed.where((clock >= hours * 3600 + minutes * 60 + seconds) | (clock < window.size_seconds))
+
+
 def trim_before_clock(windows: DataFrame, cutoff: str) -> DataFrame:
     """Keep windows whose start, as ``HH:MM:SS`` text, is at or after ``cutoff``."""
     return windows.where(F.date_format("window_start", "HH:mm:ss") >= F.lit(cutoff))

@@ -20,22 +20,20 @@ from hostpulse.operators import reports as R
 from hostpulse.operators import windows as W
 from hostpulse.operators.alerts import classify
 from hostpulse.operators.samples import typed_samples
-from hostpulse.plans.reports import write_and_reload
+from hostpulse.plans.reports import from_first_sample, write_report
 from hostpulse.session import new_work_dir
 from hostpulse.sources import tables
 from hostpulse.sources.files import read_or_empty
 
-_ORDER = ("server_id", "day", "window_start")
-
 _HISTORY_SCHEMA = (
     "day date, ts timestamp_ntz, server_id string, " + ", ".join(f"{m} double" for m in MEASURES) + ", copies bigint"
 )
 
 
 def _dated_rows(frame: DataFrame) -> DataFrame:
-    """A window frame sorted by server and time, its bounds as the start's day and two clock texts."""
+    """A window frame with its bounds as the start's day and two clock texts."""
     values = [c for c in frame.columns if c not in ("server_id", "window_start", "window_end")]
-    return frame.orderBy("server_id", "window_start").select(
+    return frame.select(
         "server_id",
         F.to_date("window_start").alias("day"),
         format_clock("window_start").alias("window_start"),
@@ -44,12 +42,18 @@ def _dated_rows(frame: DataFrame) -> DataFrame:
     )
 
 
-def multi_day_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both reports' values and labels for every server and window of the dated export."""
-    sums, maxes = ["cpu_pct", "mem_pct"], ["net_in", "disk_io"]
-    samples = typed_samples(tables.read_table(spark, data_dir, "dated_metrics"), sums + maxes, parse_time=parse_timestamp)
-    windows = W.sliding_aggregate(W.self_pair_summary(samples, sums, maxes), sums, maxes)
-    values = W.trim_before_first(windows, samples).select(
+_SUMS, _MAXES = ["cpu_pct", "mem_pct"], ["net_in", "disk_io"]
+
+
+def _dated_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return typed_samples(tables.read_table(spark, data_dir, "dated_metrics"), _SUMS + _MAXES, parse_time=parse_timestamp)
+
+
+def _both_reports(samples: DataFrame, ordered: bool = False) -> DataFrame:
+    """Both reports' values and labels for every server and window of ``samples``; ``ordered`` sorts by server and time."""
+    windows = W.sliding_aggregate(W.self_pair_summary(samples, _SUMS, _MAXES), _SUMS, _MAXES)
+    # Sorted before the values are worked out, as a sort runs all below it twice.
+    values = (windows.orderBy("server_id", "window_start") if ordered else windows).select(
         "server_id",
         "window_start",
         "window_end",
@@ -71,9 +75,16 @@ def multi_day_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def multi_day_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both reports' values and labels for every server and window of the dated export, from its first sample on."""
+    samples = _dated_samples(spark, data_dir)
+    return W.trim_before_first(_both_reports(samples), samples)
+
+
 def multi_day_alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both alert reports over an export of several days, with windows across midnight, written as CSV."""
-    return write_and_reload(spark, _dated_rows(multi_day_frame(spark, data_dir)), "multi_day_alert_report", _ORDER)
+    frame = from_first_sample(_dated_samples(spark, data_dir), lambda s: _both_reports(s, ordered=True))
+    return write_report(spark, _dated_rows(frame), "multi_day_alert_report")
 
 
 def day_over_day_alert_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,11 +109,10 @@ def _distinct_samples(log: DataFrame, family: Family) -> DataFrame:
 def retry_free_alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CPU/memory report straight from a message log, each sample counted once despite retries, written as CSV."""
     log = tables.read_table(spark, data_dir, "retry_log")
-    cpu = W.key_summary(_distinct_samples(log, CPU), sums=["cpu_pct"])
-    mem = W.key_summary(_distinct_samples(log, MEM), sums=["mem_pct"])
-    # The trim reads the pairs again; the checkpoint spares it decoding the log twice.
-    pairs = W.join_summaries(cpu, mem, left_sums=["cpu_pct"], right_sums=["mem_pct"]).checkpoint()
-    return write_and_reload(spark, _dated_rows(R.mean_frame(pairs)), "retry_free_alert_report", _ORDER)
+    cpu, mem = _distinct_samples(log, CPU), _distinct_samples(log, MEM)
+    pairs = W.pair_summary(cpu, mem, left_sums=["cpu_pct"], right_sums=["mem_pct"])
+    frame = from_first_sample(pairs, lambda p: R.mean_frame(p, trim_to_first=False, ordered=True))
+    return write_report(spark, _dated_rows(frame), "retry_free_alert_report")
 
 
 def update_sample_history(spark: SparkSession, export: DataFrame, folder: str) -> None:

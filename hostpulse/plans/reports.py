@@ -10,19 +10,19 @@ keeps windows starting from 20:54:00 on the clock.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hostpulse.model import CPU_MEM_RULE, NET_DISK_RULE
+from hostpulse.model import CPU_MEM_RULE, NET_DISK_RULE, AlertRule
 from hostpulse.operators import reports as R
 from hostpulse.operators import windows as W
-from hostpulse.operators.alerts import preview, sorted_report
+from hostpulse.operators.alerts import preview, report_rows, sorted_report
 from hostpulse.operators.samples import typed_samples
 from hostpulse.sources import tables
 from hostpulse.session import new_work_dir
-from hostpulse.sources.csv_files import read_report_csv, report_csv_lines, write_report_csv
+from hostpulse.sources.csv_files import report_csv_lines, write_report_csv
 
 
 def cpu_mem_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,30 +35,32 @@ def net_disk_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.net_disk_frame(tables.landed(spark, data_dir, "net"), tables.landed(spark, data_dir, "disk"))
 
 
-def _stored(spark: SparkSession, pairs: DataFrame) -> DataFrame:
-    """``pairs`` written once to the shared work folder, since the trim to the first sample and the windows both read them."""
-    path = os.path.join(new_work_dir(spark, "sample_pairs"), "rows")
-    pairs.write.parquet(path)
-    return spark.read.schema(pairs.schema).parquet(path)
+def from_first_sample(samples: DataFrame, to_frame: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The window frame that ``to_frame`` builds from ``samples``, in its order, without windows that start before the earliest of them.
+
+    Computed right away and kept in the shared checkpoint folder: the earliest
+    time is observed while the windows are built, so the samples are read once.
+    """
+    first = Observation("first sample")
+    observed = samples.observe(first, F.min("ts").cast("string").alias("ts"))
+    kept = to_frame(observed).checkpoint()
+    # Nothing is observed in a plan that adaptive execution has found to be empty.
+    return kept if kept.isEmpty() else kept.where(F.col("window_start") >= F.lit(first.get["ts"]).cast("timestamp_ntz"))
 
 
-def stored_cpu_mem_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of ``cpu_mem_frame``, with the landed tables read and joined only once, right away."""
+def stored_cpu_mem_frame(spark: SparkSession, data_dir: str, rule: AlertRule = CPU_MEM_RULE) -> DataFrame:
+    """The rows of ``cpu_mem_frame``, sorted; computed right away, with the landed tables read only once."""
     pairs = R.cpu_mem_pairs(tables.landed(spark, data_dir, "cpu"), tables.landed(spark, data_dir, "mem"))
-    return R.mean_frame(_stored(spark, pairs), CPU_MEM_RULE)
+    return from_first_sample(pairs, lambda p: R.mean_frame(p, rule, trim_to_first=False, ordered=True))
 
 
-def write_and_reload(spark: SparkSession, report: DataFrame, job: str, order: Sequence[str] = ("server_id", "window_start")) -> DataFrame:
-    """Overwrite ``report`` as a headed CSV folder below the shared work folder and read it back typed.
+def write_report(spark: SparkSession, report: DataFrame, job: str, single_file: bool = False) -> DataFrame:
+    """Write a sorted ``report`` as headed CSV below the shared work folder, and return it, still sorted.
 
-    The report is computed once, by the write; the returned rows are the
-    file's rows (two-decimal numbers, quoted empty labels read back as empty
-    strings, empty numbers as nulls), sorted again by ``order`` since Spark reads part files
-    in any order.
+    ``report`` is read twice: pass one that rests on a checkpoint.
     """
-    path = os.path.join(new_work_dir(spark, job), "report")
-    write_report_csv(report, path)
-    return read_report_csv(spark, path, report.schema).orderBy(*order)
+    write_report_csv(report, os.path.join(new_work_dir(spark, job), "report"), single_file)
+    return report
 
 
 def cpu_mem_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,15 +73,21 @@ def net_disk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return sorted_report(net_disk_frame(spark, data_dir), NET_DISK_RULE)
 
 
-def cpu_mem_alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """CPU/memory report: per-server sliding-window CPU and memory averages with alert labels, written as CSV."""
-    report = sorted_report(stored_cpu_mem_frame(spark, data_dir), CPU_MEM_RULE)
-    return write_and_reload(spark, report, "cpu_mem_alert_report")
+def cpu_mem_alert_report(spark: SparkSession, data_dir: str, rule: AlertRule = CPU_MEM_RULE, single_file: bool = False) -> DataFrame:
+    """CPU/memory report: per-server sliding-window CPU and memory averages with alert labels, written as CSV.
+
+    ``rule`` holds the thresholds; ``single_file`` writes the report as one CSV file.
+    """
+    return write_report(spark, report_rows(stored_cpu_mem_frame(spark, data_dir, rule), rule), "cpu_mem_alert_report", single_file)
+
 
+def net_disk_alert_report(spark: SparkSession, data_dir: str, rule: AlertRule = NET_DISK_RULE, single_file: bool = False) -> DataFrame:
+    """Network/disk report: per-server sliding-window network-in and disk peaks with alert labels, written as CSV.
 
-def net_disk_alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Network/disk report: per-server sliding-window network-in and disk peaks with alert labels, written as CSV."""
-    return write_and_reload(spark, net_disk_report(spark, data_dir), "net_disk_alert_report")
+    ``rule`` holds the thresholds; ``single_file`` writes the report as one CSV file.
+    """
+    frame = R.net_disk_frame(tables.landed(spark, data_dir, "net"), tables.landed(spark, data_dir, "disk"), rule, ordered=True)
+    return write_report(spark, report_rows(frame, rule).checkpoint(), "net_disk_alert_report", single_file)
 
 
 def _wide_cpu_mem_pairs(spark: SparkSession, data_dir: str, table: str = "host_metrics") -> DataFrame:
@@ -94,22 +102,21 @@ def host_metrics_cpu_mem_frame(spark: SparkSession, data_dir: str, table: str =
 
 def host_metrics_cpu_mem_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CPU/memory report straight from the wide export, without the message hop, written as CSV."""
-    frame = R.mean_frame(_stored(spark, _wide_cpu_mem_pairs(spark, data_dir)), CPU_MEM_RULE)
-    report = sorted_report(frame, CPU_MEM_RULE)
-    return write_and_reload(spark, report, "host_metrics_cpu_mem_alerts")
+    frame = from_first_sample(_wide_cpu_mem_pairs(spark, data_dir), lambda p: R.mean_frame(p, trim_to_first=False, ordered=True))
+    return write_report(spark, report_rows(frame, CPU_MEM_RULE), "host_metrics_cpu_mem_alerts")
 
 
-def host_metrics_net_disk_frame(spark: SparkSession, data_dir: str, table: str = "host_metrics") -> DataFrame:
+def host_metrics_net_disk_frame(spark: SparkSession, data_dir: str, table: str = "host_metrics", ordered: bool = False) -> DataFrame:
     """Network/disk frame straight from a wide export: window peaks over the kept rows themselves."""
     samples = typed_samples(tables.read_table(spark, data_dir, table), ["net_in", "disk_io"])
     keyed = W.key_summary(samples, maxes=["net_in", "disk_io"])
-    return R.peak_frame(keyed, NET_DISK_RULE)
+    return R.peak_frame(keyed, NET_DISK_RULE, ordered=ordered)
 
 
 def host_metrics_net_disk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network/disk report straight from the wide export, written as CSV."""
-    report = sorted_report(host_metrics_net_disk_frame(spark, data_dir), NET_DISK_RULE)
-    return write_and_reload(spark, report, "host_metrics_net_disk_alerts")
+    report = report_rows(host_metrics_net_disk_frame(spark, data_dir, ordered=True), NET_DISK_RULE)
+    return write_report(spark, report.checkpoint(), "host_metrics_net_disk_alerts")
 
 
 def cpu_mem_alerts_float32(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -269,16 +269,14 @@ def _event_samples(kept: DataFrame, topic: str, measures) -> DataFrame:
 
 
 def _cpu_mem_windows(kept: DataFrame) -> DataFrame:
-    cpu = W.key_summary(_event_samples(kept, CPU.topic, ["cpu_pct"]), sums=["cpu_pct"])
-    mem = W.key_summary(_event_samples(kept, MEM.topic, ["mem_pct"]), sums=["mem_pct"])
-    pairs = W.join_summaries(cpu, mem, left_sums=["cpu_pct"], right_sums=["mem_pct"])
+    cpu, mem = _event_samples(kept, CPU.topic, ["cpu_pct"]), _event_samples(kept, MEM.topic, ["mem_pct"])
+    pairs = W.pair_summary(cpu, mem, left_sums=["cpu_pct"], right_sums=["mem_pct"])
     return R.mean_frame(pairs, CPU_MEM_RULE, trim_to_first=False)
 
 
 def _net_disk_windows(kept: DataFrame) -> DataFrame:
-    net = W.key_summary(_event_samples(kept, NET.topic, ["net_in"]), maxes=["net_in"])
-    disk = W.key_summary(_event_samples(kept, DISK.topic, ["disk_io"]), maxes=["disk_io"])
-    pairs = W.join_summaries(net, disk, left_maxes=["net_in"], right_maxes=["disk_io"])
+    net, disk = _event_samples(kept, NET.topic, ["net_in"]), _event_samples(kept, DISK.topic, ["disk_io"])
+    pairs = W.pair_summary(net, disk, left_maxes=["net_in"], right_maxes=["disk_io"])
     return R.peak_frame(pairs, NET_DISK_RULE, cutoff=None)
 
 

@@ -2,12 +2,16 @@
 
 import random
 import statistics
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
+from hostpulse.model import SlidingWindow
 from hostpulse.operators.ordering import number_rows, running_total
 from hostpulse.operators.sequences import with_previous
 from hostpulse.operators.statistics import exact_median
+from hostpulse.operators.windows import sliding_aggregate
 
 
 def test_exact_median_matches_python(spark):
@@ -120,3 +124,22 @@ def test_running_total_adds_up_amounts_in_order(spark):
         total += n
         expect[k, v] = total
     assert len(got) == len(rows) and {(r.k, r.v): r.upto for r in got} == expect
+
+
+@pytest.mark.parametrize("size, slide", [(30, 10), (25, 10), (10, 10), (7, 3), (900, 10)])
+def test_sliding_aggregate_matches_each_window(spark, size, slide):
+    rng = random.Random(size)
+    rows = [(rng.choice("ab"), rng.randint(0, 4000), rng.randint(0, 99)) for _ in range(500)]
+    keyed = spark.createDataFrame(rows, "server_id string, s long, v int").select(
+        "server_id", F.timestamp_seconds("s").cast("timestamp_ntz").alias("ts"), F.col("v").alias("v_sum"), F.lit(1).alias("v_cnt"), F.col("v").alias("w_max")
+    )
+    found = sliding_aggregate(keyed, ["v"], ["w"], SlidingWindow(size, slide)).collect()
+    expect = {}
+    for host, s, v in rows:
+        for start in range(s // slide * slide, s - size, -slide):
+            total, count, most = expect.get((host, start), (0, 0, 0))
+            expect[host, start] = (total + v, count + 1, max(most, v))
+    epoch = datetime(1970, 1, 1)
+    got = {(r.server_id, int((r.window_start - epoch).total_seconds())): (r.v_sum, r.v_cnt, r.w_max) for r in found}
+    assert got == expect and len(found) == len(expect)
+    assert all((r.window_end - r.window_start).total_seconds() == size for r in found)

@@ -51,23 +51,17 @@ def test_split_families_is_one_scan_without_shuffle(spark, small_dir):
     assert plan.count("FileScan") == 1 and "Exchange" not in plan
 
 
-def test_family_join_reuses_the_key_partitioning(spark, small_dir):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_report_needs_no_join_and_expands_panes_only(spark, small_dir):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        from hostpulse.plans.reports import cpu_mem_frame
-
-        plan = _plan(cpu_mem_frame(spark, small_dir))
+        plan = _plan(reports.net_disk_frame(spark, small_dir))
     finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024))
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    # Main plan: one exchange per family key summary and one for the window
-    # aggregate, none for the join. The trim's keys-only subquery adds one per family.
-    assert len(exchanges) == 5 and plan.count("SortMergeJoin") == 2
+    # One exchange pairs the families by key, one brings each server's spans together; panes and windows need none.
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan and "Expand" not in plan
 
 
-def test_stored_pairs_are_read_instead_of_the_landed_tables(spark, small_dir):
+def test_stored_frame_has_the_rows_of_the_lazy_one(spark, small_dir):
     stored = reports.stored_cpu_mem_frame(spark, small_dir)
     plan = _plan(stored)
     assert "cpu_landed" not in plan and "mem_landed" not in plan
