@@ -37,6 +37,12 @@ def list_dirs(spark: SparkSession, root: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
 
 
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder; for folders that the calling job itself has written."""
+    hpath, fs = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def latest_batch_before(spark: SparkSession, root: str, batch_id: int) -> str | None:
     """Path of the latest folder ``batch=<number>`` below ``root`` from before ``batch_id``, if any."""
     done = {int(name.split("=")[1]): name for name in list_dirs(spark, root) if name.startswith("batch=")}

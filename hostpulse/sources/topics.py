@@ -81,18 +81,20 @@ def subscribe(
     topics,
     transport: str = "files",
     options: dict | None = None,
-    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """A streaming message log of the given topics, read from the earliest position.
 
     For the files transport ``source`` is a message-log folder, file or glob
-    whose files carry the log columns. For Kafka it is the bootstrap servers.
+    whose files carry the log columns; a micro-batch takes files up to
+    ``max_bytes_per_trigger`` bytes, one at least. For Kafka ``source`` is the
+    bootstrap servers, and ``options`` bounds the batches.
     """
     topics = list(topics)
     if transport == "files":
         reader = spark.readStream.schema(LOG_SCHEMA)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        if max_bytes_per_trigger:
+            reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
         return reader.parquet(watchable_path(source)).where(F.col("topic").isin(*topics))
     if transport == "kafka":
         reader = (

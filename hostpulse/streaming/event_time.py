@@ -14,12 +14,16 @@ them late; this module applies the rule to every message instead:
 * across micro-batches a one-row high-water mark is kept per batch id in the
   checkpoint folder.
 
-Kept rows are appended to a table partitioned by event-time bucket. A window
-ending at or before ``high-water mark - delay`` can no longer change, because
-every later message with an earlier event time is dropped; such windows are
-computed from the kept rows of their time range only and appended to the
-output once. When the input is exhausted the windows still open are written
-as a separate snapshot, so the result covers every window.
+A window ending at or before ``high-water mark - delay`` can no longer change,
+because every later message with an earlier event time is dropped; such windows
+are appended to the output once. A batch hands on only the rows that open
+windows may still need, so what is stored is bounded by the length of a window
+and the delay, not by the length of the stream. When the input is exhausted the
+windows still open are written as a separate snapshot, so the result covers
+every window.
+
+Messages may be read in any order if the job has a buffer that restores the
+order of their arrival.
 
 Every write of batch ``N`` goes to folders named after ``N`` that it overwrites:
 a replayed batch replaces its own output, and a restart with the same checkpoint
@@ -38,10 +42,12 @@ from pyspark.sql import types as T
 
 from hostpulse.functions.clock import utc_day_start_micros
 from hostpulse.functions.parsing import clock_micros
-from hostpulse.sources.files import exists, latest_batch_before, list_dirs, read_or_empty
+from hostpulse.sources.files import latest_batch_before, read_or_empty
+from hostpulse.sources.topics import LOG_SCHEMA
+from hostpulse.streaming.arrival_order import ArrivalBuffer
+from hostpulse.streaming.batch_state import BatchState
 
 ORDER = ["arrived_at", "topic", "kafka_partition", "kafka_offset"]
-_BUCKET_US = 600 * 1_000_000
 
 
 def event_micros(ts_text: Column | str = "ts", arrived_at: Column | str = "arrived_at") -> Column:
@@ -95,13 +101,16 @@ class EventTimeJob:
     columns and ``event_us`` (epoch microseconds). Rows with a null
     ``event_us`` do not take part: they are never late, do not move the
     high-water mark and are neither counted nor kept. ``windows`` is optional;
-    without it only drop counts are kept.
+    without it only drop counts are kept. ``buffer`` restores the order of
+    arrival; without it, messages have to be read in that order.
     """
 
     work_dir: str
     select_rows: Callable[[DataFrame], DataFrame]
     delay_seconds: int = 30
     windows: WindowedOutput | None = None
+    buffer: ArrivalBuffer | None = None
+    _needed: BatchState | None = None
 
     def path(self, *parts: str) -> str:
         return os.path.join(self.work_dir, *parts)
@@ -120,65 +129,55 @@ class EventTimeJob:
         )
 
     # one micro-batch -----------------------------------------------------
+    def _flagged(self, messages: DataFrame, carried_max) -> DataFrame:
+        """The rows of ``messages`` that have an event time, with ``late`` and ``prior_max``."""
+        # Range partitioning reads its input twice; keeping the rows avoids decoding the messages twice.
+        rows = self.select_rows(messages).persist()
+        try:
+            return flag_late(rows, "event_us", carried_max, self.delay_seconds * 1_000_000).where(F.col("event_us").isNotNull())
+        finally:
+            rows.unpersist()
+
+    def _count_drops(self, flagged: DataFrame, folder: str) -> None:
+        flagged.groupBy("topic").agg(
+            F.count(F.lit(1)).alias("consumed"),
+            F.count_if("late").alias("dropped"),
+            F.max(F.when(F.col("late"), F.col("prior_max") - F.col("event_us"))).alias("max_lag_us"),
+        ).write.mode("overwrite").parquet(folder)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         carried_max, prev_bound = self._previous_state(spark, batch_id)
-        delay_us = self.delay_seconds * 1_000_000
-        # The selected rows feed the range sampler and the shuffle of the
-        # lateness step; keeping them avoids decoding the batch twice.
-        rows = self.select_rows(batch).persist()
+        flagged = self._flagged(self.buffer.release(batch, batch_id) if self.buffer else batch, carried_max).persist()
         try:
-            flagged = flag_late(rows, "event_us", carried_max, delay_us).where(F.col("event_us").isNotNull()).persist()
-            try:
-                flagged.groupBy("topic").agg(
-                    F.count(F.lit(1)).alias("consumed"),
-                    F.count_if("late").alias("dropped"),
-                    F.max(F.when(F.col("late"), F.col("prior_max") - F.col("event_us"))).alias("max_lag_us"),
-                ).write.mode("overwrite").parquet(self.path("drops", f"batch={batch_id:012d}"))
-                kept = flagged.where(~F.col("late")).drop("late", "prior_max")
-                kept = kept.withColumn("bucket", F.floor(F.col("event_us") / _BUCKET_US).cast("bigint")).withColumn("batch", F.lit(batch_id))
-                kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch").parquet(
-                    self.path("kept")
-                )
-                batch_max = flagged.agg(F.max("event_us")).first()[0]
-            finally:
-                flagged.unpersist()
+            self._count_drops(flagged, self.path("drops", f"batch={batch_id:012d}"))
+            batch_max = flagged.agg(F.max("event_us")).first()[0]
+            seen = [v for v in (carried_max, batch_max) if v is not None]
+            new_max = max(seen) if seen else None
+            bound = new_max - self.delay_seconds * 1_000_000 if new_max is not None else prev_bound
+            if self.windows is not None:
+                rows = self._open_rows(spark, batch_id, flagged)
+                if bound is not None and (prev_bound is None or bound > prev_bound):
+                    closed = self._windows_between(rows, prev_bound, bound)
+                    closed.write.mode("overwrite").parquet(self.path("closed", f"batch={batch_id:012d}"))
+                    rows = rows.where(F.col("event_us") >= F.lit(bound - self.windows.size_seconds * 1_000_000))
+                self._needed.save(rows, batch_id)
         finally:
-            rows.unpersist()
-        seen = [v for v in (carried_max, batch_max) if v is not None]
-        new_max = max(seen) if seen else None
-        bound = new_max - delay_us if new_max is not None else prev_bound
-        if self.windows is not None and bound is not None and (prev_bound is None or bound > prev_bound):
-            closed = self._windows_between(spark, prev_bound, bound)
-            closed.write.mode("overwrite").parquet(self.path("closed", f"batch={batch_id:012d}"))
+            flagged.unpersist()
         self._save_state(spark, batch_id, new_max, bound)
 
     def _no_rows(self, spark: SparkSession) -> DataFrame:
-        from hostpulse.sources.tables import SCHEMAS
-
-        return self.select_rows(spark.createDataFrame([], SCHEMAS["topic_log"]))
-
-    def _kept_rows(self, spark: SparkSession, low_us, high_us) -> DataFrame:
-        """Kept rows of the time buckets that hold ``[low_us, high_us)``; other buckets' folders are not opened."""
-        buckets = [int(name.split("=")[1]) for name in list_dirs(spark, self.path("kept")) if name.startswith("bucket=")]
-        buckets = [b for b in buckets if (low_us is None or b >= low_us // _BUCKET_US) and (high_us is None or b <= high_us // _BUCKET_US)]
-        none = self._no_rows(spark)
-        if not buckets:
-            return none
-        reader = spark.read.schema(none.schema).option("basePath", self.path("kept"))
-        return reader.parquet(*[self.path("kept", f"bucket={b}") for b in buckets]).select(*none.columns)
-
-    def _windows_between(self, spark: SparkSession, low_us, high_us) -> DataFrame:
-        """Windows whose end lies in ``(low_us, high_us]`` (``None`` for unbounded), from kept rows only."""
-        size_us = self.windows.size_seconds * 1_000_000
-        first_us = None if low_us is None else low_us - size_us
-        kept = self._kept_rows(spark, first_us, high_us)
-        cond = F.lit(True)
-        if first_us is not None:
-            cond = cond & (F.col("event_us") >= F.lit(first_us))
-        if high_us is not None:
-            cond = cond & (F.col("event_us") < F.lit(high_us))
-        frame = self.windows.build(kept.where(cond))
+        return self.select_rows(spark.createDataFrame([], LOG_SCHEMA))
+
+    def _open_rows(self, spark: SparkSession, batch_id: int, flagged: DataFrame) -> DataFrame:
+        """The rows on time in ``flagged`` and those that earlier batches kept for windows still open."""
+        if self._needed is None:
+            self._needed = BatchState(self.path("needed"), self._no_rows(spark).schema)
+        return self._needed.before(spark, batch_id).unionByName(flagged.where(~F.col("late")).drop("late", "prior_max"))
+
+    def _windows_between(self, rows: DataFrame, low_us, high_us) -> DataFrame:
+        """Windows over ``rows`` whose end lies in ``(low_us, high_us]`` (``None`` for unbounded)."""
+        frame = self.windows.build(rows if high_us is None else rows.where(F.col("event_us") < F.lit(high_us)))
         end_us = _ntz_micros(F.col("window_end"))
         keep = F.lit(True)
         if low_us is not None:
@@ -198,11 +197,19 @@ class EventTimeJob:
         return q
 
     def flush_open_windows(self, spark: SparkSession) -> None:
-        """After the input ends, write the windows still open as their own snapshot."""
-        if self.windows is None or not exists(spark, self.path("kept")):
-            return
-        _, bound = self._previous_state(spark, 1 << 62)
-        self._windows_between(spark, bound, None).write.mode("overwrite").parquet(self.path("open"))
+        """After the input ends, write what it leaves open as a snapshot: drop counts of messages still waiting, and open windows.
+
+        The state stays as it is, so the job can go on if more input appears.
+        """
+        last = 1 << 62
+        carried_max, bound = self._previous_state(spark, last)
+        flagged = self._flagged(self.buffer.rest(spark) if self.buffer else spark.createDataFrame([], LOG_SCHEMA), carried_max).persist()
+        try:
+            self._count_drops(flagged, self.path("drops", "batch=rest"))
+            if self.windows is not None:
+                self._windows_between(self._open_rows(spark, last, flagged), bound, None).write.mode("overwrite").parquet(self.path("open"))
+        finally:
+            flagged.unpersist()
 
     def windows_result(self, spark: SparkSession) -> DataFrame:
         """Closed windows plus the open-window snapshot."""

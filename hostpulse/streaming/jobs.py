@@ -28,22 +28,23 @@ from hostpulse.sources import tables
 from hostpulse.sources.files import latest_batch_before, read_or_empty
 from hostpulse.sources.topics import read_published, subscribe, watchable_path
 from hostpulse.streaming import landing
+from hostpulse.streaming.arrival_order import ArrivalBuffer, first_offsets
 from hostpulse.streaming.event_time import ORDER, EventTimeJob, WindowedOutput, event_micros, micros_to_ntz
 
 
-# New files that a batch takes at most; bounds the first batch of a job that starts behind a backlog.
-FILES_PER_BATCH = 200
+# Bytes of new files that a batch takes, one file at least; bounds the first batch of a job that starts behind a backlog.
+BYTES_PER_BATCH = 64 << 30
 # Copies of a row that spread one payload's messages over as many tasks.
 _SPREAD = 32
 
 
 def _log_stream(spark: SparkSession, data_dir: str, topics) -> DataFrame:
-    return subscribe(spark, tables.table_path(data_dir, "topic_log"), [f.topic for f in topics], max_files_per_trigger=FILES_PER_BATCH)
+    return subscribe(spark, tables.table_path(data_dir, "topic_log"), [f.topic for f in topics], max_bytes_per_trigger=BYTES_PER_BATCH)
 
 
 def _file_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Table ``table`` as a stream of its files, in batches of bounded size."""
-    reader = spark.readStream.schema(tables.SCHEMAS[table]).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    reader = spark.readStream.schema(tables.SCHEMAS[table]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
     return reader.parquet(watchable_path(tables.table_path(data_dir, table)))
 
 
@@ -314,7 +315,9 @@ def _label_changes(windows: Callable[[DataFrame], DataFrame]) -> WindowedOutput:
 
 
 def _run_event_job(spark: SparkSession, data_dir: str, name: str, topics, windows: WindowedOutput | None) -> EventTimeJob:
-    job = EventTimeJob(new_work_dir(spark, name), _decoded_rows(topics), 30, windows)
+    work = new_work_dir(spark, name)
+    starts = first_offsets(tables.topic_log(spark, data_dir).where(F.col("topic").isin(*[f.topic for f in topics])))
+    job = EventTimeJob(work, _decoded_rows(topics), 30, windows, ArrivalBuffer(f"{work}/arrival", starts))
     job.run(_log_stream(spark, data_dir, topics))
     job.flush_open_windows(spark)
     return job

@@ -1,9 +1,14 @@
 """Streaming jobs against plain-Python reference implementations on the smallest tables."""
 
+import os
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from hostpulse.model import CPU, CPU_MEM_RULE, MEM
+from hostpulse.operators.alerts import report_rows
+from hostpulse.sources.topics import subscribe
 from hostpulse.streaming import jobs
 from hostpulse.plans import messages
 
@@ -81,15 +86,11 @@ def _staged_log(spark, folder, tmp_path, parts=4):
 
 
 def test_event_time_job_across_batches(spark, small_dir, tmp_path):
-    from hostpulse.model import CPU, MEM
-    from hostpulse.sources.topics import subscribe
     from hostpulse.streaming.event_time import EventTimeJob, WindowedOutput
-    from hostpulse.operators.alerts import report_rows
-    from hostpulse.model import CPU_MEM_RULE
 
     source = _staged_log(spark, small_dir, tmp_path)
     job = EventTimeJob(str(tmp_path / "job"), jobs._decoded_rows((CPU, MEM)), 30, WindowedOutput(jobs._cpu_mem_windows, 30))
-    job.run(subscribe(spark, source, [CPU.topic, MEM.topic], max_files_per_trigger=1))
+    job.run(subscribe(spark, source, [CPU.topic, MEM.topic], max_bytes_per_trigger=1))
     job.flush_open_windows(spark)
     rows = brute.flag_late(brute.consumed(small_dir, {"topic-cpu", "topic-mem"}))
     expect = {(s, brute.clock_text(w)): v for (s, w), v in brute.cpu_mem_windows(rows).items()}
@@ -97,6 +98,37 @@ def test_event_time_job_across_batches(spark, small_dir, tmp_path):
     assert got == expect
     closed = spark.read.parquet(str(tmp_path / "job" / "closed")).select("batch").distinct().count()
     assert closed >= 2
+    # Only the rows that open windows may need are kept, for the last batch and the one before it.
+    stored = spark.read.parquet(str(tmp_path / "job" / "needed"))
+    assert stored.select("batch").distinct().count() == 2
+    assert stored.agg(F.max("event_us") - F.min("event_us")).first()[0] <= 7200 * 1_000_000 and stored.count() < len(rows) / 10
+
+
+def test_files_in_any_order_give_the_same_windows(spark, small_dir, tmp_path):
+    from hostpulse.streaming.arrival_order import ArrivalBuffer, first_offsets
+    from hostpulse.streaming.event_time import EventTimeJob, WindowedOutput
+
+    source = _staged_log(spark, small_dir, tmp_path)
+    # A stream takes its oldest files first.
+    for at, part in enumerate((2, 0, 3, 1)):
+        for file in (tmp_path / "inbox" / f"part{part}").iterdir():
+            os.utime(file, (1_000_000 + at, 1_000_000 + at))
+    topics = [CPU.topic, MEM.topic]
+    starts = first_offsets(spark.read.parquet(source).where(F.col("topic").isin(topics)))
+
+    def run():
+        buffer = ArrivalBuffer(str(tmp_path / "job" / "arrival"), starts)
+        job = EventTimeJob(str(tmp_path / "job"), jobs._decoded_rows((CPU, MEM)), 30, WindowedOutput(jobs._cpu_mem_windows, 30), buffer)
+        job.run(subscribe(spark, source, topics, max_bytes_per_trigger=1))
+        job.flush_open_windows(spark)
+        return job
+
+    job = run()
+    rows = brute.flag_late(brute.consumed(small_dir, set(topics)))
+    expect = {(s, brute.clock_text(w)): v for (s, w), v in brute.cpu_mem_windows(rows).items()}
+    found = report_rows(job.windows_result(spark), CPU_MEM_RULE).collect()
+    assert {(r.server_id, r.window_start): (r.avg_cpu, r.avg_mem, r.alert) for r in found} == expect and len(found) == len(expect)
+    assert job.drop_counts(spark).agg(F.sum("dropped")).first()[0] == sum(r["late"] for r in rows)
 
 
 def test_retry_filter_across_batches(spark, small_dir, tmp_path):
