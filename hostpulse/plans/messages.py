@@ -8,6 +8,7 @@ as a headed CSV folder. The audits count, deduplicate and reconcile messages.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -249,7 +250,6 @@ def _land(spark: SparkSession, data_dir: str, job: str, families) -> str:
     out = os.path.join(work, "landed")
     stream = subscribe(spark, tables.table_path(data_dir, "topic_log"), [f.topic for f in families])
     landing.run_landing(stream, out, os.path.join(work, "checkpoint"), families)
-    landing.save_received_counts(spark, out)
     return out
 
 
@@ -285,18 +285,17 @@ def resume_landing_after_stop(spark: SparkSession, data_dir: str, stop_at: str =
     landing.run_landing(subscribe(spark, os.path.join(inbox, "*"), topics), out, ckpt)
     log.where(~(F.col("arrived_at") < cut)).write.mode("append").parquet(os.path.join(inbox, "after"))
     landing.run_landing(subscribe(spark, os.path.join(inbox, "*"), topics), out, ckpt)
-    landing.save_received_counts(spark, out)
     return landing.read_ledger(spark, out).select("topic", "kafka_partition", "kafka_offset", "ts", "server_id", *MEASURES)
 
 
-def ingest_host_metrics_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Producer and both consumers: wide rows through the four topics into the landed family files.
+def ingest(spark: SparkSession, wide: DataFrame, job: str) -> str:
+    """Producer and both consumers: the rows of a wide export through the four topics into landed family files.
 
-    Returns one row per landed family row, read back from the CSV folders.
+    Returns the folder of the landed files; the counts sent and received per topic are written beside them.
     """
-    work = new_work_dir(spark, "ingest")
+    work = new_work_dir(spark, job)
     topics_dir, out = os.path.join(work, "topics"), os.path.join(work, "landed")
-    sent = publish(metric_messages(spark, data_dir).select("topic", "msg_value"), topics_dir, topics=[f.topic for f in FAMILIES])
+    sent = publish(split_families(typed_wide(wide)).select("topic", "msg_value"), topics_dir, topics=[f.topic for f in FAMILIES])
     save_counts(spark, os.path.join(work, "sent_counts"), sent)
     # The file transport carries no broker positions; the landing ledger
     # records the batch time as arrival and leaves positions empty.
@@ -310,20 +309,18 @@ def ingest_host_metrics_end_to_end(spark: SparkSession, data_dir: str) -> DataFr
         "msg_value",
     )
     landing.run_landing(stream, out, os.path.join(work, "checkpoint"))
-    landing.save_received_counts(spark, out)
+    return out
+
+
+def ingest_host_metrics_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Producer and both consumers: wide rows through the four topics into the landed family files.
+
+    Returns one row per landed family row, read back from the CSV folders.
+    """
+    out = ingest(spark, tables.host_metrics(spark, data_dir), "ingest")
     parts = []
     for fam in FAMILIES:
         rows = landing.read_landed_family(spark, out, fam.name)
-        parts.append(
-            rows.select(
-                F.lit(fam.name).alias("family"),
-                "ts",
-                "server_id",
-                *[(parse_double(m) if m in fam.measures else F.lit(None).cast("double")).alias(m) for m in MEASURES],
-            )
-        )
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
-
+        measures = [(parse_double(m) if m in fam.measures else F.lit(None).cast("double")).alias(m) for m in MEASURES]
+        parts.append(rows.select(F.lit(fam.name).alias("family"), "ts", "server_id", *measures))
+    return reduce(DataFrame.unionByName, parts)

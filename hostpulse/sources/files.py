@@ -29,6 +29,12 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """Bytes in all files below ``path``."""
+    hpath, fs = _fs(spark, path)
+    return fs.getContentSummary(hpath).getLength()
+
+
 def list_dirs(spark: SparkSession, root: str) -> list[str]:
     """Names of the folders directly below ``root`` (empty when it does not exist)."""
     hpath, fs = _fs(spark, root)

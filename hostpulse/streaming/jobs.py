@@ -59,7 +59,6 @@ def stream_land_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream_land")
     out = os.path.join(work, "landed")
     landing.run_landing(_log_stream(spark, data_dir, FAMILIES), out, os.path.join(work, "checkpoint"))
-    landing.save_received_counts(spark, out)
     return landing.read_ledger(spark, out).select("topic", "kafka_partition", "kafka_offset", "ts", "server_id", *MEASURES)
 
 
