@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 from math import log2
@@ -13,10 +14,12 @@ from pyspark.sql import functions as F
 from hostpulse.llm.common import map_texts
 from hostpulse.sources.tables import read_table
 
-# Elements without readable text, skipped with all that they hold.
-UNREAD = "script|style|title|textarea|noscript|template|svg|math|iframe|object|select"
+# Elements without readable text, skipped with all that they hold. The first ones run to the end of the page if they are never closed.
+RAW_TEXT = frozenset("script style title textarea iframe".split())
+UNREAD = RAW_TEXT | frozenset("noscript template svg math object select".split())
+CLOSED = {name: re.compile(rf"</{name}\s*>", re.I) for name in UNREAD}
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({UNREAD})\b[^>]*+>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*+)((?:[^\"'>]|\"[^\"]*+\"|'[^']*+')*+)>|</?[a-z!?][^>]*+(?:>|\Z)",
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/>]*+)((?:[^\"'>]|\"[^\"]*+\"|'[^']*+')*+)>|</?[a-z!?][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -41,6 +44,8 @@ LAYOUT_STARTS = frozenset("has with no without".split())
 # Weights of the block classifier, in natural log-odds, and of the smoothness edges. A name alone is weak enough
 # for a block's length and neighbours to outweigh it.
 BIAS, PER_DOUBLING, LINKS, IN_ARTICLE, IN_ASIDE, NAMED_ASIDE = -1.0, 0.5, -4.0, 4.0, -12.0, -4.0
+# Log-odds from which a block counts as running text, and what they add to short blocks in the same container.
+RUNNING_TEXT, BESIDE_TEXT = 0.5, 2.0
 NEIGHBOURS, SIBLINGS = 1.0, 0.5
 
 
@@ -85,7 +90,8 @@ def _names_aside(label: str, in_article: bool) -> bool:
 def _opened(name: str, attributes: str, parent: Element, begun: bool) -> Element:
     """A new element in ``parent``; ``begun`` tells whether the page has had an article or main element."""
     labels = [label for found in ATTRIBUTE.findall(attributes) for label in "".join(found).lower().split()] if attributes else []
-    article = name in ARTICLE or any(not ARTICLE_WORDS.isdisjoint(re.split(r"[^a-z]+", label)) for label in labels)
+    # The classes of a body tell what kind of page it is, not what it holds.
+    article = name in ARTICLE or name not in ("html", "body") and any(not ARTICLE_WORDS.isdisjoint(re.split(r"[^a-z]+", label)) for label in labels)
     # A header inside an article holds its headline; elsewhere it is the site's.
     aside = parent.aside or name in ASIDE or (name == "header" and not parent.article)
     named = parent.named
@@ -111,27 +117,48 @@ def blocks_of(html: str) -> list[Block]:
             blocks.append(Block(text, sum(len(t.strip()) for t, linked in run if linked), place))
         run.clear()
 
+    # Open elements by name, so that a closing tag without an opening one is passed over at once.
+    opened: Counter[str] = Counter()
+    never_closed: set[str] = set()
+
+    def climb(to: Element) -> Element:
+        element = at
+        while element is not to:
+            opened[element.name] -= 1
+            element = element.parent
+        return to
+
     end = 0
-    for token in TOKEN.finditer(html):
+    while token := TOKEN.search(html, end):
         if token.start() > end:
             if not run:
                 place = at
             run.append((unescape(html[end : token.start()]), at.link))
         end = token.end()
-        closing, name, attributes = token.group(2, 3, 4)
+        closing, name, attributes = token.groups()
         if name is None:
             continue
         name = name.lower()
+        if name in UNREAD:
+            if not closing and name not in never_closed and not (name in ("svg", "math") and attributes.endswith("/")):
+                close = CLOSED[name].search(html, end)
+                if close:
+                    end = close.end()
+                elif name in RAW_TEXT:
+                    end = len(html)
+                else:
+                    never_closed.add(name)
+            continue
         if name == "br":
             run.append((" ", False))
         if name not in INLINE and name != "br":
             flush()
         if closing:
-            open_element = at
-            while open_element is not root and open_element.name != name:
-                open_element = open_element.parent
-            if open_element is not root:
-                at = open_element.parent
+            if opened[name]:
+                open_element = at
+                while open_element.name != name:
+                    open_element = open_element.parent
+                at = climb(open_element.parent)
         elif name not in VOID:
             ended = ENDS.get(name)
             if ended:
@@ -139,8 +166,9 @@ def blocks_of(html: str) -> list[Block]:
                 while open_element.name in INLINE:
                     open_element = open_element.parent
                 if open_element.name in ended.split():
-                    at = open_element.parent
+                    at = climb(open_element.parent)
             at = _opened(name, attributes, at, begun)
+            opened[name] += 1
             begun = begun or (name in ARTICLE and not at.aside)
     if end < len(html):
         if not run:
@@ -167,6 +195,22 @@ def _container(element: Element) -> Element:
     return element.parent or element
 
 
+def _beside_text(blocks: list[Block], odds: list[float]) -> list[float]:
+    """``odds``, higher for short blocks in an element that holds running text: the headline and lists of an article without an article tag."""
+    textual = {id(_container(b.parent)) for b, o in zip(blocks, odds) if o >= RUNNING_TEXT and _container(b.parent).name not in ("", "html", "body")}
+    raised = []
+    for block, o in zip(blocks, odds):
+        # Lists and headings lie at most a few elements below the text's container.
+        element = block.parent
+        for _ in range(4):
+            if element is None or id(element) in textual:
+                break
+            element = element.parent
+        plain = not (block.parent.aside or block.parent.named or block.linked or element is None or id(element) not in textual)
+        raised.append(o + BESIDE_TEXT if plain and o < RUNNING_TEXT else o)
+    return raised
+
+
 def _steps_apart(a: Element, b: Element) -> int:
     """Elements between two places in the page's tree, by way of their nearest common ancestor."""
     steps = 0
@@ -254,12 +298,16 @@ def main_text(html: str) -> str:
         if container in last:
             edges.append((last[container], i, SIBLINGS))
         last[container] = i
-    kept = source_side([log_odds(b) for b in blocks], edges)
+    kept = source_side(_beside_text(blocks, [log_odds(b) for b in blocks]), edges)
     return "\n".join(b.text for b, keep in zip(blocks, kept) if keep)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
-    """``(id, text)`` for every row of ``pages``: the main text of its whole HTML; empty for null."""
+    """``(id, text)`` for every row of ``pages``: the main text of its whole HTML.
+
+    Null and empty pages have an empty text. Repeated rows and null ids are
+    treated like any others; an empty table gives an empty result.
+    """
     return map_texts(pages, id_col, html_col, lambda pages: [[main_text(p) for p in pages]], "text string")
 
 

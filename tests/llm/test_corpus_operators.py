@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -332,6 +333,34 @@ def test_class_names_do_not_hide_an_article():
     assert html_text.main_text(f'<article>{body}<p class="notice">{long}</p>{body}</article>') == f"{text}\n{long}\n{text}"
 
 
+# Made-up running text for the page tests.
+RUNNING = "The old bridge over the river was built again last year, after a long talk among all the people who live in the two towns."
+
+
+def test_similar_tag_names_do_not_swallow_the_page():
+    for start in ("<svg-icon>", "<title-bar>x</title-bar>", '<svg width="1" />', "<template>", "<svg>"):
+        assert html_text.main_text(f"<article>{start}<p>{RUNNING}</p><p>No.</p></article>").endswith(f"{RUNNING}\nNo.")
+    assert html_text.main_text(f"<article><p>{RUNNING}</p><script>let a = 1; <p>{RUNNING}</p></article>") == RUNNING
+
+
+def test_body_classes_do_not_make_the_whole_page_an_article():
+    site = "<header><h2>The Daily Page</h2><p>News from the valley</p></header>"
+    assert html_text.main_text(f'<body class="single single-post">{site}<article><p>{RUNNING}</p></article></body>') == RUNNING
+
+
+def test_article_in_a_plain_element_keeps_its_short_blocks():
+    inside = f"<h1>Stone bridge</h1><p>{RUNNING}</p><ul><li>Oak</li><li>Iron nails</li></ul>"
+    page = f'<body><div><a href="/">Home</a></div><div>{inside}</div><div>Copyright us</div></body>'
+    assert html_text.main_text(page) == f"Stone bridge\n{RUNNING}\nOak\nIron nails"
+
+
+def test_unmatched_closing_tags_take_little_time():
+    page = "<div>" * 20_000 + "</b>" * 25_000 + f"<p>{RUNNING}</p>"
+    started = time.process_time()
+    assert html_text.main_text(page) == RUNNING
+    assert time.process_time() - started < 2
+
+
 def test_minimum_cut_is_minimal():
     rng = random.Random(9)
     for _ in range(150):
