@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ WORD = re.compile(r"\w+")
 # Words of the shortest item that is looked for.
 SHORTEST = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
-# Characters of benchmark text that one run sends to every task.
+# Characters of benchmark text that are sent to every task at once.
 MAX_BENCHMARK = 50_000_000
 TEXTS_AT_ONCE = 500
 
@@ -150,17 +152,24 @@ def find_benchmark(
     at least ``similarity`` must, the item is aligned with the document's words;
     ``similarity`` is the alignment's score as a part of that of an exact copy.
     Case and punctuation don't count. Null texts count as empty, and items of
-    fewer than SHORTEST words match nothing. The documents are read once and
-    never shuffled. A benchmark of more than MAX_BENCHMARK characters is
-    refused; check it in parts.
+    fewer than SHORTEST words match nothing. Repeated rows and null ids give
+    rows like any others, and an empty table on either side gives an empty
+    result. The documents are never shuffled. They are read once for every
+    MAX_BENCHMARK characters of benchmark text, whose items are looked for
+    part by part.
     """
-    context = docs.sparkSession.sparkContext
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))
-    if (items.agg(F.sum(F.char_length("text"))).first()[0] or 0) > MAX_BENCHMARK:
-        raise ValueError(f"the benchmark has more than {MAX_BENCHMARK} characters; check it in parts")
+    parts = max(1, ceil((items.agg(F.sum(F.char_length("text"))).first()[0] or 0) / MAX_BENCHMARK))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    part = F.pmod(F.xxhash64("item", "text"), F.lit(parts))
+    return reduce(DataFrame.unionByName, [_find_items(texts, items.where(part == i), similarity) for i in range(parts)])
+
+
+def _find_items(texts: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
+    """``find_benchmark`` for ``items`` (``item, text``) that fit in every task's memory."""
+    context, kind = texts.sparkSession.sparkContext, items.schema["item"].dataType.simpleString()
     items = items.toArrow()
     seeds = context.broadcast(index_items(items["text"].to_pylist(), similarity))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,9 +179,8 @@ def find_benchmark(
                 rows, numbers, scores = zip(*found) if found else ((), (), ())
                 yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows, pa.int64())), pa.array(numbers, pa.int32()), pa.array(scores, pa.float64())], ["id", "number", "similarity"])
 
-    found = texts.mapInArrow(of_batches, f"id {docs.schema[id_col].dataType.simpleString()}, number int, similarity double")
-    kind = benchmark.schema[item_col].dataType.simpleString()
-    names = docs.sparkSession.createDataFrame(list(enumerate(items["item"].to_pylist())), f"number int, item_id {kind}")
+    found = texts.mapInArrow(of_batches, f"id {texts.schema["id"].dataType.simpleString()}, number int, similarity double")
+    names = texts.sparkSession.createDataFrame(list(enumerate(items["item"].to_pylist())), f"number int, item_id {kind}")
     return found.join(F.broadcast(names), "number").select("id", "item_id", "similarity")
 
 

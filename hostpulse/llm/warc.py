@@ -63,18 +63,25 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     The payload is an HTTP response body in chunked transfer coding; null counts
     as empty. Of equal payloads of at least ``least_bytes`` bytes, the row with
     the largest id is written in full and the others as revisits that refer to
-    it. A block longer than SEGMENT_BYTES is continued in further records. Ids
-    have to be unique; rows without one are written in full under an empty name.
+    it. A block longer than SEGMENT_BYTES is continued in further records. Rows
+    without an id are written in full. Where several rows share an id, or have
+    none, their records get names of their own beside it, so each comes back; a
+    reference to such an id names the id alone. An empty table writes no records.
     """
     payload = F.coalesce(F.col(payload_col), F.lit("")).cast("binary")
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"))
     rows = rows.withColumn("bytes", F.octet_length("payload")).withColumn("digest", base32_sha1(F.col("payload")))
     digests = rows.where((F.col("bytes") >= least_bytes) & F.col("id").isNotNull()).select("id", "digest").checkpoint()
     groups = digests.groupBy("digest").agg(F.max("id").alias("first"), F.count("*").alias("n")).where("n > 1").checkpoint()
-    revisits = join_groups(digests, groups, "digest", "n", "id").where("id <> first").select("id", "first").checkpoint()
-    rows = join_ids(rows, revisits, "id", "left")
-
-    urn = lambda c: F.concat(F.lit("<urn:capture:"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">"))
+    revisits = join_groups(digests, groups, "digest", "n", "id").where("id <> first")
+    # Several rows may share an id, so a revisit is told by its id and payload.
+    revisits = revisits.select(F.struct("id", "digest").alias("key"), "first").distinct().checkpoint()
+    rows = join_ids(rows.withColumn("key", F.struct("id", "digest")), revisits, "key", "left").drop("key")
+    shared = rows.groupBy("id").count().where("count > 1 AND id IS NOT NULL").select("id", F.lit(True).alias("shared")).checkpoint()
+    rows = join_ids(rows, shared, "id", "left")
+    rows = rows.withColumn("own", F.when(F.col("id").isNull() | F.col("shared"), F.concat(F.lit("-copy:"), F.expr("uuid()"))).otherwise(""))
+
+    urn = lambda c, own=F.lit(""): F.concat(F.lit("<urn:capture"), own, F.lit(":"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">"))
     chunk = lambda c: F.concat(F.hex(F.octet_length(c)).cast("binary"), F.lit(b"\r\n"), c, F.lit(b"\r\n"))
     body = F.aggregate(F.transform(_pieces(F.col("payload"), CHUNK_BYTES), chunk), F.lit(b""), lambda a, b: F.concat(a, b), lambda a: F.concat(a, F.lit(b"0\r\n\r\n")))
     start = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
@@ -88,14 +95,14 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     header = F.concat(
         F.lit("WARC/1.1\r\n"),
         _header("WARC-Type", F.when(~first, "continuation").when(repeated, "revisit").otherwise("response")),
-        _header("WARC-Record-ID", F.when(first, urn(F.col("id"))).otherwise(urn(F.concat_ws(":", "id", "at")))),
+        _header("WARC-Record-ID", F.when(first, urn(F.col("id"), F.col("own"))).otherwise(urn(F.concat_ws(":", "id", "at"), F.col("own")))),
         _header("WARC-Date", F.lit(datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))),
         _header("WARC-Target-URI", F.col("url")),
         _header("WARC-Payload-Digest", F.when(first, F.concat(F.lit("sha1:"), "digest"))),
         _header("WARC-Profile", F.when(repeated, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         _header("WARC-Refers-To", F.when(repeated, urn(F.col("first")))),
         _header("WARC-Segment-Number", F.when(parts > 1, F.col("at") + 1)),
-        _header("WARC-Segment-Origin-ID", F.when(~first, urn(F.col("id")))),
+        _header("WARC-Segment-Origin-ID", F.when(~first, urn(F.col("id"), F.col("own")))),
         _header("WARC-Segment-Total-Length", F.when((parts > 1) & (F.col("at") == parts - 1), F.octet_length("block"))),
         _header("Content-Type", F.when(first, "application/http; msgtype=response")),
         _header("Content-Length", F.octet_length("part")),
@@ -231,7 +238,7 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
 
     schema = "record_id string, target_uri string, record_type string, refers_to string, payload_digest string, complete boolean, payload binary, payload_bytes long"
     found = found.select(*columns).mapInArrow(of_batches, schema)
-    name = lambda c: F.nullif(F.regexp_extract(c, r"^<urn:capture:(.*)>$", 1), F.lit(""))
+    name = lambda c: F.nullif(F.regexp_extract(c, r"^<urn:capture(?:-copy:[0-9a-f-]{36})?:(.*)>$", 1), F.lit(""))
     return found.select(
         name("record_id").alias("id"), F.col("target_uri").alias("url"), "record_type", name("refers_to").alias("refers_to"),
         F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"), "payload", "payload_bytes", "complete",

@@ -135,7 +135,8 @@ def whiten(vectors: DataFrame, id_col: str, vector_col: str, components: int = 3
     has none. An empty table gives an empty result.
     """
     whole = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<bigint>").alias("vector"))
-    whole = whole.where(F.col("vector").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
+    # Each block of components reads the vectors twice.
+    whole = whole.where(F.col("vector").isNotNull() & F.forall("vector", lambda x: x.isNotNull())).checkpoint()
     length = whole.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
     kind = vectors.schema[id_col].dataType.simpleString()
     schema = f"id {kind}, n bigint, deviation bigint, whitened array<double>, explained array<double>, identity_error double"

@@ -333,6 +333,26 @@ def test_class_names_do_not_hide_an_article():
     assert html_text.main_text(f'<article>{body}<p class="notice">{long}</p>{body}</article>') == f"{text}\n{long}\n{text}"
 
 
+def test_large_benchmarks_are_searched_in_parts(spark, monkeypatch):
+    rng = random.Random(2)
+    items = [" ".join(f"w{rng.randrange(300)}" for _ in range(20)) for _ in range(12)]
+    docs = spark.createDataFrame([(i, f"{prose(rng, 30)} {items[i % 12]}") for i in range(24)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    monkeypatch.setattr(decontamination, "MAX_BENCHMARK", 300)
+    found = decontamination.find_benchmark(docs, benchmark).collect()
+    assert sorted((r.id, r.item_id) for r in found) == [(i, i % 12) for i in range(24)]
+
+
+def test_long_pages_that_share_an_id_or_have_none_come_back_whole(spark, tmp_path):
+    long = [letter * 90_000 for letter in "abcd"]
+    rows = [(1, long[0]), (1, long[1]), (1, long[1]), (None, long[2]), (None, long[2]), (None, long[3]), (2, "short"), (3, long[0])]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, html string").withColumn("url", F.lit("u")), f"{tmp_path}/w")
+    found = [(r.id, r.record_type, r.refers_to, bytes(r.payload).decode()) for r in warc.read_captures(spark, f"{tmp_path}/w").where("complete").collect()]
+    # The first text belongs to ids 1 and 3, so the row with id 1 refers to the other.
+    full = [(None if i is None else str(i), "response", None, text) for i, text in rows[1:]]
+    assert sorted(found, key=str) == sorted([("1", "revisit", "3", ""), *full], key=str)
+
+
 # Made-up running text for the page tests.
 RUNNING = "The old bridge over the river was built again last year, after a long talk among all the people who live in the two towns."
 
