@@ -294,44 +294,38 @@ def learned_alert_thresholds(
 
 
 def cpu_mem_correlation_per_server(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per server, the Pearson correlation of CPU and memory over joined pairs.
+    """Per server, the Pearson correlation of CPU and memory over joined pairs."""
+    return pair_correlation(tables.landed(spark, data_dir, "cpu"), tables.landed(spark, data_dir, "mem"))
 
-    Pair moments come from per-key sums (a key with ``m`` cpu and ``n`` mem
-    rows weights each side by the other's count), so repeated keys never
-    expand into their ``m * n`` pairs. Sums are exact decimals; a constant
-    side is detected from its minimum and maximum rather than from a
-    floating-point variance.
+
+def pair_correlation(cpu_raw: DataFrame, mem_raw: DataFrame) -> DataFrame:
+    """``server_id, pairs, correlation`` over the pairs of two family tables.
+
+    Each key is reduced to the count, mean and variance of either side, so
+    repeated keys never expand into their ``m * n`` pairs. Deviations are taken
+    from the server's means, in units of its range, so that neither tiny nor
+    huge measures lose their digits. A constant side is told by its minimum and
+    maximum rather than by a rounded variance.
     """
-    cpu = typed_samples(tables.landed(spark, data_dir, "cpu"), ["cpu_pct"]).where(F.col("cpu_pct").isNotNull())
-    mem = typed_samples(tables.landed(spark, data_dir, "mem"), ["mem_pct"]).where(F.col("mem_pct").isNotNull())
-    cx = cpu.groupBy("server_id", "ts").agg(
-        F.count(F.lit(1)).alias("nx"), F.sum("cpu_pct").alias("sx"), F.sum(F.col("cpu_pct") * F.col("cpu_pct")).alias("sxx"),
-        F.min("cpu_pct").alias("minx"), F.max("cpu_pct").alias("maxx"),
-    )
-    my = mem.groupBy("server_id", "ts").agg(
-        F.count(F.lit(1)).alias("ny"), F.sum("mem_pct").alias("sy"), F.sum(F.col("mem_pct") * F.col("mem_pct")).alias("syy"),
-        F.min("mem_pct").alias("miny"), F.max("mem_pct").alias("maxy"),
-    )
-    j = cx.join(my, ["server_id", "ts"])
-    g = j.groupBy("server_id").agg(
-        F.sum(F.col("nx") * F.col("ny")).alias("n"),
-        F.sum(_as_double("sx") * _as_double("ny")).alias("Sx"),
-        F.sum(_as_double("sy") * _as_double("nx")).alias("Sy"),
-        F.sum(_as_double("sx") * _as_double("sy")).alias("Sxy"),
-        F.sum(_as_double("sxx") * _as_double("ny")).alias("Sxx"),
-        F.sum(_as_double("syy") * _as_double("nx")).alias("Syy"),
-        (F.min("minx") == F.max("maxx")).alias("flat_x"),
-        (F.min("miny") == F.max("maxy")).alias("flat_y"),
-    )
-    n = F.col("n").cast("double")
-    cov = n * F.col("Sxy") - F.col("Sx") * F.col("Sy")
-    vx = n * F.col("Sxx") - F.col("Sx") * F.col("Sx")
-    vy = n * F.col("Syy") - F.col("Sy") * F.col("Sy")
-    corr = F.when(
-        (F.col("n") >= 2) & ~F.col("flat_x") & ~F.col("flat_y") & (vx > 0) & (vy > 0),
-        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(vx * vy))),
-    )
-    return g.select("server_id", F.col("n").cast("bigint").alias("pairs"), corr.alias("correlation"))
+    cpu = typed_samples(cpu_raw, ["cpu_pct"], "double").withColumnRenamed("cpu_pct", "x")
+    mem = typed_samples(mem_raw, ["mem_pct"], "double").withColumnRenamed("mem_pct", "y")
+    moments = [c for v in ("x", "y") for c in (F.count(v).alias(f"n{v}"), F.avg(v).alias(f"mean_{v}"), F.var_pop(v).alias(f"var_{v}"), F.min(v).alias(f"min_{v}"), F.max(v).alias(f"max_{v}"))]
+    keys = cpu.unionByName(mem, allowMissingColumns=True).groupBy("server_id", "ts").agg(*moments).where("nx > 0 AND ny > 0")
+    keys = keys.withColumn("n", F.col("nx") * F.col("ny"))
+    centres = [
+        c
+        for v in ("x", "y")
+        for c in ((F.sum(F.col("n") * F.col(f"mean_{v}")) / F.sum("n")).alias(f"centre_{v}"), (F.max(f"max_{v}") - F.min(f"min_{v}")).alias(f"range_{v}"))
+    ]
+    servers = keys.groupBy("server_id").agg(F.sum("n").alias("pairs"), *centres)
+
+    from_centre = {v: (F.col(f"mean_{v}") - F.col(f"centre_{v}")) / F.col(f"range_{v}") for v in ("x", "y")}
+    within = {v: F.col(f"var_{v}") / F.col(f"range_{v}") / F.col(f"range_{v}") for v in ("x", "y")}
+    spread = [F.sum(F.col("n") * (within[v] + from_centre[v] * from_centre[v])).alias(f"s{v}{v}") for v in ("x", "y")]
+    varied = keys.join(servers.where("range_x > 0 AND range_y > 0"), "server_id")
+    sums = varied.groupBy("server_id").agg(F.sum(F.col("n") * from_centre["x"] * from_centre["y"]).alias("sxy"), *spread)
+    correlation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
+    return servers.join(sums, "server_id", "left").select("server_id", "pairs", F.when(F.col("sxy").isNotNull(), correlation).alias("correlation"))
 
 
 def decoded_cpu_mem_table(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
@@ -351,10 +345,6 @@ def decoded_cpu_mem_table(spark: SparkSession, data_dir: str, work: str) -> Data
     return read_or_empty(spark, path, schema)
 
 
-def _as_double(name: str) -> Column:
-    return F.col(name).cast("double")
-
-
 def _topic_cpu_mem(decoded: DataFrame):
     """Decoded cpu and mem messages as text family tables (measures as their shortest decimal text)."""
     ok = decoded.where(F.col("status") == STATUS_OK)

@@ -99,6 +99,24 @@ def day_over_day_alert_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.withColumn("share_change", F.col("alert_share") - F.col("previous_share"))
 
 
+def recurring_alerts(spark: SparkSession, data_dir: str, slot_minutes: int = 10) -> DataFrame:
+    """Per server, alerts that return in the same slot of the clock on two or more days: load to expect, not incidents."""
+    slot = F.floor(F.pmod(F.unix_timestamp("window_start"), F.lit(86_400)) / (slot_minutes * 60))
+    # One row per server, slot and day, however many windows it has.
+    days = multi_day_frame(spark, data_dir).groupBy("server_id", slot.alias("slot"), F.to_date("window_start").alias("day")).agg(
+        F.array_union(F.collect_set("cpu_mem_alert"), F.collect_set("net_disk_alert")).alias("alerts")
+    )
+    # The empty label stands for each day reported.
+    labels = days.select("server_id", "slot", F.explode(F.array_union("alerts", F.array(F.lit("")))).alias("alert"))
+    counts = labels.groupBy("server_id", "slot").agg(F.count_if(F.col("alert") == "").alias("days_reported"), F.collect_list(F.nullif("alert", F.lit(""))).alias("all"))
+    alerts = counts.select("server_id", "slot", "days_reported", F.explode("all").alias("alert"))
+    found = alerts.groupBy("server_id", "slot", "days_reported", "alert").agg(F.count("*").alias("days_alerting")).where("days_alerting > 1")
+    start = F.timestamp_add("MINUTE", F.col("slot") * slot_minutes, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return found.select(
+        "server_id", format_clock(start).alias("slot_start"), "alert", "days_alerting", "days_reported", (F.col("days_alerting") / F.col("days_reported")).alias("alert_share")
+    )
+
+
 def _distinct_samples(log: DataFrame, family: Family) -> DataFrame:
     """The samples that a family's messages carry, each once however often it was sent."""
     decoded = decode_messages(log.where(F.col("topic") == family.topic), parse_measure=parse_decimal)

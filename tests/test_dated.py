@@ -123,3 +123,19 @@ def test_network_label_changes_follow_the_windows(spark, small_dir):
         if before is not None and before[2] != label:
             expect.add((server, EPOCH + dt.timedelta(microseconds=us), before[2], label))
     assert {tuple(r) for r in jobs.stream_net_disk_transitions(spark, small_dir).collect()} == expect
+
+
+def test_recurring_alerts_count_days(spark, medium_dir):
+    from collections import defaultdict
+
+    reported, alerting = defaultdict(set), defaultdict(set)
+    for r in dated.multi_day_frame(spark, medium_dir).collect():
+        slot = (r.server_id, r.window_start.strftime("%H:") + f"{r.window_start.minute // 10}0:00")
+        reported[slot].add(r.window_start.date())
+        for alert in {r.cpu_mem_alert, r.net_disk_alert} - {""}:
+            alerting[(*slot, alert)].add(r.window_start.date())
+    expect = {k: (len(d), len(reported[k[:2]])) for k, d in alerting.items() if len(d) > 1}
+    found = dated.recurring_alerts(spark, medium_dir).collect()
+    assert expect and len(found) == len(expect)
+    assert {(r.server_id, r.slot_start, r.alert): (r.days_alerting, r.days_reported) for r in found} == expect
+    assert all(r.alert_share == r.days_alerting / r.days_reported for r in found)
