@@ -117,6 +117,46 @@ def recurring_alerts(spark: SparkSession, data_dir: str, slot_minutes: int = 10)
     )
 
 
+def quiet_periods(windows: DataFrame) -> DataFrame:
+    """Per server, the maximal stretches of its span that no alerting window covers, numbered from the longest.
+
+    ``windows`` has ``server_id, window_start, window_end`` and a boolean
+    ``alerting``; windows are of one length. The span of a server runs from its
+    first window's start to its last one's end. ``observed_seconds`` is the part
+    of a stretch that the server's windows cover: much less than the whole tells
+    a silent host from a calm one.
+    """
+    in_order = Window.partitionBy("server_id").orderBy("window_start")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    seconds = lambda a, b: F.timestamp_diff("SECOND", a, b)
+    start, end = F.col("window_start"), F.col("window_end")
+    # Seconds that windows cover up to this one's end, overlaps counted once.
+    news = windows.withColumn("gain", seconds(F.greatest(start, F.lag("window_end").over(in_order)), end))
+    covered = news.withColumn("covered", F.sum("gain").over(in_order))
+    marked = covered.select(
+        "*",
+        F.min("window_start").over(in_order).alias("span_start"),
+        F.last(F.when(F.col("alerting"), F.struct("window_end", "covered")), ignorenulls=True).over(earlier).alias("alert"),
+        F.lead("window_start").over(in_order).isNull().alias("is_last"),
+    )
+    since, before = F.coalesce("alert.window_end", "span_start"), F.coalesce("alert.covered", F.lit(0))
+    stretch = lambda a, b, observed: F.struct(a.alias("quiet_from"), b.alias("quiet_until"), observed.alias("observed_seconds"))
+    until_alert = F.when(F.col("alerting"), stretch(since, start, F.col("covered") - seconds(start, end) - before))
+    until_end = F.when(F.col("is_last") & ~F.col("alerting"), stretch(since, end, F.col("covered") - before))
+    found = marked.select("server_id", F.coalesce(until_alert, until_end).alias("quiet")).where("quiet.quiet_from < quiet.quiet_until")
+    found = found.select("server_id", "quiet.*").withColumn("quiet_seconds", seconds(F.col("quiet_from"), F.col("quiet_until")))
+    longest = Window.partitionBy("server_id").orderBy(F.desc("quiet_seconds"), "quiet_from")
+    return found.select(
+        "server_id", "quiet_from", "quiet_until", "quiet_seconds", "observed_seconds", F.row_number().over(longest).cast("bigint").alias("length_rank")
+    )
+
+
+def host_quiet_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per server, the stretches without an alert in either report, longest first, to pick maintenance windows."""
+    alerting = (F.col("cpu_mem_alert") != "") | (F.col("net_disk_alert") != "")
+    return quiet_periods(multi_day_frame(spark, data_dir).select("server_id", "window_start", "window_end", alerting.alias("alerting")))
+
+
 def _distinct_samples(log: DataFrame, family: Family) -> DataFrame:
     """The samples that a family's messages carry, each once however often it was sent."""
     decoded = decode_messages(log.where(F.col("topic") == family.topic), parse_measure=parse_decimal)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hostpulse.functions.clock import event_time_on_arrival_day, instant_seconds_between, utc_instant
@@ -19,6 +19,7 @@ from hostpulse.functions.parsing import clock_micros, parse_clock, parse_double
 from hostpulse.model import CPU, DISK, FAMILIES, MEASURES, MEM, NET
 from hostpulse.session import new_work_dir
 from hostpulse.sources import tables
+from hostpulse.sources.csv_files import write_csv
 from hostpulse.sources.files import save_counts
 from hostpulse.sources.topics import ENVELOPE_SCHEMA, publish, subscribe
 from hostpulse.streaming import landing
@@ -245,6 +246,64 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _times(rows: DataFrame, copies: str, at_once: int = 100_000) -> DataFrame:
+    """``rows``, each as often as its column ``copies`` says; no array holds more than ``at_once`` entries."""
+    blocks = rows.where(F.col(copies) > 0).withColumn("_block", F.explode(F.sequence(F.lit(0), F.floor((F.col(copies) - 1) / at_once))))
+    left = F.least(F.col(copies) - F.col("_block") * at_once, F.lit(at_once)).cast("int")
+    return blocks.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), left))).drop("_block", "_copy")
+
+
+def repair_landed(sent: DataFrame, landed: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Rewrite landed family files so that they hold every sample as often as it was sent; returns what changed.
+
+    ``sent`` has one row per decoded message (``family, ts, server_id`` and the
+    measures) and ``landed`` each family's rows as text. Below ``folder``, the
+    repaired files go to ``<family>``, as headed CSV, and rows taken out to
+    ``removed``, as text with a ``reason`` ('header' or 'extra') and their number.
+    Rows that stay keep their text. The result has a row for every sample whose
+    count changed. ``folder`` is to be new: the landed rows are read while it is written.
+    """
+    spark = sent.sparkSession
+    sample = ["family", "ts", "server_id", *MEASURES]
+    parts = []
+    for fam in FAMILIES:
+        rows = landed[fam.name]
+        header = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(c)) for c in fam.columns])
+        values = [(parse_double(m) if m in fam.measures else F.lit(None).cast("double")).alias(m) for m in MEASURES]
+        texts = F.struct(*[(F.col(m) if m in fam.measures else F.lit(None).cast("string")).alias(m) for m in MEASURES])
+        parts.append(rows.select(F.lit(fam.name).alias("family"), "ts", "server_id", *values, texts.alias("texts"), header.alias("header"), F.lit(False).alias("sent")))
+    texts = F.struct(*[F.col(m).cast("string").alias(m) for m in MEASURES])
+    parts.append(sent.select(*sample, texts.alias("texts"), F.lit(False).alias("header"), F.lit(True).alias("sent")))
+    # Counted first, so a sample that was repeated without end is a few rows from here on.
+    counts = reduce(DataFrame.unionByName, parts).groupBy(*sample, "texts", "header", "sent").agg(F.count("*").alias("n"))
+
+    of_sample = Window.partitionBy(*sample, "header")
+    total = lambda is_sent: F.coalesce(F.sum(F.when(F.col("sent") == is_sent, F.col("n"))).over(of_sample), F.lit(0))
+    in_order = of_sample.orderBy("sent", "texts")
+    plan = counts.select("*", total(True).alias("messages"), total(False).alias("landed"), F.row_number().over(in_order).alias("nth"),
+                         F.coalesce(F.sum("n").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
+    # Landed rows stay until there are as many as messages; messages fill up what is missing.
+    room = F.greatest(F.col("messages") - F.least("before", "landed"), F.lit(0))
+    stay = F.when(F.col("header"), 0).when(F.col("sent"), room).otherwise(F.least("n", room))
+    plan.withColumn("stay", stay).write.parquet(os.path.join(folder, "plan"))
+    plan = spark.read.parquet(os.path.join(folder, "plan"))
+
+    for fam in FAMILIES:
+        rows = _times(plan.where(F.col("family") == fam.name).select("ts", "server_id", *[f"texts.{m}" for m in fam.measures], "stay"), "stay")
+        write_csv(rows.select(*fam.columns), os.path.join(folder, fam.name))
+    removed = plan.where("NOT sent AND stay < n")
+    reason = F.when(F.col("header"), "header").otherwise("extra").alias("reason")
+    removed.select("family", "ts", "server_id", "texts.*", reason, (F.col("n") - F.col("stay")).alias("rows")).write.parquet(os.path.join(folder, "removed"))
+    changed = plan.where("NOT header AND nth = 1 AND messages <> landed")
+    return changed.select(*sample, "messages", "landed", (F.col("messages") - F.col("landed")).alias("change"))
+
+
+def repair_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the landed family files back in line with the message log: add samples never landed, remove extra rows."""
+    landed = {fam.name: tables.landed(spark, data_dir, fam.name) for fam in FAMILIES}
+    return repair_landed(_message_tuples(spark, data_dir), landed, new_work_dir(spark, "repair_landed_files"))
+
+
 def _land(spark: SparkSession, data_dir: str, job: str, families) -> str:
     work = new_work_dir(spark, job)
     out = os.path.join(work, "landed")

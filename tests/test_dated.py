@@ -139,3 +139,27 @@ def test_recurring_alerts_count_days(spark, medium_dir):
     assert expect and len(found) == len(expect)
     assert {(r.server_id, r.slot_start, r.alert): (r.days_alerting, r.days_reported) for r in found} == expect
     assert all(r.alert_share == r.days_alerting / r.days_reported for r in found)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_quiet_periods_are_what_alerts_leave(spark, scale):
+    # Every window starts at a multiple of ten seconds, so a server's time is checked in steps of ten.
+    windows = {}
+    for r in dated.multi_day_frame(spark, data_dir(scale)).collect():
+        at = (r.window_start - EPOCH) // dt.timedelta(seconds=10)
+        windows.setdefault(r.server_id, {})[at] = (r.cpu_mem_alert, r.net_disk_alert) != ("", "")
+    expect = []
+    for server, alerts in windows.items():
+        seen = {a + i for a in alerts for i in range(3)}
+        loud = {a + i for a, alert in alerts.items() if alert for i in range(3)}
+        stretches, begin = [], None
+        for at in range(min(seen), max(seen) + 2):
+            quiet = at <= max(seen) and at not in loud
+            if quiet and begin is None:
+                begin = at
+            elif not quiet and begin is not None:
+                stretches.append((begin, at, 10 * len(seen.intersection(range(begin, at)))))
+                begin = None
+        for rank, (a, b, observed) in enumerate(sorted(stretches, key=lambda s: (s[0] - s[1], s[0])), 1):
+            expect.append((server, *[EPOCH + dt.timedelta(seconds=10 * t) for t in (a, b)], 10 * (b - a), observed, rank))
+    assert expect and sorted(tuple(r) for r in dated.host_quiet_periods(spark, data_dir(scale)).collect()) == sorted(expect)

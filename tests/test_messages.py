@@ -259,3 +259,37 @@ def test_landed_family_files_are_headed_in_fixed_order(spark, small_dir):
         parts = [p for p in glob.glob(os.path.join(runs[-1], fam, "*", "part-*.csv")) if os.path.getsize(p) > 0]
         assert parts
         assert all(open(p, encoding="utf-8").readline().rstrip("\n") == header for p in parts)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_repaired_files_hold_what_was_sent(spark, scale, tmp_path):
+    from hostpulse.model import FAMILIES
+    from hostpulse.sources import tables
+    from hostpulse.sources.csv_files import read_family_csv
+
+    folder = data_dir(scale)
+    sent = messages._message_tuples(spark, folder).checkpoint()
+    landed = {f.name: tables.landed(spark, folder, f.name) for f in FAMILIES}
+    changes = messages.repair_landed(sent, landed, f"{tmp_path}/first").collect()
+    reconciled = {r.family: r for r in messages.delivery_reconciliation(spark, folder).collect()}
+    for fam in FAMILIES:
+        mine = [r.change for r in changes if r.family == fam.name]
+        assert sum(c for c in mine if c > 0) == reconciled[fam.name].not_landed
+        assert -sum(c for c in mine if c < 0) == reconciled[fam.name].extra_landed
+    assert all(r.change == r.messages - r.landed != 0 for r in changes)
+    assert len({tuple(r)[:8] for r in changes}) == len(changes)
+
+    repaired = {f.name: read_family_csv(spark, f"{tmp_path}/first/{f.name}", f.name) for f in FAMILIES}
+    assert {f: r.count() for f, r in repaired.items()} == {f: r.messages for f, r in reconciled.items()}
+    assert messages.repair_landed(sent, repaired, f"{tmp_path}/second").count() == 0
+    assert spark.read.parquet(f"{tmp_path}/second/removed").count() == 0
+    # Rows are neither lost nor made up: what is gone from a file is set aside.
+    removed = {r.family: r.n for r in spark.read.parquet(f"{tmp_path}/first/removed").groupBy("family").agg({"rows": "sum"}).toDF("family", "n").collect()}
+    for fam in FAMILIES:
+        added = sum(r.change for r in changes if r.family == fam.name and r.change > 0)
+        assert landed[fam.name].count() - removed.get(fam.name, 0) + added == reconciled[fam.name].messages
+
+
+def test_rows_are_repeated_in_blocks(spark):
+    rows = spark.createDataFrame([("a", 0), ("b", 1), ("c", 10), ("d", 11)], "x string, n int")
+    assert Counter(r.x for r in messages._times(rows, "n", at_once=5).collect()) == {"b": 1, "c": 10, "d": 11}
