@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hostpulse.llm.common import documents, join_ids
 from hostpulse.llm.decontamination import find_benchmark
-from hostpulse.llm.mixing import mix_sources, weighted_targets, word_count
+from hostpulse.llm.mixing import mix_sources, word_count
 from hostpulse.llm.sharding import assign_shards
 from hostpulse.llm.simhash import near_duplicates
 from hostpulse.llm.toxicity import score_texts, train_on_labels
@@ -72,7 +72,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     Rows equal in all columns, of which the stages before leave only one, are taken equally often.
     """
     keyed = _keyed(docs)
-    mixed = mix_sources(keyed, word_count(F.col("text")), weighted_targets, KEY)
+    mixed = mix_sources(keyed, word_count(F.col("text")), id_col=KEY, even_lengths=False)
     copies = mixed.groupBy(F.col("id").alias(KEY)).agg(F.max("copies").cast("int").alias("copies")).checkpoint()
     taken = join_ids(keyed.select(KEY, F.struct(*[f"`{c}`" for c in docs.columns]).alias("doc")), copies, KEY, "inner")
     return taken.select(F.explode(F.array_repeat("doc", F.col("copies"))).alias("doc")).select("doc.*")
