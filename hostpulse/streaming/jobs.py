@@ -30,6 +30,7 @@ from hostpulse.sources.topics import read_published, subscribe, watchable_path
 from hostpulse.streaming import landing
 from hostpulse.streaming.arrival_order import ArrivalBuffer, first_offsets
 from hostpulse.streaming.event_time import ORDER, EventTimeJob, WindowedOutput, event_micros, micros_to_ntz
+from hostpulse.streaming.fleet_status import FleetStatus
 
 
 # Bytes of new files that a batch takes, one file at least; bounds the first batch of a job that starts behind a backlog.
@@ -242,6 +243,14 @@ def stream_retry_bursts(spark: SparkSession, data_dir: str, window_minutes: int
     return job.result(spark)
 
 
+def stream_fleet_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per server: when it was last seen, and its present alert in both reports."""
+    work = new_work_dir(spark, "stream_fleet_status")
+    job = FleetStatus(work)
+    _run_batches(_file_stream(spark, data_dir, "retry_log"), job.process, os.path.join(work, "checkpoint"))
+    return job.result(spark)
+
+
 def _decoded_rows(topics):
     """Row selector for event-time jobs: messages of ``topics`` with their event time.
 
