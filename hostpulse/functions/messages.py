@@ -12,6 +12,8 @@ measure is a JSON number or a string of decimal text, and anything else
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,8 +36,11 @@ _PAYLOAD_SCHEMA = T.StructType(
 # object-key listing does not; they are read as null for key detection.
 _NON_FINITE_TOKEN = r"(?<=[:\[,])(\s*)[+-]?(NaN|Infinity)(?=\s*[,}\]])"
 
-# Raw field text that may come from a JSON value other than a string.
-_MAYBE_NOT_STRING = r"(?s)^(-?[0-9][0-9.eE+-]*|true|false|\{.*|\[.*)$"
+# Raw field text that may come from a JSON number or boolean.
+_SCALAR = r"^(-?[0-9][0-9.eE+-]*|true|false)$"
+
+# Marks the end of a payload in the text that is parsed.
+_END_MARK = "end of payload"
 
 
 def encode_payload(family: Family, row: dict[str, Column] | None = None) -> Column:
@@ -66,22 +71,40 @@ def payload_keys(text: Column) -> Column:
     return F.coalesce(F.json_object_keys(text), F.json_object_keys(_finite_text(text)))
 
 
-def payload_fields(text: Column) -> Column:
-    """All known payload fields as raw text, in a struct; null unless the text is valid UTF-8 and exactly one JSON object.
+def parsed_payload(text: Column) -> Column:
+    """The payload parsed once, as an array that ``payload_fields`` reads.
 
-    Read as the only element of an array, since Spark ignores what follows a
-    complete object.
+    The parser ignores what follows a complete value. So the payload is read as
+    the first element of an array whose last element is a mark: text that
+    closes the array early hides the mark, and a second object moves it.
     """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(_PAYLOAD_SCHEMA), {"allowSingleQuotes": "false"})
-    return F.when(F.is_valid_utf8(text) & (F.size(parsed) == 1), F.element_at(parsed, 1))
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"ts":"{_END_MARK}"}}]')), T.ArrayType(_PAYLOAD_SCHEMA), {"allowSingleQuotes": "false"})
+
+
+def payload_fields(parsed: Column, text: Column) -> Column:
+    """All known payload fields as raw text, in a struct; null unless the text is valid UTF-8 and exactly one JSON object."""
+    return F.when((F.size(parsed) == 2) & (parsed[1]["ts"] == _END_MARK) & F.is_valid_utf8(text), parsed[0])
 
 
 def _string_field(raw: Column, text: Column, name: str) -> Column:
     # Spark renders numbers, booleans and nested values of a string field as
     # their JSON text. Only texts that could be such renderings are checked
-    # against the payload's own value type.
+    # against the payload's own value type. Clock text and most names are told
+    # apart by their first character and a colon, without a pattern match.
+    first = F.left(raw, F.lit(1))
+    rendered = first.isin("{", "[") | (first.isin(*"-0123456789tf") & ~raw.contains(":") & raw.rlike(_SCALAR))
     kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(_finite_text(text)), f"$.{name}", "variant"))
-    return F.when(~raw.rlike(_MAYBE_NOT_STRING) | kind.isNull() | (kind == "STRING"), raw)
+    # Branches, as Spark may work out both sides of an "or" ahead of it.
+    return F.when(~rendered, raw).when(F.coalesce(kind, F.lit("STRING")) == "STRING", raw)
+
+
+def _has_required_values(topic: Column, fields: Column) -> Column:
+    """Whether no key that ``topic`` requires is missing or null in ``fields``."""
+    present = lambda names: reduce(and_, (fields[n].isNotNull() for n in names))
+    expr = present(("ts", "server_id"))
+    for fam in FAMILIES:
+        expr = F.when(topic == fam.topic, present(fam.columns)).otherwise(expr)
+    return expr
 
 
 def required_keys(topic: Column) -> Column:
@@ -101,17 +124,22 @@ def decode_messages(log, topic: str = "topic", value: str = "msg_value", parse_m
     does not carry are null, and every decoded field is null unless the status
     is 'ok'. The input's other columns are kept.
     """
-    # Keys and fields are parsed once each, in their own columns, so the
-    # status and every field read them instead of parsing again.
+    # Each step reads the columns of the one before, so that a payload is parsed
+    # once. A value shows that its key is there; only payloads with a required
+    # value missing or null have their keys listed.
+    fields = F.col("_fields")
     staged = (
         log.withColumn("_text", payload_text(value))
-        .withColumn("_keys", payload_keys(F.col("_text")))
-        .withColumn("_fields", payload_fields(F.col("_text")))
+        .withColumn("_parsed", parsed_payload(F.col("_text")))
+        .withColumn("_fields", payload_fields(F.col("_parsed"), F.col("_text")))
+        .withColumn("_complete", _has_required_values(F.col(topic), fields))
+        .withColumn("_keys", F.when(fields.isNotNull() & ~F.col("_complete"), payload_keys(F.col("_text"))))
     )
-    missing = F.size(F.array_except(required_keys(F.col(topic)), F.col("_keys"))) > 0
     status = (
-        F.when(F.col("_keys").isNull() | F.col("_fields").isNull(), F.lit(STATUS_NOT_JSON))
-        .when(missing, F.lit(STATUS_MISSING_KEY))
+        F.when(fields.isNull(), F.lit(STATUS_NOT_JSON))
+        .when(F.col("_complete"), F.lit(STATUS_OK))
+        .when(F.col("_keys").isNull(), F.lit(STATUS_NOT_JSON))
+        .when(F.size(F.array_except(required_keys(F.col(topic)), F.col("_keys"))) > 0, F.lit(STATUS_MISSING_KEY))
         .otherwise(F.lit(STATUS_OK))
     )
     staged = staged.withColumn("status", status)

@@ -72,6 +72,10 @@ def test_upsert_equals_the_whole_report(spark, medium_dir, tmp_path):
         b"{'ts': '18:00:00', 'server_id': 'a', 'cpu_pct': 1.0}",
         b'{"ts": "18:00:00", "server_id": "a", "cpu_pct": 1.0} more',
         b'{"ts": "18:00:00", "server_id": "a", "cpu_pct": 1.0}, {}',
+        b'{"ts": "18:00:00", "server_id": "a", "cpu_pct": 1.0}] more',
+        b'{"ts": "18:00:00", "server_id": "a", "cpu_pct": 1.0}, {}] more',
+        b'{"ts": 18.5, "server_id": "18.5", "cpu_pct": 1.0}',
+        b'{"ts": {"a": ":"}, "server_id": "{b}", "cpu_pct": 1.0}',
         b'{"ts": "18:00:00", "server_id": 123, "cpu_pct": NaN}',
         b' {"ts": "18:00:00", "server_id": "a", "cpu_pct": "1.5", "x": {"y": [1]}}\n',
         b"null",
