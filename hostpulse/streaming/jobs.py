@@ -121,6 +121,7 @@ class RetryFilter:
         rows = batch.select(
             "topic", "msg_value", "kafka_partition", "kafka_offset", "arrived_at", F.unix_micros("arrived_at").alias("arrived_us")
         ).persist()
+        groups = None
         try:
             first = F.min(F.struct("arrived_us", "kafka_partition", "kafka_offset", "arrived_at"))
             groups = rows.groupBy("topic", "msg_value").agg(first.alias("f"), F.max("arrived_us").alias("last_arrival"))
@@ -129,6 +130,7 @@ class RetryFilter:
                 groups = join_null_safe(groups, state, ["topic", "msg_value"], "left")
             else:
                 groups = groups.withColumn("last_us", F.lit(None).cast("bigint"))
+            groups = groups.persist()
             clear = F.col("last_us").isNull() | (F.col("f.arrived_us") - F.col("last_us") > w)
             simple = clear & (F.col("last_arrival") - F.col("f.arrived_us") <= w)
             easy = groups.where(simple).select(
@@ -143,6 +145,10 @@ class RetryFilter:
             if hard_keys.isEmpty():
                 hard = easy.limit(0)
             else:
+                # Few rows, read many times below: stored, so that the whole batch is searched for them once.
+                found = self.path("levels", f"batch={batch_id:012d}", "rows")
+                hard_rows.write.mode("overwrite").parquet(found)
+                hard_rows = spark.read.schema(hard_rows.schema).parquet(found)
                 chosen = spaced_first_rows(
                     hard_rows, ["topic", "msg_value"], "arrived_us", ids, w, "last_us", self.path("levels", f"batch={batch_id:012d}")
                 )
@@ -152,7 +158,8 @@ class RetryFilter:
             kept = easy.unionByName(hard)
             self.emit(rows, kept, batch_id)
             horizon = rows.agg(F.max("arrived_us")).first()[0]
-            fresh = kept.groupBy("topic", "msg_value").agg(F.max("arrived_us").alias("last_us"))
+            recent = F.col("arrived_us") >= F.lit(None if horizon is None else horizon - w).cast("bigint")
+            fresh = kept.where(recent).groupBy("topic", "msg_value").agg(F.max("arrived_us").alias("last_us"))
             if state is not None:
                 fresh = fresh.unionByName(state).groupBy("topic", "msg_value").agg(F.max("last_us").alias("last_us"))
             if horizon is not None:
@@ -160,6 +167,8 @@ class RetryFilter:
             fresh.write.mode("overwrite").parquet(self.path("state", f"batch={batch_id:012d}"))
         finally:
             rows.unpersist()
+            if groups is not None:
+                groups.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
         schema = "topic string, kafka_partition int, kafka_offset bigint, arrived_at timestamp, batch string"
