@@ -41,12 +41,13 @@ def mean_frame(
     trim_to_first: bool = True,
     cutoff: str | None = None,
     ordered: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Windowed exact means of cpu_pct and mem_pct over pairs, rounded half-up and labelled.
 
-    ``ordered`` sorts by server and time.
+    ``ordered`` sorts by server and time; ``tasks`` compute the windows.
     """
-    agg = W.sliding_aggregate(pairs, sums=["cpu_pct", "mem_pct"], window=window)
+    agg = W.sliding_aggregate(pairs, sums=["cpu_pct", "mem_pct"], window=window, tasks=tasks)
     if trim_to_first:
         agg = W.trim_before_first(agg, pairs)
     if cutoff is not None:
@@ -82,10 +83,14 @@ def peak_frame(
     cutoff: str | None = NET_DISK_CUTOFF,
     trim_to_first: bool = False,
     ordered: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Windowed peaks of net_in and disk_io, rounded half-up to cents and labelled; ``ordered`` sorts by server and time."""
+    """Windowed peaks of net_in and disk_io, rounded half-up to cents and labelled.
+
+    ``ordered`` sorts by server and time; ``tasks`` compute the windows.
+    """
     reaching = keyed if cutoff is None else W.reaching_clock(keyed, cutoff, window)
-    agg = W.sliding_aggregate(reaching, maxes=["net_in", "disk_io"], window=window)
+    agg = W.sliding_aggregate(reaching, maxes=["net_in", "disk_io"], window=window, tasks=tasks)
     if cutoff is not None:
         agg = W.trim_before_clock(agg, cutoff)
     if trim_to_first:

@@ -25,6 +25,14 @@ KEY = ["server_id", "ts"]
 # Windows of one server that start within a span of time and are computed by the same task.
 WINDOWS_PER_SPAN = 60
 
+# Sample rows whose windows one task computes, which bounds its memory however large the table is.
+ROWS_PER_TASK = 500_000
+
+
+def tasks_for(table: DataFrame) -> int:
+    """Tasks among which to spread the windows of a stored ``table``; its rows are counted from the file footers."""
+    return max(table.sparkSession.sparkContext.defaultParallelism, ceil(table.count() / ROWS_PER_TASK))
+
 
 def _summaries(sums: Sequence[str], maxes: Sequence[str]) -> list[Column]:
     """``<m>_sum``/``<m>_cnt`` for ``sums`` and ``<m>_max`` for ``maxes``."""
@@ -94,6 +102,7 @@ def sliding_aggregate(
     maxes: Sequence[str] = (),
     window: SlidingWindow = DEFAULT_WINDOW,
     time_col: str = "ts",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Aggregate per server and sliding window.
 
@@ -106,7 +115,8 @@ def sliding_aggregate(
     Both steps run where one shuffle by server and span of WINDOWS_PER_SPAN
     windows puts the rows: each once, and again for the span before if its last
     windows reach them. So a busy server is spread over as many tasks as it has
-    spans.
+    spans. ``tasks`` (see :func:`tasks_for`) sets their number, which otherwise
+    follows the session's shuffle partitions.
     """
     size, slide = window.size_seconds, window.slide_seconds
     overlapping = ceil(size / slide)
@@ -118,7 +128,8 @@ def sliding_aggregate(
     rows = keyed.select("server_id", pane.alias("pane"), *[name for name, _ in measures])
     own = _multiple_below(F.col("pane"), span)
     spans = F.when(F.col("pane") - own < size, F.array(own, own - span)).otherwise(F.array(own))
-    rows = rows.withColumn("span", F.explode(spans)).repartition("server_id", "span")
+    spread = ["server_id", "span"] if tasks is None else [tasks, "server_id", "span"]
+    rows = rows.withColumn("span", F.explode(spans)).repartition(*spread)
 
     panes = rows.groupBy("server_id", "span", "pane").agg(*combined)
     latest = _multiple_below(F.col("pane"), slide)

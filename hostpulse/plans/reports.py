@@ -102,7 +102,8 @@ def host_metrics_cpu_mem_frame(spark: SparkSession, data_dir: str, table: str =
 
 def host_metrics_cpu_mem_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CPU/memory report straight from the wide export, without the message hop, written as CSV."""
-    frame = from_first_sample(_wide_cpu_mem_pairs(spark, data_dir), lambda p: R.mean_frame(p, trim_to_first=False, ordered=True))
+    tasks = W.tasks_for(tables.host_metrics(spark, data_dir))
+    frame = from_first_sample(_wide_cpu_mem_pairs(spark, data_dir), lambda p: R.mean_frame(p, trim_to_first=False, ordered=True, tasks=tasks))
     return write_report(spark, report_rows(frame, CPU_MEM_RULE), "host_metrics_cpu_mem_alerts")
 
 
