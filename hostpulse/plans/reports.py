@@ -107,16 +107,17 @@ def host_metrics_cpu_mem_alerts(spark: SparkSession, data_dir: str) -> DataFrame
     return write_report(spark, report_rows(frame, CPU_MEM_RULE), "host_metrics_cpu_mem_alerts")
 
 
-def host_metrics_net_disk_frame(spark: SparkSession, data_dir: str, table: str = "host_metrics", ordered: bool = False) -> DataFrame:
+def host_metrics_net_disk_frame(spark: SparkSession, data_dir: str, table: str = "host_metrics", ordered: bool = False, tasks: int | None = None) -> DataFrame:
     """Network/disk frame straight from a wide export: window peaks over the kept rows themselves."""
     samples = typed_samples(tables.read_table(spark, data_dir, table), ["net_in", "disk_io"])
     keyed = W.key_summary(samples, maxes=["net_in", "disk_io"])
-    return R.peak_frame(keyed, NET_DISK_RULE, ordered=ordered)
+    return R.peak_frame(keyed, NET_DISK_RULE, ordered=ordered, tasks=tasks)
 
 
 def host_metrics_net_disk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network/disk report straight from the wide export, written as CSV."""
-    report = report_rows(host_metrics_net_disk_frame(spark, data_dir, ordered=True), NET_DISK_RULE)
+    tasks = W.tasks_for(tables.host_metrics(spark, data_dir))
+    report = report_rows(host_metrics_net_disk_frame(spark, data_dir, ordered=True, tasks=tasks), NET_DISK_RULE)
     return write_report(spark, report.checkpoint(), "host_metrics_net_disk_alerts")
 
 
