@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from hostpulse.functions.numeric import half_up_mean
 from hostpulse.model import CPU_MEM_RULE
 from hostpulse.operators import windows as W
 from hostpulse.operators.samples import typed_samples
+from hostpulse.session import new_work_dir
 from hostpulse.sources import tables
 
 # Features of a server window scored jointly.
@@ -23,9 +26,10 @@ CHI2_4_999 = 18.467
 
 def window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per server and 30-second window (sliding by 10 s): mean CPU and memory, peak network-in and disk."""
-    samples = typed_samples(tables.host_metrics(spark, data_dir), ["cpu_pct", "mem_pct", "net_in", "disk_io"])
+    wide = tables.host_metrics(spark, data_dir)
+    samples = typed_samples(wide, ["cpu_pct", "mem_pct", "net_in", "disk_io"])
     keyed = W.key_summary(samples, sums=["cpu_pct", "mem_pct"], maxes=["net_in", "disk_io"])
-    agg = W.sliding_aggregate(keyed, sums=["cpu_pct", "mem_pct"], maxes=["net_in", "disk_io"])
+    agg = W.sliding_aggregate(keyed, sums=["cpu_pct", "mem_pct"], maxes=["net_in", "disk_io"], tasks=W.tasks_for(wide))
     return agg.select(
         "server_id",
         "window_start",
@@ -68,7 +72,11 @@ def multivariate_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame
     4x4 inverse is applied as literal coefficients, so scoring is a plain
     projection. ``unusual`` marks windows beyond the 99.9% chi-square point.
     """
-    feats = window_features(spark, data_dir)
+    # Both the fleet's moments and the scores read the windows, so they are computed once and stored.
+    stored = os.path.join(new_work_dir(spark, "anomaly_scores"), "windows")
+    windows = window_features(spark, data_dir)
+    windows.write.parquet(stored)
+    feats = spark.read.schema(windows.schema).parquet(stored)
     mean, cov = _moments(feats)
     inv = np.linalg.pinv(cov)
     centred = [F.col(f) - F.lit(float(mean[i])) for i, f in enumerate(FEATURES)]
