@@ -81,7 +81,8 @@ def is_decimal_text(c: Column | str) -> Column:
 
 
 def _finite(d: Column) -> Column:
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    # NaN counts as greater than infinity.
+    return F.when(F.abs(d) < F.lit(float("inf")), d)
 
 
 def parse_double(c: Column | str) -> Column:
